@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         spark.sparkContext.setCheckpointDir(root)
         return root
+    if spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared by all of them.
+        root = tempfile.mkdtemp(prefix="dealscope-ckpt-")
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir() or root
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
     )
@@ -30,3 +36,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_store_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run's stored tables."""
     return os.path.join(checkpoint_root(spark), "dealscope", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Pandas UDFs run in executor-side Python processes; the package is zipped
+    into the shared checkpoint folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(checkpoint_root(spark), f"dealscope-{uuid.uuid4().hex[:12]}.zip")
+    if out.startswith("file:"):
+        out = out[len("file:"):]
+    os.makedirs(os.path.dirname(out), exist_ok=True)
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.join("dealscope", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(app)
