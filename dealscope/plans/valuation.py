@@ -349,3 +349,28 @@ def deal_drawdown(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS
     """Worst peak-to-trough fall of each valued deal's daily value path."""
     tables = Tables(spark, base_dir)
     return drawdown_of(paths_of(tables, D.valued_deals(tables), as_of))
+
+
+def cohort_nav_by_day(paths: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
+    """Per calendar day: deals held, deals with a nav, and their equal-weighted mean nav.
+
+    A plain grouped aggregate: partial counts and sums are combined map-side,
+    so a busy day costs one small row per task in the shuffle.
+    """
+    days = paths.where(F.col("date").between(F.lit(start), F.lit(as_of)))
+    return days.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_held"),
+        F.count("nav").alias("n_valued"),
+        F.avg("nav").alias("avg_nav"),
+    )
+
+
+def cohort_daily_nav(
+    spark: SparkSession, base_dir: str, term: int = config.DEFAULT_TERM,
+    pay_method: str = config.DEFAULT_PAY_METHOD, as_of: dt.date = config.AS_OF,
+    start: dt.date = config.CALENDAR_START,
+) -> DataFrame:
+    """Equal-weighted daily value of one cohort's deals held on each calendar day."""
+    tables = Tables(spark, base_dir)
+    deals = D.valued_deals(tables).where((F.col("term") == term) & (F.col("pay_method") == pay_method))
+    return cohort_nav_by_day(paths_of(tables, deals, as_of, start), start, as_of)
