@@ -55,9 +55,14 @@ def fill_forward(
         *keys, _BUCKET,
         *[F.last(F.col(v), ignorenulls=True).over(before).alias(f"__carry_{v}") for v in value_cols],
     )
-    out = filled.join(carry, on=[*keys, _BUCKET], how="left").select(
+    # NULL keys form a series of their own, as they do in the windows above.
+    cond = None
+    for k in [*keys, _BUCKET]:
+        c = filled[k].eqNullSafe(carry[k])
+        cond = c if cond is None else cond & c
+    out = filled.join(carry, cond, how="left").select(
         *[
-            F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in value_cols else F.col(c)
+            F.coalesce(filled[c], carry[f"__carry_{c}"]).alias(c) if c in value_cols else filled[c]
             for c in df.columns
         ]
     )
