@@ -138,3 +138,55 @@ def distinct_issuers_approx(spark: SparkSession, base_dir: str, rsd: float = 0.0
         F.count(F.lit(1)).alias("n_deals"),
         F.approx_count_distinct("code", rsd=rsd).alias("n_issuers"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables, registered as views under their
+# names, that state what the jobs above return. Tests compare the jobs with
+# them. ``DEALS_CTE`` is the deal master as a common table expression.
+
+DEALS_CTE = """
+terms_rows AS (SELECT DISTINCT * FROM offering_terms),
+exec_rows AS (
+    SELECT DISTINCT * FROM offering_executions
+    WHERE offer_method IS DISTINCT FROM '公开发行'
+),
+t AS (
+    SELECT code, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+           TRY_CAST(try_strptime(substr(issue_date, 1, 10), '%Y-%m-%d') AS DATE) AS issue_date,
+           TRY_CAST(try_strptime(substr(unlock_date, 1, 10), '%Y-%m-%d') AS DATE) AS unlock_date,
+           name, CASE WHEN isnan(issue_price) THEN NULL ELSE issue_price END AS issue_price,
+           purpose, investors, ownership, industry_reg, industry_vendor
+    FROM terms_rows
+),
+e AS (
+    SELECT code, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+           TRY_CAST(try_strptime(substr(issue_date, 1, 10), '%Y-%m-%d') AS DATE) AS issue_date,
+           CASE WHEN isnan(issue_close) THEN NULL ELSE issue_close END AS issue_close, pay_method
+    FROM exec_rows
+),
+deals AS (
+    SELECT t.code, t.amount, t.issue_date, t.unlock_date, t.name,
+           CAST(year(t.issue_date) AS INTEGER) AS year, CAST(month(t.issue_date) AS INTEGER) AS month,
+           CAST(round((t.unlock_date - t.issue_date) / 365.0) AS INTEGER) AS term,
+           t.issue_price, e.issue_close,
+           CASE WHEN e.issue_close = 0 THEN NULL ELSE t.issue_price / e.issue_close END AS price_ratio,
+           coalesce(e.pay_method, '未知') AS pay_method,
+           t.purpose, t.investors, t.ownership, t.industry_reg, t.industry_vendor
+    FROM t JOIN e
+      ON t.code IS NOT DISTINCT FROM e.code
+     AND t.amount IS NOT DISTINCT FROM e.amount
+     AND t.issue_date IS NOT DISTINCT FROM e.issue_date
+)
+"""
+
+DEAL_MASTER_SQL = f"WITH {DEALS_CTE} SELECT * FROM deals"
+
+TERM_DISTRIBUTION_SQL = f"""
+WITH {DEALS_CTE}
+SELECT term, count(*) AS n_deals, sum(amount) AS total_amount,
+       CAST(min(unlock_date - issue_date) AS INTEGER) AS min_days,
+       CAST(max(unlock_date - issue_date) AS INTEGER) AS max_days
+FROM deals GROUP BY term
+"""

@@ -260,3 +260,104 @@ def index_quote_gaps(spark: SparkSession, base_dir: str, composite: str = "00000
     inside = spans.select("index_code", date_spine(F.date_add("lo", 1), F.date_sub("hi", 1), "trade_date"))
     expected = inside.join(trading, "trade_date", "inner").select("index_code", "trade_date")
     return expected.join(others, QUOTE_KEY, "left_anti")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables, registered as views under their
+# names, that state what the jobs above return; tests compare the jobs with them.
+
+PAGE_QUOTES_CTE = r"""
+page_tables AS (
+    SELECT page_id, index_code, fetched_at,
+           regexp_extract_all(html, '(?is)<table\b[^>]*>.*?</table\s*>', 0) AS tabs
+    FROM quote_pages
+),
+data_rows AS (
+    SELECT page_id, index_code, fetched_at, rws, generate_subscripts(rws, 1) AS row_pos
+    FROM (
+        SELECT page_id, index_code, fetched_at,
+               regexp_extract_all(tabs[4], '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1) AS rws
+        FROM page_tables WHERE len(tabs) >= 4
+    )
+),
+data_cells AS (
+    SELECT page_id, index_code, fetched_at, row_pos,
+           list_transform(regexp_extract_all(rws[row_pos], '(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>', 1),
+                          lambda x: trim(regexp_replace(x, '<[^>]*>', '', 'g'))) AS cells
+    FROM data_rows WHERE row_pos >= 3
+),
+page_quotes AS (
+    SELECT page_id, index_code, fetched_at, row_pos,
+           CAST(try_strptime(cells[1], '%Y%m%d') AS DATE) AS trade_date,
+           TRY_CAST(replace(cells[2], ',', '') AS DOUBLE) AS open,
+           TRY_CAST(replace(cells[3], ',', '') AS DOUBLE) AS high,
+           TRY_CAST(replace(cells[4], ',', '') AS DOUBLE) AS low,
+           TRY_CAST(replace(cells[5], ',', '') AS DOUBLE) AS close,
+           TRY_CAST(replace(cells[6], ',', '') AS DOUBLE) AS change,
+           TRY_CAST(replace(cells[7], ',', '') AS DOUBLE) AS change_pct,
+           TRY_CAST(replace(cells[8], ',', '') AS DOUBLE) AS volume,
+           TRY_CAST(replace(cells[9], ',', '') AS DOUBLE) AS turnover
+    FROM data_cells
+    WHERE try_strptime(cells[1], '%Y%m%d') IS NOT NULL
+)
+"""
+
+MERGED_QUOTES_CTE = PAGE_QUOTES_CTE + r""",
+stored_quotes AS (
+    SELECT index_code, trade_date, any_value(open) AS open, any_value(high) AS high, any_value(low) AS low,
+           any_value(close) AS close, any_value(change) AS change, any_value(change_pct) AS change_pct,
+           any_value(volume) AS volume, any_value(turnover) AS turnover
+    FROM index_quotes GROUP BY index_code, trade_date
+),
+first_page_quotes AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY index_code, trade_date ORDER BY fetched_at, page_id, row_pos) AS rn
+        FROM page_quotes
+    ) WHERE rn = 1
+),
+merged_quotes AS (
+    SELECT * FROM stored_quotes
+    UNION ALL
+    SELECT p.index_code, p.trade_date, p.open, p.high, p.low, p.close, p.change, p.change_pct, p.volume, p.turnover
+    FROM first_page_quotes p ANTI JOIN stored_quotes s USING (index_code, trade_date)
+)
+"""
+
+PARSE_QUOTE_PAGES_SQL = f"""
+WITH {PAGE_QUOTES_CTE}
+SELECT page_id, index_code, trade_date, open, high, low, close, change, change_pct, volume, turnover
+FROM page_quotes
+"""
+
+MERGED_QUOTES_SQL = f"WITH {MERGED_QUOTES_CTE} SELECT * FROM merged_quotes"
+
+# Daily levels of the six benchmarks, each the last non-null close on or before the day.
+PANEL_CTE = MERGED_QUOTES_CTE + """,
+calendar AS (
+    SELECT CAST(unnest(generate_series(DATE '2006-01-01', DATE '2016-10-31', INTERVAL 1 DAY)) AS DATE) AS date
+),
+closes AS (
+    SELECT trade_date AS date,
+           max(close) FILTER (WHERE index_code = '000001') AS sse,
+           max(close) FILTER (WHERE index_code = '399001') AS szse,
+           max(close) FILTER (WHERE index_code = '399006') AS chinext,
+           max(close) FILTER (WHERE index_code = '399005') AS sme,
+           max(close) FILTER (WHERE index_code = '000300') AS csi300,
+           max(close) FILTER (WHERE index_code = '399905') AS csi500
+    FROM merged_quotes WHERE close IS NOT NULL AND NOT isnan(close) GROUP BY trade_date
+),
+panel AS (
+    SELECT c.date,
+           last_value(q.sse IGNORE NULLS) OVER w AS sse,
+           last_value(q.szse IGNORE NULLS) OVER w AS szse,
+           last_value(q.chinext IGNORE NULLS) OVER w AS chinext,
+           last_value(q.sme IGNORE NULLS) OVER w AS sme,
+           last_value(q.csi300 IGNORE NULLS) OVER w AS csi300,
+           last_value(q.csi500 IGNORE NULLS) OVER w AS csi500
+    FROM calendar c LEFT JOIN closes q USING (date)
+    WINDOW w AS (ORDER BY c.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+"""
+
+BENCHMARK_PANEL_SQL = f"WITH {PANEL_CTE} SELECT * FROM panel"

@@ -69,3 +69,51 @@ def deal_status_summary(spark: SparkSession, base_dir: str, as_of: dt.date = con
         F.count("nav").alias("n_valued"),
         F.min(F.when(F.col("unlock_date") > F.lit(as_of), F.col("unlock_date"))).alias("next_unlock"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables, registered as views under their
+# names, that state what the jobs above return; tests compare the jobs with them.
+
+_NAVS = "nav, nav_fwd, sse_nav, szse_nav, chinext_nav, sme_nav, csi300_nav, csi500_nav"
+
+MART_CTE = f"""
+{V.VALUED_CTE},
+best_stored AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY code, amount, issue_date ORDER BY seq) AS rn
+        FROM released_returns WHERE nav IS NOT NULL
+    ) WHERE rn = 1
+),
+mart AS (
+    SELECT v.code, v.amount, v.issue_date, v.unlock_date, v.year, v.month, v.term, v.price_ratio,
+           v.pay_method, v.purpose, v.investors, v.ownership, v.industry_reg, v.industry_vendor, v.status,
+           CASE WHEN v.code LIKE '60%' THEN '上证主板' WHEN v.code LIKE '000%' THEN '深证主板'
+                WHEN v.code LIKE '300%' THEN '创业板'
+                WHEN v.code LIKE '001%' OR v.code LIKE '002%' THEN '中小板' ELSE 'error' END AS board,
+           CASE WHEN v.amount IS NULL THEN NULL WHEN v.amount <= 5 THEN '<5 亿' WHEN v.amount <= 10 THEN '5-10 亿'
+                WHEN v.amount <= 30 THEN '10-30 亿' WHEN v.amount <= 50 THEN '30-50 亿'
+                WHEN v.amount <= 100 THEN '50-100 亿' WHEN v.amount <= 150 THEN '100-150 亿'
+                ELSE '>150 亿' END AS size_bucket,
+           CASE WHEN v.investors IS NULL THEN NULL
+                WHEN contains(v.investors, '机构投资者') AND contains(v.investors, '大股东') THEN '机构投资者,大股东'
+                WHEN contains(v.investors, '机构投资者') THEN '机构投资者'
+                WHEN contains(v.investors, '大股东') THEN '大股东'
+                ELSE '无机构投资者及大股东' END AS investor_class,
+           v.sse, v.szse, v.chinext, v.sme, v.csi300, v.csi500,
+           {", ".join(f"CASE WHEN s.seq IS NULL THEN v.{c} ELSE s.{c} END AS {c}" for c in _NAVS.split(", "))}
+    FROM deal_values v LEFT JOIN best_stored s
+      ON v.code IS NOT DISTINCT FROM s.code AND v.amount IS NOT DISTINCT FROM s.amount
+     AND v.issue_date IS NOT DISTINCT FROM s.issue_date
+)
+"""
+
+DEAL_MART_SQL = f"WITH {MART_CTE} SELECT * FROM mart"
+
+DEAL_STATUS_SUMMARY_SQL = f"""
+WITH {MART_CTE}
+SELECT status, term, count(*) AS n_deals, sum(amount) AS total_amount, count(nav) AS n_valued,
+       min(unlock_date) FILTER (WHERE unlock_date > DATE '2016-10-31') AS next_unlock
+FROM mart GROUP BY status, term
+"""

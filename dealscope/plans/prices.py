@@ -102,3 +102,43 @@ def price_overlap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     close_mixed = (F.col("n_close") > 0) & (F.col("n_close") < F.col("n_rows"))
     conflict = (F.col("bwd_lo") != F.col("bwd_hi")) | (F.col("c_lo") != F.col("c_hi")) | close_mixed
     return g.select("code", "trade_date", "n_requests", F.coalesce(conflict, F.lit(False)).alias("bwd_conflict"), "fwd_min", "fwd_max")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables, registered as views under their
+# names, that state what the jobs above return; tests compare the jobs with them.
+
+# Per (code, day): each close from the latest-fetched request that has one.
+DAILY_PRICES_CTE = """
+clean_fetches AS (
+    SELECT fetch_id, code, trade_date, fetched_at,
+           CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+           CASE WHEN isnan(close_fwd) THEN NULL ELSE close_fwd END AS close_fwd,
+           CASE WHEN isnan(close_bwd) THEN NULL ELSE close_bwd END AS close_bwd
+    FROM price_fetches
+),
+daily_prices AS (
+    SELECT code, trade_date,
+           arg_max(close, (fetched_at, fetch_id)) FILTER (WHERE close IS NOT NULL) AS close,
+           arg_max(close_fwd, (fetched_at, fetch_id)) FILTER (WHERE close_fwd IS NOT NULL) AS close_fwd,
+           arg_max(close_bwd, (fetched_at, fetch_id)) FILTER (WHERE close_bwd IS NOT NULL) AS close_bwd,
+           bool_or(close_bwd IS NOT NULL) AS observed
+    FROM clean_fetches GROUP BY code, trade_date
+)
+"""
+
+STOCK_PRICE_HISTORY_SQL = f"""
+WITH {DAILY_PRICES_CTE},
+spans AS (SELECT code, min(trade_date) AS lo, max(trade_date) AS hi FROM price_fetches GROUP BY code),
+spine AS (
+    SELECT code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS trade_date FROM spans
+)
+SELECT s.code, s.trade_date,
+       last_value(p.close IGNORE NULLS) OVER w AS close,
+       last_value(p.close_fwd IGNORE NULLS) OVER w AS close_fwd,
+       last_value(p.close_bwd IGNORE NULLS) OVER w AS close_bwd,
+       coalesce(p.observed, false) AS observed
+FROM spine s LEFT JOIN daily_prices p USING (code, trade_date)
+WINDOW w AS (PARTITION BY s.code ORDER BY s.trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dealscope import config
 from dealscope.functions import columns as C
 from dealscope.operators.numbering import number_rows, trailing_mean_complete
-from dealscope.plans.mart import cohort, load_mart
+from dealscope.plans.mart import MART_CTE, cohort, load_mart
 
 rhe = C.round_half_even
 
@@ -426,3 +426,51 @@ def discount_distribution(spark, base_dir, term=config.DEFAULT_TERM, pay_method=
     """Per deal of a cohort from a start year: price ratio against the matched index level at issue."""
     d = with_benchmark(_cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") >= start_year), index)
     return d.select("code", "amount", "issue_date", "board", "price_ratio", "bench_level")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables, registered as views under their
+# names, that state what the default-cohort reports return; tests compare the
+# reports with them. Half-to-even rounding is on the double value.
+
+COHORT_CTE = f"""
+{MART_CTE},
+cohort AS (SELECT * FROM mart WHERE term = 1 AND pay_method = '现金' AND year IS NOT NULL)
+"""
+
+RETURN_SUMMARY_SQL = f"""
+WITH {COHORT_CTE}
+SELECT year, count(code) AS n_deals,
+       round_even(avg(amount) * 1000, 0) / 1000 AS avg_amount,
+       round_even(avg(price_ratio) * 1000, 0) / 1000 AS avg_price_ratio,
+       avg(nav) - 1 AS avg_return,
+       count(*) FILTER (WHERE nav > 1) AS n_win,
+       round_even(avg(nav) FILTER (WHERE nav > 1) * 10000, 0) / 10000 - 1 AS avg_win,
+       count(*) FILTER (WHERE nav <= 1) AS n_loss,
+       round_even(avg(nav) FILTER (WHERE nav <= 1) * 10000, 0) / 10000 - 1 AS avg_loss,
+       avg(1 / price_ratio - 1) AS avg_discount_return,
+       avg(sse_nav) - 1 AS sse_return, avg(szse_nav) - 1 AS szse_return,
+       avg(sme_nav) - 1 AS sme_return, avg(chinext_nav) - 1 AS chinext_return
+FROM cohort GROUP BY year
+"""
+
+ISSUANCE_SUMMARY_SQL = f"""
+WITH {COHORT_CTE}
+SELECT year, count(*) AS n_deals,
+       round_even(avg(amount) * 1000, 0) / 1000 AS avg_amount,
+       round_even(sum(amount) * 1000, 0) / 1000 AS total_amount,
+       round_even(avg(price_ratio) * 1000, 0) / 1000 AS avg_price_ratio,
+       round_even(avg(nav) * 1000, 0) / 1000 AS avg_nav
+FROM cohort GROUP BY year
+"""
+
+AMOUNT_BY_YEAR_BOARD_SQL = f"""
+WITH {COHORT_CTE}
+SELECT year, board, sum(amount) AS amount FROM cohort WHERE board IS NOT NULL GROUP BY year, board
+"""
+
+NAV_BY_YEAR_BOARD_SQL = f"""
+WITH {COHORT_CTE}
+SELECT year, board, avg(nav) * 100 AS nav_pct FROM cohort WHERE board IS NOT NULL GROUP BY year, board
+"""

@@ -374,3 +374,48 @@ def cohort_daily_nav(
     tables = Tables(spark, base_dir)
     deals = D.valued_deals(tables).where((F.col("term") == term) & (F.col("pay_method") == pay_method))
     return cohort_nav_by_day(paths_of(tables, deals, as_of, start), start, as_of)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# A DuckDB statement over the input tables, registered as views under their
+# names, that states what ``deal_returns`` returns; tests compare the job with it.
+
+VALUED_CTE = f"""
+{D.DEALS_CTE}, {P.DAILY_PRICES_CTE}, {M.PANEL_CTE},
+valued AS (
+    SELECT *, CASE WHEN unlock_date <= DATE '2016-10-31' THEN 'released' ELSE 'locked' END AS status,
+           least(unlock_date, DATE '2016-10-31') AS end_date
+    FROM deals WHERE term IN (1, 3)
+),
+bwd AS (SELECT code, trade_date, close_bwd FROM daily_prices WHERE close_bwd IS NOT NULL),
+fwd AS (SELECT code, trade_date, close_fwd FROM daily_prices WHERE close_fwd IS NOT NULL),
+v0 AS (
+    SELECT v.*, b.close_bwd AS b0 FROM valued v ASOF LEFT JOIN bwd b ON v.code = b.code AND v.issue_date >= b.trade_date
+),
+v1 AS (
+    SELECT v.*, b.close_bwd AS b1 FROM v0 v ASOF LEFT JOIN bwd b ON v.code = b.code AND v.end_date >= b.trade_date
+),
+v2 AS (
+    SELECT v.*, f.close_fwd AS f0 FROM v1 v ASOF LEFT JOIN fwd f ON v.code = f.code AND v.issue_date >= f.trade_date
+),
+v3 AS (
+    SELECT v.*, f.close_fwd AS f1 FROM v2 v ASOF LEFT JOIN fwd f ON v.code = f.code AND v.end_date >= f.trade_date
+),
+deal_values AS (
+    SELECT v.*, p0.sse, p0.szse, p0.chinext, p0.sme, p0.csi300, p0.csi500,
+           v.b1 / nullif(v.b0, 0) / nullif(v.price_ratio, 0) AS nav,
+           v.f1 / nullif(v.f0, 0) / nullif(v.price_ratio, 0) AS nav_fwd,
+           p1.sse / nullif(p0.sse, 0) AS sse_nav, p1.szse / nullif(p0.szse, 0) AS szse_nav,
+           p1.chinext / nullif(p0.chinext, 0) AS chinext_nav, p1.sme / nullif(p0.sme, 0) AS sme_nav,
+           p1.csi300 / nullif(p0.csi300, 0) AS csi300_nav, p1.csi500 / nullif(p0.csi500, 0) AS csi500_nav
+    FROM v3 v LEFT JOIN panel p0 ON p0.date = v.issue_date LEFT JOIN panel p1 ON p1.date = v.end_date
+)
+"""
+
+DEAL_RETURNS_SQL = f"""
+WITH {VALUED_CTE}
+SELECT code, amount, issue_date, status, end_date, nav, nav_fwd,
+       sse_nav, szse_nav, chinext_nav, sme_nav, csi300_nav, csi500_nav
+FROM deal_values
+"""

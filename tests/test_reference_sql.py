@@ -1,0 +1,82 @@
+"""Each job against a DuckDB statement of what it returns, on sf0.01 and on the odd tables.
+
+The odd tables carry nulls, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from dealscope.plans import deals, market, mart, prices, reports, valuation
+from dealscope.plans.shared import forget
+
+INPUTS = [
+    "offering_terms", "offering_executions", "price_fetches", "index_quotes",
+    "quote_pages", "interbank_rates", "rate_pages", "released_returns",
+]
+
+CASES = {
+    "deal_master": (deals.deal_master, deals.DEAL_MASTER_SQL),
+    "term_distribution": (deals.term_distribution, deals.TERM_DISTRIBUTION_SQL),
+    "stock_price_history": (prices.stock_price_history, prices.STOCK_PRICE_HISTORY_SQL),
+    "parse_quote_pages": (market.parse_quote_pages, market.PARSE_QUOTE_PAGES_SQL),
+    "ingest_index_quotes": (market.ingest_index_quotes, market.MERGED_QUOTES_SQL),
+    "benchmark_panel": (market.benchmark_panel, market.BENCHMARK_PANEL_SQL),
+    "deal_returns": (valuation.deal_returns, valuation.DEAL_RETURNS_SQL),
+    "deal_mart": (mart.deal_mart, mart.DEAL_MART_SQL),
+    "deal_status_summary": (mart.deal_status_summary, mart.DEAL_STATUS_SUMMARY_SQL),
+    "return_summary": (reports.return_summary, reports.RETURN_SUMMARY_SQL),
+    "issuance_summary": (reports.issuance_summary, reports.ISSUANCE_SUMMARY_SQL),
+    "amount_by_year_board": (reports.amount_by_year_board, reports.AMOUNT_BY_YEAR_BOARD_SQL),
+    "nav_by_year_board": (reports.nav_by_year_board, reports.NAV_BY_YEAR_BOARD_SQL),
+}
+
+
+def run_sql(base_dir: str, sql: str):
+    con = duckdb.connect()
+    for name in INPUTS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(base_dir, name + '.parquet')}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, dt.datetime):
+        return v.date() if v.time() == dt.time() else v
+    return v
+
+
+def _sort_key(row):
+    return tuple((v is None, "" if v is None else (round(v, 6) if isinstance(v, float) else v)) for v in row)
+
+
+def assert_same_rows(got, want, cols):
+    got = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want), key=_sort_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        for c, a, b in zip(cols, g, w):
+            if isinstance(a, float) or isinstance(b, float):
+                assert (a is None) == (b is None) and (a is None or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)), (c, g, w)
+            else:
+                assert a == b, (c, g, w)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", list(CASES))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    base_dir = os.path.join(data_root, folder)
+    job, sql = CASES[name]
+    forget()
+    df = job(spark, base_dir)
+    cols, want = run_sql(base_dir, sql)
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], want, cols)
