@@ -166,21 +166,76 @@ def polish(g: np.ndarray, c: np.ndarray, alpha: float, w: np.ndarray) -> np.ndar
     return out
 
 
+def active_set_solve(
+    g: np.ndarray, c: np.ndarray, alpha: float, w0: np.ndarray | None = None, max_steps: int | None = None,
+) -> np.ndarray | None:
+    """Minimize ½wᵀGw - cᵀw + α|w|₁ by an active-set method (Osborne, Presnell and Turlach, 2000).
+
+    On the active set A with signs s the objective is a quadratic; each step
+    moves towards its minimizer, stopping where a coefficient reaches zero
+    (which then leaves A). At the minimizer on A, the inactive coefficient
+    whose gradient most exceeds α joins A. When G_AA is singular and the
+    quadratic falls without bound along a null direction (collinear indicator
+    columns), the step follows that direction to the next zero instead.
+    Warm-started from the previous penalty's solution, a few steps suffice.
+    Returns None when it has not settled within ``max_steps``.
+    """
+    p = len(c)
+    w = np.zeros(p) if w0 is None else w0.copy()
+    signs = np.sign(w)
+    max_steps = max_steps or 20 * p + 100
+    eps = 1e-12 * max(float(np.max(np.abs(c))) if p else 0.0, alpha, 1e-300)
+    for _ in range(max_steps):
+        active = np.flatnonzero(signs)
+        if len(active):
+            s = signs[active]
+            gaa = g[np.ix_(active, active)]
+            r = c[active] - alpha * s - gaa @ w[active]
+            d, *_ = np.linalg.lstsq(gaa, r, rcond=None)
+            off = r - gaa @ d
+            full = 1.0
+            if float(np.linalg.norm(off)) > 1e-9 * max(float(np.linalg.norm(r)), eps):
+                d, full = off, np.inf
+            shrinking = d * s < 0
+            steps = np.where(shrinking, -w[active] / np.where(shrinking, d, 1.0), np.inf)
+            i = int(np.argmin(steps))
+            if steps[i] < full:
+                w[active] += steps[i] * d
+                w[active[i]] = 0.0
+                signs[active[i]] = 0.0
+                continue
+            if not np.isfinite(full):
+                return None
+            w[active] += d
+        grad = c - g @ w
+        free = np.abs(grad) * (signs == 0)
+        j = int(np.argmax(free)) if p else 0
+        if p == 0 or free[j] <= alpha + eps:
+            return w
+        signs[j] = np.sign(grad[j])
+    return None
+
+
 def lasso_solve(
     g: np.ndarray, c: np.ndarray, alpha: float, w0: np.ndarray | None = None,
     tol: float = 1e-10, a: float = 1.0, exact_tol: float = 1e-13,
 ) -> np.ndarray:
     """The L1-penalized least-squares minimizer for one penalty, warm-started at ``w0``.
 
-    Coordinate descent finds the support and signs quickly but crawls along
-    the flat directions that collinear indicator columns create. So short
-    descent runs alternate with an exact solve on the current support, which
-    is kept as soon as its duality gap is at the level of rounding error.
+    The active-set method gives the exact minimizer in a few linear solves;
+    its result is kept when its duality gap is at the level of rounding error.
+    Otherwise coordinate descent takes over. It finds the support and signs
+    quickly but crawls along the flat directions that collinear indicator
+    columns create, so short descent runs alternate with an exact solve on the
+    current support, kept as soon as its duality gap is small enough.
     """
     w = np.zeros(len(c)) if w0 is None else w0.copy()
     if len(c) == 0:
         return w
     scale = max(a, 1e-300)
+    exact = active_set_solve(g, c, alpha, w)
+    if exact is not None and duality_gap(g, c, a, alpha, exact, g @ exact) <= exact_tol * scale:
+        return exact
     for sweeps in (2, 10, 50, 200, 1000, 5000):
         w = coordinate_descent(g, c, alpha, w, tol=tol, a=a, max_sweeps=sweeps)
         cand = polish(g, c, alpha, w)
