@@ -21,13 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from dealscope.plans.market import QUOTE_COLUMNS, QUOTE_KEY, parsed_quote_rows, stored_quotes
 from dealscope.sources import store
 
-PAGE_ORDER = [F.col("fetched_at"), F.col("page_id"), F.col("row_pos")]
+PAGE_ORDER = ["fetched_at", "page_id", "row_pos"]
 
 
 def merge_page_batch(spark: SparkSession, pages: DataFrame, table_path: str) -> DataFrame:
     """Parse one batch of pages and append the keys the stored table lacks; returns them."""
     rows = parsed_quote_rows(pages).select("fetched_at", "page_id", "row_pos", *QUOTE_COLUMNS)
-    return store.insert_if_absent(spark, rows, table_path, QUOTE_KEY, PAGE_ORDER)
+    return store.insert_if_absent(spark, rows, table_path, QUOTE_KEY, [F.col(c) for c in PAGE_ORDER])
 
 
 def start_quote_ingest(
