@@ -183,6 +183,11 @@ deals AS (
 
 DEAL_MASTER_SQL = f"WITH {DEALS_CTE} SELECT * FROM deals"
 
+# Board by ticker prefix, as a SQL expression over a column named code.
+BOARD_SQL = """CASE WHEN code LIKE '60%' THEN '上证主板' WHEN code LIKE '000%' THEN '深证主板'
+     WHEN code LIKE '300%' THEN '创业板' WHEN code LIKE '001%' OR code LIKE '002%' THEN '中小板'
+     ELSE 'error' END"""
+
 TERM_DISTRIBUTION_SQL = f"""
 WITH {DEALS_CTE}
 SELECT term, count(*) AS n_deals, sum(amount) AS total_amount,

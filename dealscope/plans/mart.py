@@ -89,9 +89,7 @@ best_stored AS (
 mart AS (
     SELECT v.code, v.amount, v.issue_date, v.unlock_date, v.year, v.month, v.term, v.price_ratio,
            v.pay_method, v.purpose, v.investors, v.ownership, v.industry_reg, v.industry_vendor, v.status,
-           CASE WHEN v.code LIKE '60%' THEN '上证主板' WHEN v.code LIKE '000%' THEN '深证主板'
-                WHEN v.code LIKE '300%' THEN '创业板'
-                WHEN v.code LIKE '001%' OR v.code LIKE '002%' THEN '中小板' ELSE 'error' END AS board,
+           {V.D.BOARD_SQL.replace("code", "v.code")} AS board,
            CASE WHEN v.amount IS NULL THEN NULL WHEN v.amount <= 5 THEN '<5 亿' WHEN v.amount <= 10 THEN '5-10 亿'
                 WHEN v.amount <= 30 THEN '10-30 亿' WHEN v.amount <= 50 THEN '30-50 亿'
                 WHEN v.amount <= 100 THEN '50-100 亿' WHEN v.amount <= 150 THEN '100-150 亿'

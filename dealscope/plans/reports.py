@@ -474,3 +474,49 @@ NAV_BY_YEAR_BOARD_SQL = f"""
 WITH {COHORT_CTE}
 SELECT year, board, avg(nav) * 100 AS nav_pct FROM cohort WHERE board IS NOT NULL GROUP BY year, board
 """
+
+RETURN_SUMMARY_BY_BOARD_SQL = f"""
+WITH {COHORT_CTE}
+SELECT year, board, count(code) AS n_deals,
+       round_even(avg(amount) * 1000, 0) / 1000 AS avg_amount,
+       round_even(avg(price_ratio) * 1000, 0) / 1000 AS avg_price_ratio,
+       avg(nav) - 1 AS avg_return,
+       count(*) FILTER (WHERE nav > 1) AS n_win,
+       round_even(avg(nav) FILTER (WHERE nav > 1) * 10000, 0) / 10000 - 1 AS avg_win,
+       count(*) FILTER (WHERE nav <= 1) AS n_loss,
+       round_even(avg(nav) FILTER (WHERE nav <= 1) * 10000, 0) / 10000 - 1 AS avg_loss,
+       avg(1 / price_ratio - 1) AS avg_discount_return,
+       avg(sse_nav) - 1 AS sse_return, avg(szse_nav) - 1 AS szse_return,
+       avg(sme_nav) - 1 AS sme_return, avg(chinext_nav) - 1 AS chinext_return
+FROM cohort WHERE board IS NOT NULL GROUP BY year, board
+"""
+
+ISSUER_PLACEMENTS_SQL = f"""
+WITH {MART_CTE}
+SELECT code, count(*) AS n_deals, sum(amount) AS total_amount, min(issue_date) AS first_issue,
+       max(issue_date) AS last_issue, avg(nav) AS avg_nav, count(nav) AS n_valued
+FROM mart GROUP BY code
+"""
+
+EXCESS_RETURN_SUMMARY_SQL = f"""
+WITH {COHORT_CTE},
+matched AS (
+    SELECT year, board, nav,
+           CASE board WHEN '上证主板' THEN sse_nav WHEN '中小板' THEN sme_nav
+                      WHEN '创业板' THEN chinext_nav WHEN '深证主板' THEN szse_nav END AS bench_nav
+    FROM cohort
+)
+SELECT year, board, count(*) AS n_deals, avg(nav - bench_nav) AS avg_excess,
+       count(*) FILTER (WHERE nav > bench_nav) AS n_beat
+FROM matched WHERE nav IS NOT NULL AND bench_nav IS NOT NULL AND board IS NOT NULL
+GROUP BY year, board
+"""
+
+UNLOCK_CALENDAR_SQL = f"""
+WITH {MART_CTE}
+SELECT status, CAST(year(unlock_date) AS INTEGER) AS year, CAST(month(unlock_date) AS INTEGER) AS month,
+       sum(amount) FILTER (WHERE term = 1) AS amount_1y, sum(amount) FILTER (WHERE term = 3) AS amount_3y,
+       avg(nav) FILTER (WHERE term = 1) * 100 AS nav_1y, avg(nav) FILTER (WHERE term = 3) * 100 AS nav_3y,
+       count(*) AS n_deals, sum(term) AS term_sum
+FROM mart GROUP BY status, year(unlock_date), month(unlock_date)
+"""

@@ -419,3 +419,45 @@ SELECT code, amount, issue_date, status, end_date, nav, nav_fwd,
        sse_nav, szse_nav, chinext_nav, sme_nav, csi300_nav, csi500_nav
 FROM deal_values
 """
+
+PENDING_DEALS_SQL = f"""
+WITH {D.DEALS_CTE},
+released AS (
+    SELECT * FROM deals WHERE term IN (1, 3) AND unlock_date <= DATE '2016-10-31'
+)
+SELECT r.code, r.amount, r.issue_date, r.unlock_date FROM released r
+WHERE NOT EXISTS (
+    SELECT 1 FROM released_returns s
+    WHERE s.nav IS NOT NULL AND s.code IS NOT DISTINCT FROM r.code
+      AND s.amount IS NOT DISTINCT FROM r.amount AND s.issue_date IS NOT DISTINCT FROM r.issue_date
+)
+"""
+
+LOCKED_CTE = f"""
+{VALUED_CTE},
+locked AS (
+    SELECT code, amount, issue_date,
+           row_number() OVER (ORDER BY issue_date NULLS LAST, code NULLS LAST, amount NULLS LAST) - 1 AS seq,
+           nav, nav_fwd, sse_nav, szse_nav, chinext_nav, sme_nav, csi300_nav, csi500_nav
+    FROM deal_values WHERE status = 'locked'
+)
+"""
+
+LOCKED_RETURNS_SQL = f"WITH {LOCKED_CTE} SELECT * FROM locked"
+
+ALL_RETURNS_SQL = f"""
+WITH {LOCKED_CTE}
+SELECT code, amount, issue_date, 'released' AS status, seq,
+       nav, nav_fwd, sse_nav, szse_nav, chinext_nav, sme_nav, csi300_nav, csi500_nav
+FROM released_returns
+UNION ALL
+SELECT code, amount, issue_date, 'locked' AS status, seq,
+       nav, nav_fwd, sse_nav, szse_nav, chinext_nav, sme_nav, csi300_nav, csi500_nav
+FROM locked
+"""
+
+ASOF_ISSUE_LEVELS_SQL = f"""
+WITH {VALUED_CTE}
+SELECT code, amount, issue_date, {D.BOARD_SQL} AS board, sse, szse, chinext, sme, csi300, csi500
+FROM deal_values
+"""

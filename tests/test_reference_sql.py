@@ -34,6 +34,14 @@ CASES = {
     "issuance_summary": (reports.issuance_summary, reports.ISSUANCE_SUMMARY_SQL),
     "amount_by_year_board": (reports.amount_by_year_board, reports.AMOUNT_BY_YEAR_BOARD_SQL),
     "nav_by_year_board": (reports.nav_by_year_board, reports.NAV_BY_YEAR_BOARD_SQL),
+    "pending_deals": (valuation.pending_deals, valuation.PENDING_DEALS_SQL),
+    "locked_returns": (valuation.locked_returns, valuation.LOCKED_RETURNS_SQL),
+    "all_returns": (valuation.all_returns, valuation.ALL_RETURNS_SQL),
+    "asof_issue_levels": (valuation.asof_issue_levels, valuation.ASOF_ISSUE_LEVELS_SQL),
+    "return_summary_by_board": (reports.return_summary_by_board, reports.RETURN_SUMMARY_BY_BOARD_SQL),
+    "issuer_placements": (reports.issuer_placements, reports.ISSUER_PLACEMENTS_SQL),
+    "excess_return_summary": (reports.excess_return_summary, reports.EXCESS_RETURN_SUMMARY_SQL),
+    "unlock_calendar": (reports.unlock_calendar, reports.UNLOCK_CALENDAR_SQL),
 }
 
 
