@@ -361,3 +361,127 @@ panel AS (
 """
 
 BENCHMARK_PANEL_SQL = f"WITH {PANEL_CTE} SELECT * FROM panel"
+
+# Rate pages are bytes; a blob cast to text escapes non-ASCII bytes (which lie
+# outside the table) and quote characters, which are put back before matching.
+PAGE_RATES_CTE = r"""
+rate_texts AS (
+    SELECT page_id, fetched_at,
+           replace(replace(CAST(html AS VARCHAR), '\x22', '"'), '\x27', '''') AS text
+    FROM rate_pages
+),
+rate_rows AS (
+    SELECT page_id, fetched_at, rws, generate_subscripts(rws, 1) AS row_pos
+    FROM (
+        SELECT page_id, fetched_at,
+               regexp_extract_all(
+                   regexp_extract(text, '(?is)<table\b[^>]*\bclass\s*=\s*["'']?[^"''>]*\bliborTable\b[^>]*>.*?</table\s*>', 0),
+                   '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1) AS rws
+        FROM rate_texts
+    )
+),
+rate_cells AS (
+    SELECT page_id, fetched_at, row_pos,
+           list_transform(regexp_extract_all(rws[row_pos], '(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>', 1),
+                          lambda x: trim(regexp_replace(x, '<[^>]*>', '', 'g'))) AS cells
+    FROM rate_rows WHERE row_pos >= 2
+),
+page_rates AS (
+    SELECT page_id, fetched_at, row_pos,
+           CAST(try_strptime(substr(cells[1], 1, 10), '%Y-%m-%d') AS DATE) AS rate_date,
+           TRY_CAST(replace(cells[2], ',', '') AS DOUBLE) AS rate,
+           TRY_CAST(replace(cells[3], ',', '') AS DOUBLE) AS change_bp,
+           TRY_CAST(replace(regexp_replace(cells[4], '%\s*$', ''), ',', '') AS DOUBLE) AS change_pct
+    FROM rate_cells
+    WHERE try_strptime(substr(cells[1], 1, 10), '%Y-%m-%d') IS NOT NULL
+)
+"""
+
+MERGED_RATES_CTE = PAGE_RATES_CTE + r""",
+stored_rates AS (
+    SELECT rate_date, any_value(rate) AS rate, any_value(change_bp) AS change_bp, any_value(change_pct) AS change_pct
+    FROM interbank_rates GROUP BY rate_date
+),
+merged_rates AS (
+    SELECT * FROM stored_rates
+    UNION ALL
+    SELECT rate_date, rate, change_bp, change_pct FROM (
+        SELECT *, row_number() OVER (PARTITION BY rate_date ORDER BY fetched_at, page_id, row_pos) AS rn
+        FROM page_rates
+    ) p
+    WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM stored_rates s WHERE s.rate_date = p.rate_date)
+)
+"""
+
+PARSE_RATE_PAGES_SQL = f"WITH {PAGE_RATES_CTE} SELECT page_id, rate_date, rate, change_bp, change_pct FROM page_rates"
+
+MERGED_RATES_SQL = f"WITH {MERGED_RATES_CTE} SELECT * FROM merged_rates"
+
+RATE_MONTHLY_SUMMARY_SQL = f"""
+WITH {MERGED_RATES_CTE}
+SELECT CAST(year(rate_date) AS INTEGER) AS year, CAST(month(rate_date) AS INTEGER) AS month,
+       count(*) AS n_days, avg(rate) AS avg_rate, min(rate) AS min_rate, max(rate) AS max_rate
+FROM merged_rates WHERE rate IS NOT NULL AND NOT isnan(rate)
+GROUP BY year(rate_date), month(rate_date)
+"""
+
+INDEX_ANNUAL_RETURNS_SQL = f"""
+WITH {MERGED_QUOTES_CTE}
+SELECT index_code, CAST(year(trade_date) AS INTEGER) AS year,
+       arg_min(close, trade_date) AS first_close, arg_max(close, trade_date) AS last_close,
+       arg_max(close, trade_date) / arg_min(close, trade_date) - 1 AS annual_return,
+       count(*) AS n_days
+FROM merged_quotes
+WHERE close IS NOT NULL AND NOT isnan(close)
+  AND index_code IN ('000001', '399001', '399006', '399005', '000300', '399905', '000016')
+GROUP BY index_code, year(trade_date)
+"""
+
+INDEX_QUOTE_GAPS_SQL = f"""
+WITH {MERGED_QUOTES_CTE},
+trading_days AS (SELECT DISTINCT trade_date FROM merged_quotes WHERE index_code = '000001'),
+spans AS (
+    SELECT index_code, min(trade_date) AS lo, max(trade_date) AS hi
+    FROM merged_quotes WHERE index_code <> '000001' GROUP BY index_code
+)
+SELECT s.index_code, t.trade_date
+FROM spans s JOIN trading_days t ON t.trade_date > s.lo AND t.trade_date < s.hi
+WHERE NOT EXISTS (
+    SELECT 1 FROM merged_quotes q WHERE q.index_code = s.index_code AND q.trade_date = t.trade_date
+)
+"""
+
+MARKET_PANEL_SQL = f"""
+WITH {MERGED_QUOTES_CTE}, {MERGED_RATES_CTE.strip()},
+calendar AS (
+    SELECT CAST(unnest(generate_series(DATE '2006-01-01', DATE '2016-10-31', INTERVAL 1 DAY)) AS DATE) AS date
+),
+closes AS (
+    SELECT trade_date AS date,
+           max(close) FILTER (WHERE index_code = '000001') AS sse,
+           max(close) FILTER (WHERE index_code = '399001') AS szse,
+           max(close) FILTER (WHERE index_code = '399006') AS chinext,
+           max(close) FILTER (WHERE index_code = '399005') AS sme,
+           max(close) FILTER (WHERE index_code = '000300') AS csi300,
+           max(close) FILTER (WHERE index_code = '399905') AS csi500,
+           max(close) FILTER (WHERE index_code = '000016') AS sse50
+    FROM merged_quotes GROUP BY trade_date
+)
+SELECT c.date, q.sse, q.szse, q.chinext, q.sme, q.csi300, q.csi500, q.sse50, r.rate
+FROM calendar c LEFT JOIN closes q ON q.date = c.date LEFT JOIN merged_rates r ON r.rate_date = c.date
+"""
+
+QUOTE_PAGE_CONFLICTS_SQL = f"""
+WITH {MERGED_QUOTES_CTE},
+compared AS (
+    SELECT p.index_code, p.trade_date, p.page_id, k.close AS kept_close, p.close AS page_close,
+           CAST((p.open IS DISTINCT FROM k.open) AS INTEGER) + CAST((p.high IS DISTINCT FROM k.high) AS INTEGER)
+           + CAST((p.low IS DISTINCT FROM k.low) AS INTEGER) + CAST((p.close IS DISTINCT FROM k.close) AS INTEGER)
+           + CAST((p.change IS DISTINCT FROM k.change) AS INTEGER)
+           + CAST((p.change_pct IS DISTINCT FROM k.change_pct) AS INTEGER)
+           + CAST((p.volume IS DISTINCT FROM k.volume) AS INTEGER)
+           + CAST((p.turnover IS DISTINCT FROM k.turnover) AS INTEGER) AS fields_differing
+    FROM page_quotes p JOIN merged_quotes k USING (index_code, trade_date)
+)
+SELECT * FROM compared WHERE fields_differing > 0
+"""

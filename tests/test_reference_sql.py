@@ -42,6 +42,13 @@ CASES = {
     "issuer_placements": (reports.issuer_placements, reports.ISSUER_PLACEMENTS_SQL),
     "excess_return_summary": (reports.excess_return_summary, reports.EXCESS_RETURN_SUMMARY_SQL),
     "unlock_calendar": (reports.unlock_calendar, reports.UNLOCK_CALENDAR_SQL),
+    "parse_rate_pages": (market.parse_rate_pages, market.PARSE_RATE_PAGES_SQL),
+    "ingest_interbank_rates": (market.ingest_interbank_rates, market.MERGED_RATES_SQL),
+    "rate_monthly_summary": (market.rate_monthly_summary, market.RATE_MONTHLY_SUMMARY_SQL),
+    "index_annual_returns": (market.index_annual_returns, market.INDEX_ANNUAL_RETURNS_SQL),
+    "index_quote_gaps": (market.index_quote_gaps, market.INDEX_QUOTE_GAPS_SQL),
+    "market_panel": (market.market_panel, market.MARKET_PANEL_SQL),
+    "quote_page_conflicts": (market.quote_page_conflicts, market.QUOTE_PAGE_CONFLICTS_SQL),
 }
 
 
