@@ -520,3 +520,133 @@ SELECT status, CAST(year(unlock_date) AS INTEGER) AS year, CAST(month(unlock_dat
        count(*) AS n_deals, sum(term) AS term_sum
 FROM mart GROUP BY status, year(unlock_date), month(unlock_date)
 """
+
+YEARLY_OVERVIEW_SQL = f"""
+WITH {MART_CTE},
+by_year AS (
+    SELECT term, year, avg(price_ratio) * 100 AS year_ratio_pct, count(*) AS year_n_deals
+    FROM mart WHERE term IS NOT NULL AND year IS NOT NULL GROUP BY term, year
+),
+by_purpose AS (
+    SELECT term, year, purpose, sum(amount) AS amount
+    FROM mart WHERE term IS NOT NULL AND year IS NOT NULL AND purpose IS NOT NULL GROUP BY term, year, purpose
+)
+SELECT p.term, p.year, p.purpose, p.amount, y.year_ratio_pct, y.year_n_deals
+FROM by_purpose p JOIN by_year y USING (term, year)
+"""
+
+YEAR_COMPARISON_SQL = f"""
+WITH {MART_CTE}
+SELECT term, month,
+       sum(amount) FILTER (WHERE year = 2015) AS amount_a, sum(amount) FILTER (WHERE year = 2016) AS amount_b,
+       avg(nav) FILTER (WHERE year = 2015) * 100 AS nav_a, avg(nav) FILTER (WHERE year = 2016) * 100 AS nav_b
+FROM mart WHERE year IN (2015, 2016) AND term IS NOT NULL GROUP BY term, month
+"""
+
+DENSE_YEAR_GRID_SQL = f"""
+WITH {COHORT_CTE},
+years AS (SELECT DISTINCT year FROM cohort),
+purposes AS (SELECT DISTINCT purpose FROM cohort WHERE purpose IS NOT NULL),
+cells AS (
+    SELECT year, purpose, count(*) AS n, avg(amount) AS a, avg(price_ratio) AS r
+    FROM cohort WHERE purpose IS NOT NULL GROUP BY year, purpose
+)
+SELECT y.year, p.purpose, coalesce(c.n, 0) AS n_deals,
+       coalesce(round_even(c.a * 1000, 0) / 1000, 0.0) AS avg_amount,
+       coalesce(round_even(c.r * 1000, 0) / 1000, 0.0) AS avg_price_ratio
+FROM years y CROSS JOIN purposes p LEFT JOIN cells c ON c.year = y.year AND c.purpose = p.purpose
+"""
+
+CATEGORY_DOMAIN_SQL = f"""
+WITH {MART_CTE},
+pairs AS (
+    SELECT DISTINCT column_name, value FROM (
+        SELECT 'purpose' AS column_name, purpose AS value FROM mart
+        UNION ALL SELECT 'investor_class', investor_class FROM mart
+        UNION ALL SELECT 'ownership', ownership FROM mart
+        UNION ALL SELECT 'industry_reg', industry_reg FROM mart
+        UNION ALL SELECT 'industry_vendor', industry_vendor FROM mart
+        UNION ALL SELECT 'size_bucket', size_bucket FROM mart
+        UNION ALL SELECT 'board', board FROM mart
+    ) WHERE value IS NOT NULL
+)
+SELECT column_name, value, count(*) OVER (PARTITION BY column_name) AS n_values FROM pairs
+"""
+
+ISSUANCE_BY_SIZE_WITH_TOTAL_SQL = f"""
+WITH {COHORT_CTE},
+groups AS (
+    SELECT size_bucket, count(*) AS n_deals, round_even(sum(amount) * 1000, 0) / 1000 AS total_amount,
+           round_even(avg(price_ratio) * 1000, 0) / 1000 AS avg_price_ratio
+    FROM cohort WHERE year = 2015 AND size_bucket IS NOT NULL GROUP BY size_bucket
+)
+SELECT * FROM groups
+UNION ALL
+SELECT 'total', sum(n_deals), sum(total_amount),
+       sum(n_deals * avg_price_ratio) FILTER (WHERE avg_price_ratio IS NOT NULL)
+       / sum(n_deals) FILTER (WHERE avg_price_ratio IS NOT NULL)
+FROM groups
+"""
+
+COHORT_CROSSTAB_SQL = f"""
+WITH {MART_CTE},
+cohorts AS (
+    SELECT * FROM (VALUES (1, '现金'), (1, '资产'), (3, '现金'), (3, '资产')) AS t(term, pay_method)
+),
+buckets AS (SELECT DISTINCT size_bucket AS col FROM mart WHERE size_bucket IS NOT NULL),
+cells AS (
+    SELECT term, pay_method, size_bucket AS col, count(*) AS n, sum(amount) AS amount,
+           round_even(avg(price_ratio) * 1000, 0) / 1000 AS ratio
+    FROM mart WHERE year = 2015 AND size_bucket IS NOT NULL GROUP BY term, pay_method, size_bucket
+),
+totals AS (
+    SELECT term, pay_method, 'total' AS col, sum(n) AS n, sum(amount) AS amount,
+           sum(n * ratio) FILTER (WHERE ratio IS NOT NULL) / sum(n) FILTER (WHERE ratio IS NOT NULL) AS ratio
+    FROM cells GROUP BY term, pay_method
+),
+grid AS (
+    SELECT k.term, k.pay_method, b.col FROM cohorts k CROSS JOIN (SELECT col FROM buckets UNION ALL SELECT 'total') b
+),
+filled AS (
+    SELECT g.term, g.pay_method, g.col, c.n, c.amount, c.ratio
+    FROM grid g LEFT JOIN (SELECT * FROM cells UNION ALL SELECT * FROM totals) c
+      ON c.term = g.term AND c.pay_method = g.pay_method AND c.col = g.col
+)
+SELECT term, pay_method, 'count' AS measure, col AS "column", CAST(coalesce(n, 0) AS BIGINT) AS value FROM filled
+UNION ALL
+SELECT term, pay_method, 'amount', col, CAST(coalesce(trunc(amount), 0) AS BIGINT) FROM filled
+UNION ALL
+SELECT term, pay_method, 'ratio', col, CAST(coalesce(trunc(ratio * 100), 0) AS BIGINT) FROM filled
+"""
+
+NAV_BOUNDS_SQL = f"""
+WITH {COHORT_CTE}
+SELECT count(nav) AS n,
+       CASE WHEN count(nav) > 0 THEN least(min(nav), 0.3) END AS lower,
+       quantile_cont(nav, 0.95) AS upper
+FROM cohort WHERE year >= 2014
+"""
+
+ROLLING_RATIO_SQL = f"""
+WITH {COHORT_CTE}
+SELECT code, amount, issue_date, price_ratio,
+       CASE WHEN count(*) OVER w = 10 AND count(price_ratio) OVER w = 10 THEN avg(price_ratio) OVER w END
+       AS rolling_ratio
+FROM cohort WHERE year >= 2014
+WINDOW w AS (ORDER BY issue_date NULLS LAST, code NULLS LAST, amount NULLS LAST ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+BOARD_BENCHMARK_SQL = f"""
+WITH {MART_CTE},
+matched AS (
+    SELECT *, CASE board WHEN '上证主板' THEN 'sse' WHEN '中小板' THEN 'sme'
+                         WHEN '创业板' THEN 'chinext' WHEN '深证主板' THEN 'szse' END AS bench
+    FROM mart
+)
+SELECT code, amount, issue_date, board, bench,
+       CASE bench WHEN 'sse' THEN sse WHEN 'sme' THEN sme WHEN 'chinext' THEN chinext WHEN 'szse' THEN szse END
+       AS bench_level,
+       CASE bench WHEN 'sse' THEN sse_nav WHEN 'sme' THEN sme_nav WHEN 'chinext' THEN chinext_nav
+                  WHEN 'szse' THEN szse_nav END AS bench_nav
+FROM matched
+"""

@@ -49,6 +49,15 @@ CASES = {
     "index_quote_gaps": (market.index_quote_gaps, market.INDEX_QUOTE_GAPS_SQL),
     "market_panel": (market.market_panel, market.MARKET_PANEL_SQL),
     "quote_page_conflicts": (market.quote_page_conflicts, market.QUOTE_PAGE_CONFLICTS_SQL),
+    "yearly_overview": (reports.yearly_overview, reports.YEARLY_OVERVIEW_SQL),
+    "year_comparison": (reports.year_comparison, reports.YEAR_COMPARISON_SQL),
+    "dense_year_grid": (reports.dense_year_grid, reports.DENSE_YEAR_GRID_SQL),
+    "category_domain": (reports.category_domain, reports.CATEGORY_DOMAIN_SQL),
+    "issuance_by_size_with_total": (reports.issuance_by_size_with_total, reports.ISSUANCE_BY_SIZE_WITH_TOTAL_SQL),
+    "cohort_crosstab": (reports.cohort_crosstab, reports.COHORT_CROSSTAB_SQL),
+    "nav_bounds": (reports.nav_bounds, reports.NAV_BOUNDS_SQL),
+    "rolling_ratio": (reports.rolling_ratio, reports.ROLLING_RATIO_SQL),
+    "board_benchmark": (reports.board_benchmark, reports.BOARD_BENCHMARK_SQL),
 }
 
 
