@@ -25,7 +25,7 @@ from dealscope import config
 from dealscope.functions import columns as C
 from dealscope.operators import lasso as L
 from dealscope.operators.numbering import number_rows
-from dealscope.plans.mart import cohort, load_mart
+from dealscope.plans.mart import MART_CTE, cohort, load_mart
 from dealscope.session import ship_package
 
 KEYS = ["code", "amount", "issue_date"]
@@ -311,3 +311,13 @@ def lasso_coefficient_matrix(spark, base_dir, term=config.DEFAULT_TERM, pay_meth
     coefs, _, _ = _fit(spark, base_dir, term, pay_method, as_of, "board", k, True)
     wide = coefs.groupBy("feature").pivot("grp", C.BOARDS).agg(F.first("coef"))
     return wide.select("feature", *[F.col(f"`{b}`").alias(C.BOARD_COLUMNS[b]) for b in C.BOARDS])
+
+
+# A DuckDB statement over the input tables, registered as views under their
+# names, that states what ``return_features`` returns; tests compare the job with it.
+RETURN_FEATURES_SQL = f"""
+WITH {MART_CTE}
+SELECT code, amount, issue_date, board, nav - 1 AS target, 1 / price_ratio - 1 AS discount_return,
+       csi300_nav - 1 AS bench_csi300, chinext_nav - 1 AS bench_chinext
+FROM mart WHERE term = 1 AND pay_method = '现金'
+"""

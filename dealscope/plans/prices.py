@@ -128,17 +128,31 @@ daily_prices AS (
 )
 """
 
-STOCK_PRICE_HISTORY_SQL = f"""
-WITH {DAILY_PRICES_CTE},
+# The filled daily series, built on ``daily_prices``.
+HISTORY_EXT_CTE = """
 spans AS (SELECT code, min(trade_date) AS lo, max(trade_date) AS hi FROM price_fetches GROUP BY code),
 spine AS (
     SELECT code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS trade_date FROM spans
+),
+history AS (
+    SELECT s.code, s.trade_date,
+           last_value(p.close IGNORE NULLS) OVER w AS close,
+           last_value(p.close_fwd IGNORE NULLS) OVER w AS close_fwd,
+           last_value(p.close_bwd IGNORE NULLS) OVER w AS close_bwd,
+           coalesce(p.observed, false) AS observed
+    FROM spine s LEFT JOIN daily_prices p USING (code, trade_date)
+    WINDOW w AS (PARTITION BY s.code ORDER BY s.trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
-SELECT s.code, s.trade_date,
-       last_value(p.close IGNORE NULLS) OVER w AS close,
-       last_value(p.close_fwd IGNORE NULLS) OVER w AS close_fwd,
-       last_value(p.close_bwd IGNORE NULLS) OVER w AS close_bwd,
-       coalesce(p.observed, false) AS observed
-FROM spine s LEFT JOIN daily_prices p USING (code, trade_date)
-WINDOW w AS (PARTITION BY s.code ORDER BY s.trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+STOCK_PRICE_HISTORY_SQL = f"WITH {DAILY_PRICES_CTE}, {HISTORY_EXT_CTE} SELECT * FROM history"
+
+PRICE_OVERLAP_PROFILE_SQL = f"""
+WITH {DAILY_PRICES_CTE}
+SELECT code, trade_date, CAST(count(DISTINCT fetch_id) AS INTEGER) AS n_requests,
+       count(DISTINCT close_bwd) > 1 OR count(DISTINCT close) > 1 OR (count(close) > 0 AND count(close) < count(*))
+       AS bwd_conflict,
+       min(close_fwd) AS fwd_min, max(close_fwd) AS fwd_max
+FROM clean_fetches WHERE close_bwd IS NOT NULL
+GROUP BY code, trade_date HAVING count(DISTINCT fetch_id) >= 2
 """

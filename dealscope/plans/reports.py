@@ -650,3 +650,21 @@ SELECT code, amount, issue_date, board, bench,
                   WHEN 'szse' THEN szse_nav END AS bench_nav
 FROM matched
 """
+
+
+def _return_summary_sql(key: str) -> str:
+    """The thirteen measures of the default cohort per issue year and one category column."""
+    return RETURN_SUMMARY_BY_BOARD_SQL.replace("year, board", f"year, {key}").replace(
+        "board IS NOT NULL", f"{key} IS NOT NULL")
+
+
+RETURN_SUMMARY_BY_INVESTOR_CLASS_SQL = _return_summary_sql("investor_class")
+
+RETURN_SUMMARY_BY_SIZE_BUCKET_SQL = _return_summary_sql("size_bucket")
+
+RETURNS_BY_DISCOUNT_BIN_SQL = f"""
+WITH {COHORT_CTE.replace(" AND year IS NOT NULL", "")}
+SELECT floor(price_ratio * 10) / 10 AS bin, count(*) AS n_deals, avg(nav) AS avg_nav,
+       count(*) FILTER (WHERE nav > 1) AS n_win
+FROM cohort WHERE price_ratio IS NOT NULL GROUP BY floor(price_ratio * 10) / 10
+"""

@@ -342,7 +342,9 @@ def drawdown_of(paths: DataFrame) -> DataFrame:
     g = dd.groupBy("__deal", "code", "amount", "issue_date").agg(
         F.max("__dd").alias("max_drawdown"), F.min("nav").alias("min_nav"), F.max("nav").alias("max_nav")
     )
-    return g.select("code", "amount", "issue_date", F.greatest(F.col("max_drawdown"), F.lit(0.0)).alias("max_drawdown"), "min_nav", "max_nav")
+    # A path that never falls has drawdown 0; a path without any nav has none.
+    dd = F.when(F.col("max_drawdown").isNotNull(), F.greatest(F.col("max_drawdown"), F.lit(0.0)))
+    return g.select("code", "amount", "issue_date", dd.alias("max_drawdown"), "min_nav", "max_nav")
 
 
 def deal_drawdown(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS_OF) -> DataFrame:
@@ -461,3 +463,102 @@ WITH {VALUED_CTE}
 SELECT code, amount, issue_date, {D.BOARD_SQL} AS board, sse, szse, chinext, sme, csi300, csi500
 FROM deal_values
 """
+
+PATHS_CTE = f"""
+{VALUED_CTE}, {P.HISTORY_EXT_CTE},
+deal_rows AS (SELECT row_number() OVER () AS deal_id, * FROM deal_values),
+path_days AS (
+    SELECT deal_id, code, amount, issue_date, status, issue_price, price_ratio, term, pay_method,
+           CAST(unnest(generate_series(issue_date, end_date, INTERVAL 1 DAY)) AS DATE) AS date
+    FROM deal_rows
+),
+paths AS (
+    SELECT d.deal_id, d.term, d.pay_method, d.code, d.amount, d.issue_date, d.date, d.status,
+           h.close, h.close_fwd, h.close_bwd, d.issue_price,
+           h.close_bwd / nullif(h0.close_bwd, 0) / nullif(d.price_ratio, 0) AS nav,
+           h.close_fwd / nullif(h0.close_fwd, 0) / nullif(d.price_ratio, 0) AS nav_fwd,
+           p.sse, p.szse, p.chinext, p.sme, p.csi300, p.csi500
+    FROM path_days d
+    LEFT JOIN history h ON h.code = d.code AND h.trade_date = d.date
+    LEFT JOIN history h0 ON h0.code = d.code AND h0.trade_date = d.issue_date
+    LEFT JOIN panel p ON p.date = d.date
+)
+"""
+
+DEAL_PATHS_SQL = f"""
+WITH {PATHS_CTE}
+SELECT code, amount, issue_date, date, status, close, close_fwd, close_bwd, issue_price, nav, nav_fwd,
+       sse, szse, chinext, sme, csi300, csi500
+FROM paths
+"""
+
+DEAL_DRAWDOWN_SQL = f"""
+WITH {PATHS_CTE},
+falls AS (
+    SELECT deal_id, code, amount, issue_date, nav,
+           CASE WHEN nav IS NOT NULL THEN 1 - nav / max(nav) OVER (
+               PARTITION BY deal_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS fall
+    FROM paths
+)
+SELECT code, amount, issue_date, CASE WHEN max(fall) IS NOT NULL THEN greatest(max(fall), 0.0) END AS max_drawdown,
+       min(nav) AS min_nav, max(nav) AS max_nav
+FROM falls GROUP BY deal_id, code, amount, issue_date
+"""
+
+COHORT_DAILY_NAV_SQL = f"""
+WITH {PATHS_CTE}
+SELECT date, count(*) AS n_held, count(nav) AS n_valued, avg(nav) AS avg_nav
+FROM paths
+WHERE term = 1 AND pay_method = '现金' AND date BETWEEN DATE '2006-01-01' AND DATE '2016-10-31'
+GROUP BY date
+"""
+
+HOLDING_WINDOW_SQL = f"""
+WITH {VALUED_CTE},
+days AS (
+    SELECT code, amount, issue_date, CAST(unnest(generate_series(issue_date, end_date, INTERVAL 1 DAY)) AS DATE) AS date
+    FROM deal_values
+)
+SELECT d.code, d.amount, d.issue_date, d.date, b.close_bwd
+FROM days d ASOF LEFT JOIN bwd b ON d.code = b.code AND d.date >= b.trade_date
+"""
+
+PRICE_COVERAGE_CHECK_SQL = f"""
+WITH {VALUED_CTE}
+SELECT code, amount, issue_date,
+       CAST(greatest(end_date - issue_date + 1, 0) AS INTEGER) AS window_days,
+       CAST((SELECT count(DISTINCT f.trade_date) FROM price_fetches f
+             WHERE f.code = v.code AND f.trade_date BETWEEN v.issue_date AND v.end_date) AS INTEGER) AS covered_days,
+       greatest(end_date - issue_date + 1, 0) = (
+           SELECT count(DISTINCT f.trade_date) FROM price_fetches f
+           WHERE f.code = v.code AND f.trade_date BETWEEN v.issue_date AND v.end_date) AS complete
+FROM deal_values v
+"""
+
+UNVALUED_DEALS_SQL = f"""
+WITH {VALUED_CTE},
+first_price AS (SELECT code, min(trade_date) AS first_day FROM bwd GROUP BY code)
+SELECT v.code, v.amount, v.issue_date, v.status,
+       CASE WHEN v.price_ratio IS NULL THEN 'no_ratio' WHEN f.first_day IS NULL THEN 'no_prices'
+            WHEN f.first_day > v.issue_date THEN 'no_start_price' ELSE 'no_end_price' END AS reason
+FROM deal_values v LEFT JOIN first_price f ON f.code = v.code
+WHERE v.nav IS NULL
+"""
+
+STORED_RESULT_DRIFT_SQL = f"""
+WITH {VALUED_CTE},
+fresh AS (
+    SELECT code, amount, issue_date, max(nav) AS recomputed_nav FROM deal_values GROUP BY code, amount, issue_date
+),
+compared AS (
+    SELECT s.code, s.amount, s.issue_date, s.seq, s.nav AS stored_nav, f.recomputed_nav,
+           (SELECT count(*) FROM fresh g WHERE g.code IS NOT DISTINCT FROM s.code
+              AND g.amount IS NOT DISTINCT FROM s.amount AND g.issue_date IS NOT DISTINCT FROM s.issue_date) > 0 AS matched
+    FROM released_returns s LEFT JOIN fresh f
+      ON f.code IS NOT DISTINCT FROM s.code AND f.amount IS NOT DISTINCT FROM s.amount
+     AND f.issue_date IS NOT DISTINCT FROM s.issue_date
+)
+SELECT * FROM compared
+WHERE NOT matched OR ((stored_nav IS NULL) <> (recomputed_nav IS NULL))
+   OR abs(stored_nav - recomputed_nav) > 1e-6 * greatest(abs(stored_nav), abs(recomputed_nav))
+"""

@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from dealscope.plans import deals, market, mart, prices, reports, valuation
+from dealscope.plans import attribution, deals, market, mart, prices, reports, valuation
 from dealscope.plans.shared import forget
 
 INPUTS = [
@@ -58,6 +58,18 @@ CASES = {
     "nav_bounds": (reports.nav_bounds, reports.NAV_BOUNDS_SQL),
     "rolling_ratio": (reports.rolling_ratio, reports.ROLLING_RATIO_SQL),
     "board_benchmark": (reports.board_benchmark, reports.BOARD_BENCHMARK_SQL),
+    "price_overlap_profile": (prices.price_overlap_profile, prices.PRICE_OVERLAP_PROFILE_SQL),
+    "deal_paths": (valuation.deal_paths, valuation.DEAL_PATHS_SQL),
+    "deal_drawdown": (valuation.deal_drawdown, valuation.DEAL_DRAWDOWN_SQL),
+    "cohort_daily_nav": (valuation.cohort_daily_nav, valuation.COHORT_DAILY_NAV_SQL),
+    "holding_window": (valuation.holding_window, valuation.HOLDING_WINDOW_SQL),
+    "price_coverage_check": (valuation.price_coverage_check, valuation.PRICE_COVERAGE_CHECK_SQL),
+    "unvalued_deals": (valuation.unvalued_deals, valuation.UNVALUED_DEALS_SQL),
+    "stored_result_drift": (valuation.stored_result_drift, valuation.STORED_RESULT_DRIFT_SQL),
+    "return_summary_by_investor_class": (reports.return_summary_by_investor_class, reports.RETURN_SUMMARY_BY_INVESTOR_CLASS_SQL),
+    "return_summary_by_size_bucket": (reports.return_summary_by_size_bucket, reports.RETURN_SUMMARY_BY_SIZE_BUCKET_SQL),
+    "returns_by_discount_bin": (reports.returns_by_discount_bin, reports.RETURNS_BY_DISCOUNT_BIN_SQL),
+    "return_features": (attribution.return_features, attribution.RETURN_FEATURES_SQL),
 }
 
 
