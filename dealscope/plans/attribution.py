@@ -321,3 +321,40 @@ SELECT code, amount, issue_date, board, nav - 1 AS target, 1 / price_ratio - 1 A
        csi300_nav - 1 AS bench_csi300, chinext_nav - 1 AS bench_chinext
 FROM mart WHERE term = 1 AND pay_method = '现金'
 """
+
+_CATEGORY_LEVELS_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS col, {c} AS level FROM cohort WHERE {c} IS NOT NULL" for c in CATEGORY_FEATURES
+)
+
+_COHORT_SQL = "cohort AS (SELECT * FROM mart WHERE term = 1 AND pay_method = '现金')"
+
+ONE_HOT_FEATURES_SQL = f"""
+WITH {MART_CTE}, {_COHORT_SQL},
+levels AS ({_CATEGORY_LEVELS_SQL}),
+cells AS (
+    SELECT d.code, d.amount, d.issue_date, l.col || '_' || l.level AS feature,
+           CASE l.col {" ".join(f"WHEN '{c}' THEN d.{c}" for c in CATEGORY_FEATURES)} END AS value_text, l.level
+    FROM cohort d CROSS JOIN levels l
+)
+SELECT code, amount, issue_date, feature, CASE WHEN value_text = level THEN 1.0 ELSE 0.0 END AS value FROM cells
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH {MART_CTE}, {_COHORT_SQL},
+levels AS ({_CATEGORY_LEVELS_SQL}),
+raw AS (
+    SELECT code, amount, issue_date, board, 'discount_return' AS feature, coalesce(1 / price_ratio - 1, 0.0) AS x FROM cohort
+    UNION ALL SELECT code, amount, issue_date, board, 'bench_csi300', coalesce(csi300_nav - 1, 0.0) FROM cohort
+    UNION ALL SELECT code, amount, issue_date, board, 'bench_chinext', coalesce(chinext_nav - 1, 0.0) FROM cohort
+    UNION ALL SELECT code, amount, issue_date, board, 'target', coalesce(nav - 1, 0.0) FROM cohort
+    UNION ALL
+    SELECT d.code, d.amount, d.issue_date, d.board, l.col || '_' || l.level,
+           CASE WHEN (CASE l.col {" ".join(f"WHEN '{c}' THEN d.{c}" for c in CATEGORY_FEATURES)} END) = l.level
+                THEN 1.0 ELSE 0.0 END
+    FROM cohort d CROSS JOIN levels l
+)
+SELECT code, amount, issue_date, board, feature,
+       CASE WHEN stddev_pop(x) OVER g <> 0 THEN (x - avg(x) OVER g) / stddev_pop(x) OVER g ELSE 0.0 END AS value
+FROM raw WHERE board IS NOT NULL
+WINDOW g AS (PARTITION BY board, feature)
+"""

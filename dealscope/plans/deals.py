@@ -195,3 +195,31 @@ SELECT term, count(*) AS n_deals, sum(amount) AS total_amount,
        CAST(max(unlock_date - issue_date) AS INTEGER) AS max_days
 FROM deals GROUP BY term
 """
+
+OFFERING_RECONCILIATION_SQL = f"""
+WITH {DEALS_CTE},
+all_exec AS (SELECT DISTINCT * FROM offering_executions),
+placement_keys AS (SELECT DISTINCT code, amount, issue_date FROM e),
+terms_keys AS (SELECT DISTINCT code, amount, issue_date FROM t),
+sheet_rows AS (
+    SELECT 'terms' AS sheet, code, amount, issue_date AS issue_date_text, NULL AS offer_method,
+           CASE WHEN isnan(amount) THEN NULL ELSE amount END AS k_amount,
+           TRY_CAST(try_strptime(substr(issue_date, 1, 10), '%Y-%m-%d') AS DATE) AS k_date
+    FROM terms_rows
+    UNION ALL
+    SELECT 'executions', code, amount, issue_date, offer_method,
+           CASE WHEN isnan(amount) THEN NULL ELSE amount END,
+           TRY_CAST(try_strptime(substr(issue_date, 1, 10), '%Y-%m-%d') AS DATE)
+    FROM all_exec
+)
+SELECT sheet, code, amount, issue_date_text,
+       CASE WHEN offer_method = '公开发行' THEN 'public'
+            WHEN issue_date_text IS NOT NULL AND k_date IS NULL THEN 'bad_date' ELSE 'unmatched' END AS reason
+FROM sheet_rows r
+WHERE (sheet = 'terms' AND NOT EXISTS (
+          SELECT 1 FROM placement_keys k WHERE k.code IS NOT DISTINCT FROM r.code
+             AND k.amount IS NOT DISTINCT FROM r.k_amount AND k.issue_date IS NOT DISTINCT FROM r.k_date))
+   OR (sheet = 'executions' AND (offer_method = '公开发行' OR NOT EXISTS (
+          SELECT 1 FROM terms_keys k WHERE k.code IS NOT DISTINCT FROM r.code
+             AND k.amount IS NOT DISTINCT FROM r.k_amount AND k.issue_date IS NOT DISTINCT FROM r.k_date)))
+"""

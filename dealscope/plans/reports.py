@@ -668,3 +668,93 @@ SELECT floor(price_ratio * 10) / 10 AS bin, count(*) AS n_deals, avg(nav) AS avg
        count(*) FILTER (WHERE nav > 1) AS n_win
 FROM cohort WHERE price_ratio IS NOT NULL GROUP BY floor(price_ratio * 10) / 10
 """
+
+_PERCENT_MEASURES = [m for m in MEASURES if m not in COUNT_MEASURES and m != "avg_amount"]
+
+RETURN_SUMMARY_TEXT_SQL = f"""
+WITH summary AS ({RETURN_SUMMARY_SQL})
+SELECT year, CAST(trunc(n_deals) AS BIGINT) AS n_deals, CAST(trunc(avg_amount) AS BIGINT) AS avg_amount,
+       {", ".join(
+           f"CASE WHEN {m} IS NOT NULL THEN printf('%.2f%%', round_even({m} * 100 * 100, 0) / 100) END AS {m}"
+           if m in _PERCENT_MEASURES else f"CAST(trunc({m}) AS BIGINT) AS {m}"
+           for m in MEASURES[2:])}
+FROM summary
+"""
+
+INDUSTRY_RANKING_SQL = f"""
+WITH {MART_CTE},
+g AS (
+    SELECT industry_reg, count(*) AS n_deals, round_even(avg(amount) * 1000, 0) / 1000 AS avg_amount,
+           sum(amount) AS exact_total
+    FROM mart WHERE year = 2015 AND industry_reg IS NOT NULL GROUP BY industry_reg
+)
+SELECT industry_reg, n_deals, avg_amount, n_deals * avg_amount AS total, exact_total,
+       CAST(row_number() OVER (ORDER BY n_deals * avg_amount ASC NULLS LAST, industry_reg) AS INTEGER) AS rank
+FROM g
+"""
+
+INDUSTRY_BY_COHORT_SQL = f"""
+WITH {MART_CTE},
+g AS (
+    SELECT term, pay_method, industry_reg, count(*) AS n_deals, sum(amount) AS amount
+    FROM mart
+    WHERE year = 2015 AND industry_reg IS NOT NULL AND term IN (1, 3) AND pay_method IN ('现金', '资产')
+    GROUP BY term, pay_method, industry_reg
+)
+SELECT *, CAST(row_number() OVER (
+           PARTITION BY term, pay_method ORDER BY amount DESC NULLS LAST, industry_reg) AS INTEGER) AS rank
+FROM g
+"""
+
+MONTHLY_BY_PURPOSE_SQL = f"""
+WITH {MART_CTE},
+rows AS (
+    SELECT * FROM mart WHERE year = 2015 AND term IN (1, 3) AND pay_method IN ('现金', '资产') AND month IS NOT NULL
+),
+months AS (
+    SELECT term, pay_method, month, avg(price_ratio) AS month_ratio FROM rows GROUP BY term, pay_method, month
+),
+purposes AS (SELECT DISTINCT purpose FROM mart WHERE purpose IS NOT NULL),
+sums AS (
+    SELECT term, pay_method, month, purpose, sum(amount) AS amount
+    FROM rows WHERE purpose IS NOT NULL GROUP BY term, pay_method, month, purpose
+)
+SELECT m.term, m.pay_method, m.month, p.purpose, s.amount, m.month_ratio
+FROM months m CROSS JOIN purposes p
+LEFT JOIN sums s ON s.term = m.term AND s.pay_method = m.pay_method AND s.month = m.month AND s.purpose = p.purpose
+"""
+
+_BOARD_COLUMNS_SQL = [("sh_main", "上证主板"), ("sz_main", "深证主板"), ("chinext", "创业板"), ("sme", "中小板"), ("other", "error")]
+
+BOARD_REPORT_TRANSPOSED_SQL = f"""
+WITH by_board AS ({RETURN_SUMMARY_BY_BOARD_SQL.replace("FROM cohort WHERE", "FROM cohort WHERE year = 2015 AND")})
+{" UNION ALL ".join(
+    f"SELECT '{m}' AS measure, "
+    + ", ".join(f"(SELECT CAST({m} AS DOUBLE) FROM by_board WHERE board = '{b}') AS {col}" for col, b in _BOARD_COLUMNS_SQL)
+    for m in MEASURES)}
+"""
+
+_MATCHED_CTE = f"""
+{COHORT_CTE},
+matched AS (
+    SELECT *, CASE board WHEN '上证主板' THEN sse WHEN '中小板' THEN sme WHEN '创业板' THEN chinext
+                         WHEN '深证主板' THEN szse END AS bench_level,
+              CASE board WHEN '上证主板' THEN sse_nav WHEN '中小板' THEN sme_nav WHEN '创业板' THEN chinext_nav
+                         WHEN '深证主板' THEN szse_nav END AS bench_nav
+    FROM cohort WHERE year >= 2014
+)
+"""
+
+DISCOUNT_DISTRIBUTION_SQL = f"""
+WITH {_MATCHED_CTE}
+SELECT code, amount, issue_date, board, price_ratio, bench_level FROM matched
+"""
+
+RETURN_DISTRIBUTION_SQL = f"""
+WITH {_MATCHED_CTE}
+SELECT code, amount, issue_date, board, purpose, nav, bench_level, bench_nav,
+       CASE WHEN count(*) OVER w = 10 AND count(price_ratio) OVER w = 10 THEN avg(price_ratio) OVER w END
+       AS rolling_ratio
+FROM matched
+WINDOW w AS (ORDER BY issue_date NULLS LAST, code NULLS LAST, amount NULLS LAST ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""

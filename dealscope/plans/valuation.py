@@ -562,3 +562,19 @@ SELECT * FROM compared
 WHERE NOT matched OR ((stored_nav IS NULL) <> (recomputed_nav IS NULL))
    OR abs(stored_nav - recomputed_nav) > 1e-6 * greatest(abs(stored_nav), abs(recomputed_nav))
 """
+
+REFRESH_RETURNS_SQL = f"""
+WITH {VALUED_CTE},
+ready AS (
+    SELECT * FROM deal_values v
+    WHERE status = 'released' AND nav IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM released_returns s
+        WHERE s.nav IS NOT NULL AND s.code IS NOT DISTINCT FROM v.code
+          AND s.amount IS NOT DISTINCT FROM v.amount AND s.issue_date IS NOT DISTINCT FROM v.issue_date)
+),
+first_seq AS (SELECT coalesce(max(seq) + 1, 0) AS s0 FROM released_returns)
+SELECT code, amount, issue_date,
+       s0 + row_number() OVER (ORDER BY issue_date NULLS LAST, code NULLS LAST, amount NULLS LAST) - 1 AS seq,
+       nav, nav_fwd, sse_nav, szse_nav, chinext_nav, sme_nav, csi300_nav, csi500_nav
+FROM ready, first_seq
+"""

@@ -70,6 +70,17 @@ CASES = {
     "return_summary_by_size_bucket": (reports.return_summary_by_size_bucket, reports.RETURN_SUMMARY_BY_SIZE_BUCKET_SQL),
     "returns_by_discount_bin": (reports.returns_by_discount_bin, reports.RETURNS_BY_DISCOUNT_BIN_SQL),
     "return_features": (attribution.return_features, attribution.RETURN_FEATURES_SQL),
+    "return_summary_text": (reports.return_summary_text, reports.RETURN_SUMMARY_TEXT_SQL),
+    "industry_ranking": (reports.industry_ranking, reports.INDUSTRY_RANKING_SQL),
+    "industry_by_cohort": (reports.industry_by_cohort, reports.INDUSTRY_BY_COHORT_SQL),
+    "monthly_by_purpose": (reports.monthly_by_purpose, reports.MONTHLY_BY_PURPOSE_SQL),
+    "board_report_transposed": (reports.board_report_transposed, reports.BOARD_REPORT_TRANSPOSED_SQL),
+    "discount_distribution": (reports.discount_distribution, reports.DISCOUNT_DISTRIBUTION_SQL),
+    "return_distribution": (reports.return_distribution, reports.RETURN_DISTRIBUTION_SQL),
+    "one_hot_features": (attribution.one_hot_features, attribution.ONE_HOT_FEATURES_SQL),
+    "standardize_features": (attribution.standardize_features, attribution.STANDARDIZE_FEATURES_SQL),
+    "offering_reconciliation": (deals.offering_reconciliation, deals.OFFERING_RECONCILIATION_SQL),
+    "refresh_returns": (valuation.refresh_returns, valuation.REFRESH_RETURNS_SQL),
 }
 
 
