@@ -160,3 +160,9 @@ def year_label(c: Column | str) -> Column:
 def month_label(c: Column | str) -> Column:
     """Month label such as 3月."""
     return F.concat(col_(c).cast("string"), F.lit("月"))
+
+
+def category_order(c: Column | str, labels: list[str]) -> Column:
+    """Sort key for a fixed label order: the label's position, other labels (such as a total) and NULL last."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in labels]), col_(c))
+    return F.coalesce(F.when(pos > 0, pos), F.lit(len(labels) + 1))

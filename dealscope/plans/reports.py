@@ -10,6 +10,7 @@ without a key.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,29 @@ from dealscope.plans.mart import MART_CTE, cohort, load_mart
 
 rhe = C.round_half_even
 
+
+def ordered(*keys):
+    """Return the report's rows in reading order.
+
+    Keys are column names, or callables building a sort column (columns can
+    only be built once a session exists). Report outputs are small, so the
+    sort is a cheap range-partitioned step at the end of the plan.
+    """
+    def wrap(job):
+        @functools.wraps(job)
+        def run(*args, **kwargs):
+            return job(*args, **kwargs).orderBy(*[k() if callable(k) else k for k in keys])
+        return run
+    return wrap
+
+
+def board_order():
+    return C.category_order("board", C.BOARDS)
+
+
+def size_order(column: str = "size_bucket"):
+    return lambda: C.category_order(column, C.SIZE_BUCKETS)
+
 MEASURES = [
     "n_deals", "avg_amount", "avg_price_ratio", "avg_return", "n_win", "avg_win", "n_loss",
     "avg_loss", "avg_discount_return", "sse_return", "szse_return", "sme_return", "chinext_return",
@@ -63,21 +87,25 @@ def distinct_values(df: DataFrame, column: str) -> list:
     return sorted(r[0] for r in rows)
 
 
+@ordered("year")
 def return_summary(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Yearly return summary of one cohort: size, discount, win rate and benchmark returns."""
     return summarize_returns(_cohort_mart(spark, base_dir, term, pay_method, as_of), ["year"])
 
 
+@ordered("year", board_order)
 def return_summary_by_board(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Return summary of one cohort per issue year and board."""
     return summarize_returns(_cohort_mart(spark, base_dir, term, pay_method, as_of), ["year", "board"])
 
 
+@ordered("year", "investor_class")
 def return_summary_by_investor_class(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Return summary of one cohort per issue year and investor class."""
     return summarize_returns(_cohort_mart(spark, base_dir, term, pay_method, as_of), ["year", "investor_class"])
 
 
+@ordered("year", size_order())
 def return_summary_by_size_bucket(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Return summary of one cohort per issue year and size bucket."""
     return summarize_returns(_cohort_mart(spark, base_dir, term, pay_method, as_of), ["year", "size_bucket"])
@@ -94,11 +122,13 @@ def format_summary(summary: DataFrame, keys: list[str]) -> DataFrame:
     return summary.select(*cols)
 
 
+@ordered("year")
 def return_summary_text(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """The yearly cohort return summary formatted for a report."""
     return format_summary(return_summary(spark, base_dir, term, pay_method, as_of), ["year"])
 
 
+@ordered("year")
 def issuance_summary(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Yearly issuance of one cohort: deals, mean and total proceeds, mean price ratio, mean nav."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year").isNotNull())
@@ -125,6 +155,7 @@ def with_weighted_total(groups: DataFrame, key: str, label: str = "total") -> Da
     return groups.unionByName(total)
 
 
+@ordered(size_order())
 def issuance_by_size_with_total(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, year=2015, as_of=config.AS_OF):
     """For one cohort and year: deals, proceeds and mean ratio per size bucket, plus a weighted total."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where((F.col("year") == year) & F.col("size_bucket").isNotNull())
@@ -140,6 +171,7 @@ def _cohort_structs() -> Column:
     return F.array(*[F.struct(F.lit(t).alias("term"), F.lit(m).alias("pay_method")) for t, m in config.FOUR_COHORTS])
 
 
+@ordered("term", "pay_method", lambda: C.category_order("measure", ["count", "amount", "ratio"]), size_order("column"))
 def cohort_crosstab(spark, base_dir, year=2015, as_of=config.AS_OF):
     """For one year, four cohorts by size bucket: deal count, total proceeds, mean ratio x 100, as integers."""
     mart = load_mart(spark, base_dir, as_of)
@@ -183,6 +215,7 @@ def cohort_crosstab(spark, base_dir, year=2015, as_of=config.AS_OF):
 CATEGORY_COLUMNS = ["purpose", "investor_class", "ownership", "industry_reg", "industry_vendor", "size_bucket", "board"]
 
 
+@ordered("column_name", "value")
 def category_domain(spark, base_dir, as_of=config.AS_OF):
     """The distinct values of each deal category and how many there are."""
     mart = load_mart(spark, base_dir, as_of)
@@ -204,6 +237,7 @@ def nav_bounds(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFA
     )
 
 
+@ordered("status", "year", "month")
 def unlock_calendar(spark, base_dir, as_of=config.AS_OF):
     """Per status, unlock year and month: proceeds and mean nav x 100 of one- and three-year deals, and counts."""
     m = load_mart(spark, base_dir, as_of)
@@ -227,6 +261,7 @@ def with_rolling_ratio(deals: DataFrame, width: int = 10) -> DataFrame:
     return trailing_mean_complete(numbered, "__seq", "price_ratio", width, "rolling_ratio").drop("__seq")
 
 
+@ordered("issue_date", "code", "amount")
 def rolling_ratio(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, start_year=2014, as_of=config.AS_OF):
     """Trailing mean price ratio over the last ten deals of a cohort from a start year, across boards."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") >= start_year)
@@ -234,18 +269,21 @@ def rolling_ratio(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.D
     return with_rolling_ratio(d).select("code", "amount", "issue_date", "price_ratio", "rolling_ratio")
 
 
+@ordered("year", board_order)
 def amount_by_year_board(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Total proceeds per issue year and board for one cohort."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year").isNotNull() & F.col("board").isNotNull())
     return d.groupBy("year", "board").agg(F.sum("amount").alias("amount"))
 
 
+@ordered("year", board_order)
 def nav_by_year_board(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Mean nav x 100 per issue year and board for one cohort."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year").isNotNull() & F.col("board").isNotNull())
     return d.groupBy("year", "board").agg((F.avg("nav") * 100).alias("nav_pct"))
 
 
+@ordered("term", "year", "purpose")
 def yearly_overview(spark, base_dir, as_of=config.AS_OF):
     """Per term and issue year: proceeds by purpose, with the year's mean ratio x 100 and deal count."""
     m = load_mart(spark, base_dir, as_of).where(F.col("term").isNotNull() & F.col("year").isNotNull())
@@ -258,6 +296,7 @@ def yearly_overview(spark, base_dir, as_of=config.AS_OF):
     )
 
 
+@ordered("term", "month")
 def year_comparison(spark, base_dir, year_a=2015, year_b=2016, as_of=config.AS_OF):
     """Per term and issue month: proceeds and mean nav x 100 of two years side by side."""
     m = load_mart(spark, base_dir, as_of).where(F.col("year").isin(year_a, year_b) & F.col("term").isNotNull())
@@ -270,6 +309,7 @@ def year_comparison(spark, base_dir, year_a=2015, year_b=2016, as_of=config.AS_O
     )
 
 
+@ordered("rank")
 def industry_ranking(spark, base_dir, year=2015, as_of=config.AS_OF):
     """For one issue year: industries by deal count, rounded mean proceeds and their product, ranked ascending."""
     m = load_mart(spark, base_dir, as_of).where((F.col("year") == year) & F.col("industry_reg").isNotNull())
@@ -283,6 +323,7 @@ def industry_ranking(spark, base_dir, year=2015, as_of=config.AS_OF):
     return g.select("industry_reg", "n_deals", "avg_amount", "total", "exact_total", F.row_number().over(w).alias("rank"))
 
 
+@ordered("term", "pay_method", "rank")
 def industry_by_cohort(spark, base_dir, year=2015, as_of=config.AS_OF):
     """For one issue year, each of four cohorts' industries by deal count and proceeds, largest first."""
     m = load_mart(spark, base_dir, as_of).where((F.col("year") == year) & F.col("industry_reg").isNotNull())
@@ -292,6 +333,7 @@ def industry_by_cohort(spark, base_dir, year=2015, as_of=config.AS_OF):
     return g.withColumn("rank", F.row_number().over(w))
 
 
+@ordered("term", "pay_method", "month", "purpose")
 def monthly_by_purpose(spark, base_dir, year=2015, as_of=config.AS_OF):
     """For one year and four cohorts: monthly proceeds per purpose, padded to every purpose, and the month's mean ratio."""
     mart = load_mart(spark, base_dir, as_of)
@@ -308,6 +350,7 @@ def monthly_by_purpose(spark, base_dir, year=2015, as_of=config.AS_OF):
     )
 
 
+@ordered(lambda: C.category_order("measure", MEASURES))
 def board_report_transposed(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, year=2015, as_of=config.AS_OF):
     """One cohort's return measures for one year, with measures as rows and boards as columns."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") == year)
@@ -322,6 +365,7 @@ def board_report_transposed(spark, base_dir, term=config.DEFAULT_TERM, pay_metho
     return out.select("measure", *[F.col(f"`{b}`").alias(C.BOARD_COLUMNS[b]) for b in C.BOARDS])
 
 
+@ordered("year", "purpose")
 def dense_year_grid(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Every observed year crossed with every purpose of a cohort, gaps filled with zero."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of)
@@ -372,6 +416,7 @@ def board_benchmark(spark, base_dir, index=None, as_of=config.AS_OF):
     return m.select("code", "amount", "issue_date", "board", "bench", "bench_level", "bench_nav")
 
 
+@ordered("year", board_order)
 def excess_return_summary(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """Per issue year and board: how a cohort's deals did against their own board's index."""
     d = with_benchmark(_cohort_mart(spark, base_dir, term, pay_method, as_of))
@@ -383,6 +428,7 @@ def excess_return_summary(spark, base_dir, term=config.DEFAULT_TERM, pay_method=
     )
 
 
+@ordered(lambda: F.col("total_amount").desc_nulls_last(), "code")
 def issuer_placements(spark, base_dir, as_of=config.AS_OF):
     """Per issuer: placement count, proceeds, first and last issue date, mean nav and valued count."""
     m = load_mart(spark, base_dir, as_of)
@@ -396,6 +442,7 @@ def issuer_placements(spark, base_dir, as_of=config.AS_OF):
     )
 
 
+@ordered("year")
 def nav_quantiles_approx(spark, base_dir, accuracy=10000, as_of=config.AS_OF):
     """Approximate median and 90th percentile of nav per issue year (rank error about n / accuracy)."""
     m = load_mart(spark, base_dir, as_of).where(F.col("nav").isNotNull() & F.col("year").isNotNull())
@@ -406,6 +453,7 @@ def nav_quantiles_approx(spark, base_dir, accuracy=10000, as_of=config.AS_OF):
     )
 
 
+@ordered("bin")
 def returns_by_discount_bin(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, as_of=config.AS_OF):
     """One cohort's deals binned by price ratio in steps of 0.1: count, mean nav, winners."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("price_ratio").isNotNull())
@@ -415,6 +463,7 @@ def returns_by_discount_bin(spark, base_dir, term=config.DEFAULT_TERM, pay_metho
     )
 
 
+@ordered("issue_date", "code", "amount")
 def return_distribution(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, start_year=2014, index=None, as_of=config.AS_OF):
     """Per deal of a cohort from a start year: nav, matched index level and growth, rolling ratio."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") >= start_year)
@@ -422,6 +471,7 @@ def return_distribution(spark, base_dir, term=config.DEFAULT_TERM, pay_method=co
     return d.select("code", "amount", "issue_date", "board", "purpose", "nav", "bench_level", "bench_nav", "rolling_ratio")
 
 
+@ordered("issue_date", "code", "amount")
 def discount_distribution(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, start_year=2014, index=None, as_of=config.AS_OF):
     """Per deal of a cohort from a start year: price ratio against the matched index level at issue."""
     d = with_benchmark(_cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") >= start_year), index)
