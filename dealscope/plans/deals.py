@@ -140,7 +140,7 @@ def distinct_issuers_approx(spark: SparkSession, base_dir: str, rsd: float = 0.0
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the results as SQL
 #
 # DuckDB statements over the input tables, registered as views under their
 # names, that state what the jobs above return. Tests compare the jobs with

@@ -262,7 +262,7 @@ def index_quote_gaps(spark: SparkSession, base_dir: str, composite: str = "00000
     return expected.join(others, QUOTE_KEY, "left_anti")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the results as SQL
 #
 # DuckDB statements over the input tables, registered as views under their
 # names, that state what the jobs above return; tests compare the jobs with them.

@@ -71,7 +71,7 @@ def deal_status_summary(spark: SparkSession, base_dir: str, as_of: dt.date = con
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the results as SQL
 #
 # DuckDB statements over the input tables, registered as views under their
 # names, that state what the jobs above return; tests compare the jobs with them.

@@ -104,7 +104,7 @@ def price_overlap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.select("code", "trade_date", "n_requests", F.coalesce(conflict, F.lit(False)).alias("bwd_conflict"), "fwd_min", "fwd_max")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the results as SQL
 #
 # DuckDB statements over the input tables, registered as views under their
 # names, that state what the jobs above return; tests compare the jobs with them.

@@ -478,7 +478,7 @@ def discount_distribution(spark, base_dir, term=config.DEFAULT_TERM, pay_method=
     return d.select("code", "amount", "issue_date", "board", "price_ratio", "bench_level")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the results as SQL
 #
 # DuckDB statements over the input tables, registered as views under their
 # names, that state what the default-cohort reports return; tests compare the

@@ -378,7 +378,7 @@ def cohort_daily_nav(
     return cohort_nav_by_day(paths_of(tables, deals, as_of, start), start, as_of)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the results as SQL
 #
 # A DuckDB statement over the input tables, registered as views under their
 # names, that states what ``deal_returns`` returns; tests compare the job with it.

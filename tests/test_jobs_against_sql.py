@@ -119,7 +119,7 @@ def assert_same_rows(got, want, cols):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", list(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_its_sql(spark, data_root, folder, name):
     base_dir = os.path.join(data_root, folder)
     job, sql = CASES[name]
     forget()
