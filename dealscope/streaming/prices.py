@@ -57,20 +57,16 @@ def daily_from_state(state: DataFrame) -> DataFrame:
 
 def merge_price_batch(spark: SparkSession, fetches: DataFrame, state_path: str, history_path: str) -> None:
     """Fold one batch of fetched rows into the stored state and rebuild the touched series."""
-    # The batch is read twice (its buckets, then the merge); caching it keeps one
-    # pass over the arriving files, and a lost block is recomputed from them.
-    new = _ranked(fetches).withColumn("bucket", bucket_of(F.col("code"))).persist()
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    if not touched:
-        new.unpersist()
-        return
+    new = _ranked(fetches).withColumn("bucket", bucket_of(F.col("code")))
     states = new
     if store.table_exists(spark, state_path):
-        old = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
+        # Only the buckets this batch touches; the semi-join on the partition
+        # column lets dynamic partition pruning skip the other bucket folders.
+        old = spark.read.parquet(state_path).join(new.select("bucket").distinct(), "bucket", "left_semi")
         states = old.unionByName(new)
-    # Materialized before the state folder it reads from is overwritten.
+    # Materialized before the state folder it reads from is overwritten. The
+    # overwrite is dynamic, so only the buckets present in the batch are replaced.
     merged = _merge_states(states).checkpoint(eager=True)
-    new.unpersist()
     (merged.repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
     series = history_from_daily(daily_from_state(merged)).withColumn("bucket", bucket_of(F.col("code")))
