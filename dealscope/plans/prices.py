@@ -34,9 +34,18 @@ def consolidate_daily(fetches: DataFrame) -> DataFrame:
     overlapping requests collapse before the shuffle.
     """
     f = clean_fetches(fetches)
-    rank = F.struct("fetched_at", "fetch_id")
-    return f.groupBy("code", "trade_date").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in PRICE_COLUMNS],
+    key = ["code", "trade_date"]
+    # The rank (fetched_at, fetch_id) is applied in two steps, each keyed by a
+    # single long, so both are hash aggregates (a struct key would force a
+    # sort-based one): first the largest fetch id per fetch time, then the latest
+    # fetch time. Rows are shuffled once by (code, day); that partitioning already
+    # clusters both groupings, so neither step shuffles again.
+    per_time = f.repartition(*key).groupBy(*key, "fetched_at").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("fetch_id"))).alias(c) for c in PRICE_COLUMNS],
+    )
+    latest = F.unix_micros("fetched_at")
+    return per_time.groupBy(*key).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), latest)).alias(c) for c in PRICE_COLUMNS],
         F.max(F.col("close_bwd").isNotNull()).alias("observed"),
     )
 
