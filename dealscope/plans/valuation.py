@@ -323,7 +323,8 @@ PATH_COLUMNS = ["code", "amount", "issue_date", "date", "status", *P.PRICE_COLUM
 def deal_paths(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS_OF, out_dir: str | None = None) -> DataFrame:
     """Daily value path of every valued deal, also written as one CSV file per deal by status."""
     tables = Tables(spark, base_dir)
-    paths = paths_of(tables, D.valued_deals(tables), as_of).select(*PATH_COLUMNS)
+    # Materialized once: the per-deal files and the returned rows come from the same stored paths.
+    paths = paths_of(tables, D.valued_deals(tables), as_of).select(*PATH_COLUMNS).checkpoint(eager=True)
     out_dir = out_dir or store.join_path(new_store_dir(spark, "paths"), "deal_paths")
     store.write_per_deal_csv(paths, out_dir, "status", ["code", "issue_date", "amount"])
     return paths
