@@ -41,27 +41,40 @@ def new_store_dir(spark: SparkSession, label: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write bytes to a file on the cluster's file system (any Hadoop scheme: file, hdfs, s3a...)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Pandas UDFs run in executor-side Python processes; the package is zipped
-    into the shared checkpoint folder and added with ``addPyFile``.
+    Pandas UDFs run in executor-side Python processes. The package is zipped in
+    memory, written to the shared checkpoint folder through the Hadoop file
+    system, and added with ``addPyFile``, so no machine-local folder is involved.
     """
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(checkpoint_root(spark), f"dealscope-{uuid.uuid4().hex[:12]}.zip")
-    if out.startswith("file:"):
-        out = out[len("file:"):]
-    os.makedirs(os.path.dirname(out), exist_ok=True)
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(root, f)
                     z.write(full, os.path.join("dealscope", os.path.relpath(full, pkg_dir)))
+    out = checkpoint_root(spark).rstrip("/") + f"/dealscope-{uuid.uuid4().hex[:12]}.zip"
+    write_shared_file(spark, out, buf.getvalue())
     spark.sparkContext.addPyFile(out)
     _SHIPPED.add(app)
