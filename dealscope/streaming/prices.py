@@ -55,9 +55,16 @@ def daily_from_state(state: DataFrame) -> DataFrame:
     return state.select("code", "trade_date", *[F.col(f"{c}__s.v").alias(c) for c in PRICE_COLUMNS], "observed")
 
 
-def merge_price_batch(spark: SparkSession, fetches: DataFrame, state_path: str, history_path: str) -> None:
-    """Fold one batch of fetched rows into the stored state and rebuild the touched series."""
-    new = _ranked(fetches).withColumn("bucket", bucket_of(F.col("code")))
+def merge_price_batch(
+    spark: SparkSession, fetches: DataFrame, state_path: str, history_path: str, buckets: int = BUCKETS,
+) -> None:
+    """Fold one batch of fetched rows into the stored state and rebuild the touched series.
+
+    ``buckets`` is fixed for a state folder. A batch rewrites the buckets its
+    tickers hash to, so with many more tickers than a batch carries, more
+    buckets bound the rewrite to those tickers.
+    """
+    new = _ranked(fetches).withColumn("bucket", bucket_of(F.col("code"), buckets))
     states = new
     if store.table_exists(spark, state_path):
         # Only the buckets this batch touches; the semi-join on the partition
@@ -69,7 +76,7 @@ def merge_price_batch(spark: SparkSession, fetches: DataFrame, state_path: str,
     merged = _merge_states(states).checkpoint(eager=True)
     (merged.repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
-    series = history_from_daily(daily_from_state(merged)).withColumn("bucket", bucket_of(F.col("code")))
+    series = history_from_daily(daily_from_state(merged)).withColumn("bucket", bucket_of(F.col("code"), buckets))
     (series.repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_path))
 
@@ -81,11 +88,12 @@ def start_price_consolidation(
     history_path: str,
     checkpoint_location: str,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start consolidating a streaming DataFrame of fetched price rows into the stored series."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_price_batch(batch.sparkSession, batch, state_path, history_path)
+        merge_price_batch(batch.sparkSession, batch, state_path, history_path, buckets)
 
     writer = fetches.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
