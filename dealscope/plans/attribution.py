@@ -26,6 +26,7 @@ from dealscope.functions import columns as C
 from dealscope.operators import lasso as L
 from dealscope.operators.numbering import number_rows
 from dealscope.plans.mart import MART_CTE, cohort, load_mart
+from dealscope.plans.shared import remember
 from dealscope.session import ship_package
 
 KEYS = ["code", "amount", "issue_date"]
@@ -259,7 +260,11 @@ def fit_cohort(
 
 
 def _fit(spark, base_dir, term, pay_method, as_of, group_col, k, scaled):
-    return fit_cohort(_cohort_deals(spark, base_dir, term, pay_method, as_of), group_col, k, scaled)
+    """The cohort's fit, computed once per session and shared by the reports built on it."""
+    def build():
+        coefs, rows, names = fit_cohort(_cohort_deals(spark, base_dir, term, pay_method, as_of), group_col, k, scaled)
+        return coefs.checkpoint(eager=True), rows, names
+    return remember(spark, ("lasso", base_dir, term, pay_method, as_of, group_col, k, scaled), build)
 
 
 def lasso_grouped_scaled(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, k=10, as_of=config.AS_OF):

@@ -32,6 +32,22 @@ def reuse(spark: SparkSession, key: Hashable, build: Callable[[], DataFrame]) ->
     return hit
 
 
+_REMEMBERED: dict[tuple, object] = {}
+
+
+def remember(spark: SparkSession, key: Hashable, build: Callable[[], object]) -> object:
+    """The result of ``build()`` for this session and key, built on first use.
+
+    For results that bundle already checkpointed frames with small driver-side
+    values, such as a fitted model's coefficients, rows and feature names.
+    """
+    k = (spark.sparkContext.applicationId, key)
+    if k not in _REMEMBERED:
+        _REMEMBERED[k] = build()
+    return _REMEMBERED[k]
+
+
 def forget() -> None:
     """Drop every materialized entry, so the next use rebuilds from the input tables."""
     _MATERIALIZED.clear()
+    _REMEMBERED.clear()
