@@ -302,12 +302,16 @@ def holding_window(spark: SparkSession, base_dir: str, as_of: dt.date = config.A
 
 
 def paths_of(tables: Tables, deals: DataFrame, as_of: dt.date = config.AS_OF, start: dt.date = config.CALENDAR_START) -> DataFrame:
-    """Daily value paths of the given deals with consolidated closes and benchmark levels."""
-    days = expand_paths(deals, as_of)
+    """Daily value paths of the given deals with consolidated closes and benchmark levels.
+
+    The issue-day base prices are looked up once per deal, before the daily
+    expansion, so the expanded rows (deals x days held) are shuffled only once,
+    for the join with the daily prices.
+    """
     hist = P.price_history(tables).select("code", F.col("trade_date").alias("date"), *P.PRICE_COLUMNS)
-    j = days.join(hist, ["code", "date"], "left")
     base = hist.select("code", F.col("date").alias("issue_date"), F.col("close_bwd").alias("__b0"), F.col("close_fwd").alias("__f0"))
-    j = j.join(base, ["code", "issue_date"], "left")
+    days = expand_paths(deals.join(base, ["code", "issue_date"], "left"), as_of)
+    j = days.join(hist, ["code", "date"], "left")
     j = j.join(panel_side(M.panel_of(tables, start, as_of), start, as_of), "date", "left")
     return j.select(
         "__deal", "code", "amount", "issue_date", "date", "status", *P.PRICE_COLUMNS, "issue_price",
