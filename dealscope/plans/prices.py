@@ -81,6 +81,30 @@ def stock_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_history(Tables(spark, base_dir))
 
 
+def last_trade_days(tables: Tables) -> DataFrame:
+    """Each ticker's last trade date in the vendor rows (one small row per ticker), once per session."""
+    return reuse(
+        tables.spark, ("last_trade_days", tables.base_dir),
+        lambda: daily_prices(tables).groupBy("code").agg(F.max("trade_date").alias("last_day")),
+    )
+
+
+def prices_from_history(history: DataFrame, last_days: DataFrame, probes: DataFrame, code_col: str, date_col: str) -> DataFrame:
+    """Each distinct probe (code, date) with every close as last known on or before that date.
+
+    Read from the filled daily history by an equi-join on (code, date), so no
+    window runs over the prices again. A date past the ticker's last trade day
+    is clamped to it, where the history holds the final values; a date before
+    its first trade day finds no row, so its closes are NULL. Same result as
+    ``prices_asof`` over the consolidated rows.
+    """
+    p = probes.select(F.col(code_col).alias("code"), F.col(date_col).alias("probe_date"))
+    p = p.where(F.col("probe_date").isNotNull()).distinct().join(last_days, "code", "left")
+    p = p.withColumn("trade_date", F.least(F.col("probe_date"), F.col("last_day")))
+    h = history.select("code", "trade_date", *PRICE_COLUMNS)
+    return p.join(h, ["code", "trade_date"], "left").select("code", "probe_date", *PRICE_COLUMNS)
+
+
 def prices_asof(daily: DataFrame, probes: DataFrame, code_col: str, date_col: str) -> DataFrame:
     """Each distinct probe (code, date) with every close as last known on or before that date.
 

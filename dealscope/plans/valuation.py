@@ -2,9 +2,10 @@
 
 A deal's result needs only two prices: on its issue date and on its end date
 (the unlock date, or ``as_of`` while still locked). So each deal sends two
-probes into one as-of lookup over the consolidated prices of all tickers,
-instead of expanding every deal into a daily path. Benchmark levels come from
-the daily panel, whose size is fixed by the calendar.
+probes into the filled daily price history, an equi-join on (ticker, day),
+instead of expanding every deal into a daily path. The history is built once
+per session and shared with the price and path jobs. Benchmark levels come
+from the daily panel, whose size is fixed by the calendar.
 
 Released results are stored append-only: a result, once stored, wins over a
 recomputed one. Locked results are rebuilt on every run.
@@ -54,7 +55,8 @@ def with_status(deals: DataFrame, as_of: dt.date) -> DataFrame:
 
 def value_deals(
     deals: DataFrame,
-    daily: DataFrame,
+    history: DataFrame,
+    last_days: DataFrame,
     panel: DataFrame,
     start: dt.date = config.CALENDAR_START,
     as_of: dt.date = config.AS_OF,
@@ -67,7 +69,7 @@ def value_deals(
     """
     d = with_status(deals, as_of)
     probes = d.select("code", F.col("issue_date").alias("d")).unionByName(d.select("code", F.col("end_date").alias("d")))
-    px = P.prices_asof(daily, probes, "code", "d").select("code", "probe_date", "close_fwd", "close_bwd")
+    px = P.prices_from_history(history, last_days, probes, "code", "d").select("code", "probe_date", "close_fwd", "close_bwd")
     p0 = px.select("code", F.col("probe_date").alias("issue_date"), F.col("close_bwd").alias("__b0"), F.col("close_fwd").alias("__f0"))
     p1 = px.select("code", F.col("probe_date").alias("end_date"), F.col("close_bwd").alias("__b1"), F.col("close_fwd").alias("__f1"))
     v = d.join(p0, ["code", "issue_date"], "left").join(p1, ["code", "end_date"], "left")
@@ -88,7 +90,10 @@ def valuation(tables: Tables, start: dt.date = config.CALENDAR_START, as_of: dt.
     """Every valued deal with status, issue-day levels and returns, materialized once per session."""
     return reuse(
         tables.spark, ("valuation", tables.base_dir, start, as_of),
-        lambda: value_deals(D.valued_deals(tables), P.daily_prices(tables), M.panel_of(tables, start, as_of), start, as_of),
+        lambda: value_deals(
+            D.valued_deals(tables), P.price_history(tables), P.last_trade_days(tables),
+            M.panel_of(tables, start, as_of), start, as_of,
+        ),
     )
 
 
@@ -297,7 +302,8 @@ def holding_window(spark: SparkSession, base_dir: str, as_of: dt.date = config.A
     """Each valued deal matched with its ticker's last known backward-adjusted close on every day held."""
     tables = Tables(spark, base_dir)
     days = expand_paths(D.valued_deals(tables), as_of)
-    px = P.prices_asof(P.daily_prices(tables), days, "code", "date").select("code", F.col("probe_date").alias("date"), "close_bwd")
+    px = P.prices_from_history(P.price_history(tables), P.last_trade_days(tables), days, "code", "date")
+    px = px.select("code", F.col("probe_date").alias("date"), "close_bwd")
     return days.join(px, ["code", "date"], "left").select("code", "amount", "issue_date", "date", "close_bwd")
 
 

@@ -90,3 +90,28 @@ def test_date_spine_inclusive_and_empty(spark):
     assert sorted((r.id, r.d) for r in inner) == [(1, dt.date(2016, 2, 27) + dt.timedelta(days=i)) for i in range(4)]
     outer = df.select("id", date_spine(F.col("a"), F.col("b"), "d", outer=True)).collect()
     assert sorted(r.id for r in outer) == [1, 1, 1, 1, 2, 3]
+
+
+def test_history_lookup_matches_asof_lookup(spark):
+    from dealscope.plans.prices import consolidate_daily, history_from_daily, prices_asof, prices_from_history
+
+    rng = random.Random(9)
+    rows = []
+    for fid in range(30):
+        code = rng.choice(["a", "b", "c"])
+        start = rng.randrange(200)
+        for j in range(rng.randrange(1, 40)):
+            v = None if rng.random() < 0.3 else float(rng.randrange(1, 100))
+            rows.append((fid, code, D0 + dt.timedelta(days=start + j), v, v, v, dt.datetime(2016, 1, 1) + dt.timedelta(hours=fid)))
+    fetches = spark.createDataFrame(
+        rows, "fetch_id long, code string, trade_date date, close double, close_fwd double, close_bwd double, fetched_at timestamp"
+    )
+    daily = consolidate_daily(fetches)
+    last_days = daily.groupBy("code").agg({"trade_date": "max"}).withColumnRenamed("max(trade_date)", "last_day")
+    probes = spark.createDataFrame(
+        [(rng.choice(["a", "b", "c", "z"]), D0 + dt.timedelta(days=rng.randrange(-10, 300))) for _ in range(150)] + [("a", None)],
+        "k string, d date",
+    )
+    want = sorted(map(tuple, prices_asof(daily, probes, "k", "d").collect()), key=str)
+    got = sorted(map(tuple, prices_from_history(history_from_daily(daily), last_days, probes, "k", "d").collect()), key=str)
+    assert got == want
