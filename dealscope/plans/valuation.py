@@ -307,12 +307,16 @@ def holding_window(spark: SparkSession, base_dir: str, as_of: dt.date = config.A
     return days.join(px, ["code", "date"], "left").select("code", "amount", "issue_date", "date", "close_bwd")
 
 
-def paths_of(tables: Tables, deals: DataFrame, as_of: dt.date = config.AS_OF, start: dt.date = config.CALENDAR_START) -> DataFrame:
+def paths_of(
+    tables: Tables, deals: DataFrame, as_of: dt.date = config.AS_OF, start: dt.date = config.CALENDAR_START,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Daily value paths of the given deals with consolidated closes and benchmark levels.
 
     The issue-day base prices are looked up once per deal, before the daily
     expansion, so the expanded rows (deals x days held) are shuffled only once,
-    for the join with the daily prices.
+    for the join with the daily prices. ``keep`` names deal columns carried
+    onto every day.
     """
     hist = P.price_history(tables).select("code", F.col("trade_date").alias("date"), *P.PRICE_COLUMNS)
     base = hist.select("code", F.col("date").alias("issue_date"), F.col("close_bwd").alias("__b0"), F.col("close_fwd").alias("__f0"))
@@ -323,7 +327,7 @@ def paths_of(tables: Tables, deals: DataFrame, as_of: dt.date = config.AS_OF, st
         "__deal", "code", "amount", "issue_date", "date", "status", *P.PRICE_COLUMNS, "issue_price",
         C.safe_ratio(C.safe_ratio("close_bwd", "__b0"), "price_ratio").alias("nav"),
         C.safe_ratio(C.safe_ratio("close_fwd", "__f0"), "price_ratio").alias("nav_fwd"),
-        *BENCH,
+        *BENCH, *keep,
     )
 
 
@@ -340,6 +344,37 @@ def deal_paths(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS_OF
     return paths
 
 
+def excess_paths_of(tables: Tables, deals: DataFrame, as_of: dt.date = config.AS_OF, start: dt.date = config.CALENDAR_START) -> DataFrame:
+    """Per deal and day held: nav, the growth of the deal's own board index since issue, and their difference.
+
+    The board's index (Shanghai main: sse, SME: sme, ChiNext: chinext,
+    Shenzhen main: szse; none for other prefixes) is read on every day from the
+    panel and divided by its level on the issue date, which is looked up once
+    per deal before the daily expansion.
+    """
+    side = panel_side(M.panel_of(tables, start, as_of), start, as_of)
+    issue_levels = side.select(F.col("date").alias("issue_date"), *[F.col(b).alias(f"__{b}0") for b in BENCH])
+    d = deals.withColumn("board", C.board("code")).join(issue_levels, "issue_date", "left")
+    paths = paths_of(tables, d, as_of, start, keep=("board", *[f"__{b}0" for b in BENCH]))
+    level = None
+    base = None
+    for board_name, b in C.BOARD_BENCHMARK.items():
+        hit = F.col("board") == F.lit(board_name)
+        level = (F.when(hit, F.col(b)) if level is None else level.when(hit, F.col(b)))
+        base = (F.when(hit, F.col(f"__{b}0")) if base is None else base.when(hit, F.col(f"__{b}0")))
+    growth = C.safe_ratio(level, base)
+    return paths.select(
+        "code", "amount", "issue_date", "date", "status", "board", "nav",
+        growth.alias("bench_growth"), (F.col("nav") - growth).alias("excess"),
+    )
+
+
+def deal_excess_paths(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS_OF) -> DataFrame:
+    """Each valued deal's daily excess over its own board's benchmark from issue to end date."""
+    tables = Tables(spark, base_dir)
+    return excess_paths_of(tables, D.valued_deals(tables), as_of)
+
+
 def drawdown_of(paths: DataFrame) -> DataFrame:
     """Per deal: largest fall of nav from its running peak, and the path's lowest and highest nav.
 
@@ -589,3 +624,19 @@ SELECT code, amount, issue_date,
        nav, nav_fwd, sse_nav, szse_nav, chinext_nav, sme_nav, csi300_nav, csi500_nav
 FROM ready, first_seq
 """
+
+DEAL_EXCESS_PATHS_SQL = f"""
+WITH {PATHS_CTE},
+boards AS (SELECT deal_id, {D.BOARD_SQL} AS board FROM deal_rows),
+with_levels AS (
+    SELECT p.*, b.board, p0.sse AS sse0, p0.sme AS sme0, p0.chinext AS chinext0, p0.szse AS szse0
+    FROM paths p JOIN boards b USING (deal_id) LEFT JOIN panel p0 ON p0.date = p.issue_date
+),
+growth AS (
+    SELECT *, CASE board WHEN '上证主板' THEN sse / nullif(sse0, 0) WHEN '中小板' THEN sme / nullif(sme0, 0)
+                         WHEN '创业板' THEN chinext / nullif(chinext0, 0) WHEN '深证主板' THEN szse / nullif(szse0, 0)
+              END AS bench_growth
+    FROM with_levels
+)
+SELECT code, amount, issue_date, date, status, board, nav, bench_growth, nav - bench_growth AS excess FROM growth
+"""

@@ -81,6 +81,7 @@ CASES = {
     "standardize_features": (attribution.standardize_features, attribution.STANDARDIZE_FEATURES_SQL),
     "offering_reconciliation": (deals.offering_reconciliation, deals.OFFERING_RECONCILIATION_SQL),
     "refresh_returns": (valuation.refresh_returns, valuation.REFRESH_RETURNS_SQL),
+    "deal_excess_paths": (valuation.deal_excess_paths, valuation.DEAL_EXCESS_PATHS_SQL),
 }
 
 
