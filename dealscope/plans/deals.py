@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dealscope import config
 from dealscope.functions import columns as C
+from dealscope.plans.shared import reuse
 from dealscope.session import new_store_dir
 from dealscope.sources import store
 from dealscope.sources.tables import Tables
@@ -74,8 +75,16 @@ def deals_of(tables: Tables) -> DataFrame:
 
 
 def valued_deals(tables: Tables, terms: tuple[int, ...] = config.VALUED_TERMS) -> DataFrame:
-    """Deals with a one- or three-year lock-up, the ones that are valued."""
-    return deals_of(tables).where(F.col("term").isin(list(terms)))
+    """Deals with a one- or three-year lock-up, the ones that are valued, materialized once per session.
+
+    Valuation plans use the deals several times (the deal rows and each set of
+    price probes); reading the stored rows keeps the sheet join from being
+    recomputed for each use.
+    """
+    return reuse(
+        tables.spark, ("valued_deals", tables.base_dir, tuple(terms)),
+        lambda: deals_of(tables).where(F.col("term").isin(list(terms))),
+    )
 
 
 def deal_master(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
