@@ -1,21 +1,50 @@
 """The corpus operations applied to whole tables, with production parameters.
 
 Each query takes (spark, tables_dir) and returns one row per document or vector, with digests in
-place of long outputs.
+place of long outputs. Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dealscope.llm import byte_bpe, mixing, token_counts
 
-from dealscope.llm import mixing
+#: Tokens that a model's context holds.
+CONTEXT_TOKENS = 2048
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds a model's context."""
+    documents = _table(spark, tables_dir, "documents")
+    counts = token_counts.count_tokens(spark, documents, _tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words a training mix takes of each document, so that sources reach their weighted targets."""
     mixed = mixing.mix_sources(spark, _table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document to token ids and decode them again; digests of both."""
+    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(spark, _table(spark, tables_dir, "documents"), ranks)
+    return byte_bpe.decode_documents(spark, encoded, ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
