@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import byte_bpe, mixing, token_counts
+from dealscope.llm import byte_bpe, language, mixing, token_counts, toxicity
 
 #: Tokens that a model's context holds.
 CONTEXT_TOKENS = 2048
@@ -32,6 +32,29 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def _remainder(divisor: int) -> Column:
+    """Remainder of a checksum of the id, which splits documents into folds."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; the held-out third shows the accuracy."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = _remainder(3) == 1
+    model = language.train_language_model(spark, documents.where(~held_out))
+    found = language.identify_languages(spark, documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    documents, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = _remainder(5) == 0
+    model = toxicity.train_toxicity_model(spark, documents, labels.where(~held_out))
+    found = toxicity.score_toxicity(spark, documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words a training mix takes of each document, so that sources reach their weighted targets."""
     mixed = mixing.mix_sources(spark, _table(spark, tables_dir, "documents"))
