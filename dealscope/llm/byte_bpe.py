@@ -4,7 +4,8 @@ Merges wait in buckets, one for each merge rank, which hold positions in a linke
 hierarchical bitmap marks the buckets in use, so finding the next rank takes three find-first-set steps
 however many merges wait. An entry whose symbols have changed since is stale and skipped. The work for a
 piece of text thus grows with its length, also for pieces of millions of characters without a break.
-Many short pieces share one queue, since merges in different pieces don't affect each other.
+Many short pieces share one queue, since merges in different pieces don't affect each other; a bucket's
+merges then take place together, as array operations.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words whose ids a Python worker remembers at a time, and characters encoded at a time.
 WORDS_REMEMBERED = 500_000
 PART_CHARS = 1 << 18
+WORDS_AT_ONCE = 1 << 19
 
 # No match of the split pattern goes on from another character to a space.
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -67,72 +71,95 @@ class RankBitmap:
         return rank
 
 
-def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of each piece: the pair of lowest rank merges first, the leftmost of equal ones."""
-    text, border = b"".join(pieces), bytearray(1 + sum(map(len, pieces)))
-    at = 0
-    for piece in pieces:
-        border[at] = 1
-        at += len(piece)
-    border[at] = 1
-    n, rank_of = len(text), ranks.get
-    end = list(range(1, n + 1))  # where the symbol that starts here ends
-    before = list(range(-1, n))  # where the symbol in front of this one starts
-    due = [rank_of(text[i : i + 2]) if not border[i + 1] else None for i in range(n)]  # rank of merging with the next
-    buckets: dict[int, list[int]] = {}
+class Merges:
+    """Ranks of all pairs of tokens that merge, for lookup by arrays of tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        found = {
+            ranks[token[:i]] << 20 | ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self.keys = np.array(sorted(found) or [-1], dtype=np.int64)
+        self.ranks = np.array([found.get(k, -1) for k in self.keys.tolist()], dtype=np.int64)
+        self.of_byte = np.array([ranks.get(bytes((i,)), -1) for i in range(256)], dtype=np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair, -1 where it doesn't merge or a side is missing (-1)."""
+        keys = left << 20 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ranks[at], -1)
+
+
+def merge_pieces(pieces: list[bytes], merges: Merges) -> list[bytes]:
+    """Packed token ids of each piece: the pair of lowest rank merges first, the leftmost of equal ones."""
+    data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+    n, stops = len(data), np.cumsum([0, *map(len, pieces)])
+    # Symbols are a linked list by start position; position n stands for none.
+    token = np.append(merges.of_byte[data], -1)
+    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after[n], before = n, np.append(before, n)
+    after[stops[1:] - 1] = n
+    before[stops[:-1]] = n
+    due = merges(token, token[after])
+    buckets: dict[int, list[np.ndarray]] = {}
     waiting = RankBitmap()
-    for i, rank in enumerate(due):
-        if rank is not None:
+
+    def enqueue(positions: np.ndarray, ranks: np.ndarray) -> None:
+        positions, ranks = positions[ranks >= 0], ranks[ranks >= 0]
+        order = np.argsort(ranks, kind="stable")
+        positions, ranks = positions[order], ranks[order]
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for rank, lo, hi in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(ranks)]):
             if rank in buckets:
-                buckets[rank].append(i)
+                buckets[rank].append(positions[lo:hi])
             else:
-                buckets[rank] = [i]
+                buckets[rank] = [positions[lo:hi]]
                 waiting.add(rank)
+
+    enqueue(np.arange(n + 1), due)
     while buckets:
         rank = waiting.pop()
-        positions = buckets.pop(rank)
-        positions.sort()
-        for k, i in enumerate(positions):
-            if due[i] != rank:
-                continue
-            middle = end[i]
-            stop = end[i] = end[middle]
-            due[middle] = None
-            lowest = rank
-            changed = [i] if border[i] else [i, before[i]]
-            if not border[stop]:
-                before[stop] = i
-            for j in changed:
-                right = end[j]
-                due[j] = new = None if border[right] else rank_of(text[j : end[right]])
-                if new is not None:
-                    if new in buckets:
-                        buckets[new].append(j)
-                    else:
-                        buckets[new] = [j]
-                        waiting.add(new)
-                    lowest = min(lowest, new)
-            if lowest < rank:
-                # A merge of lower rank has come up and goes first.
-                if rest := positions[k + 1 :]:
-                    buckets[rank] = rest
-                    waiting.add(rank)
-                break
-    out, i = [], 0
-    for piece in pieces:
-        ids, stop = [], i + len(piece)
-        while i < stop:
-            ids.append(ranks[text[i : end[i]]])
-            i = end[i]
-        out.append(ids)
-    return out
+        found = buckets.pop(rank)
+        at = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
+        at = at[due[at] == rank]  # the others are stale
+        if len(at) > 1:
+            # Of merges that overlap, like those in a run of one letter, every other one takes place.
+            overlaps = np.append(False, after[at[:-1]] == at[1:])
+            if overlaps.any():
+                place = np.arange(len(at))
+                at = at[(place - np.maximum.accumulate(np.where(overlaps, 0, place))) % 2 == 0]
+            made = np.full(len(at), rank)
+            lower = np.append(merges(made, token[after[after[at]]]), merges(token[before[at]], made))
+            if ((lower >= 0) & (lower < rank)).any():
+                # A merge of lower rank comes up and goes first, so only the first one in each piece takes place now.
+                piece = np.searchsorted(stops, at, side="right")
+                first = np.diff(piece, prepend=-1) > 0
+                enqueue(at[~first], np.full((~first).sum(), rank))
+                at = at[first]
+        if not len(at):
+            continue
+        middle = after[at]
+        stop = after[middle]
+        token[at], token[middle], due[middle] = rank, -1, -1
+        after[at], before[stop] = stop, at
+        before[n] = n
+        changed = np.concatenate((at, before[at]))
+        changed = changed[changed < n]
+        due[changed] = ranks = merges(token[changed], token[after[changed]])
+        enqueue(changed, ranks)
+    left = token[:n] >= 0
+    ids = token[:n][left].astype("<u4").tobytes()
+    ends = (4 * np.append(0, np.cumsum(left))[stops]).tolist()
+    return [ids[lo:hi] for lo, hi in zip(ends, ends[1:])]
 
 
 class Codec:
     """Encoder and decoder for one set of ranks; remembers the ids of words it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.ranks = ranks
+        self.ranks, self.merges = ranks, Merges(ranks)
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -141,31 +168,47 @@ class Codec:
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         """Packed ids of texts that no token crosses."""
+        ranks = self.ranks
         split = [[p.encode() for p in self.split(t)] for t in texts]
-        new = list({p for pieces in split for p in pieces if p not in self.ranks})
-        ids = dict(zip(new, merge_pieces(new, self.ranks)))
-        packed = lambda pieces: np.array([x for p in pieces for x in ids.get(p) or (self.ranks[p],)], dtype="<u4").tobytes()
-        return [packed(pieces) for pieces in split]
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        out, at, known = [], 0, self.after_space
-        while at < len(text):
-            cut = _CUT.search(text, at + PART_CHARS)
-            part, at = text[at : cut.start() if cut else len(text)], cut.start() if cut else len(text)
-            if _SPACE_AFTER_SPACE.search(part):
-                first, *rest = _CUT.split(part)
-                rest = [word[1:] for word in rest]
-            else:
-                first, *rest = part.split(" ")
-            if len(known) > WORDS_REMEMBERED:
-                known.clear()
-            new = [word for word in set(rest) if word not in known]
-            start, *found = self._encode_all([first, *(" " + word for word in new)])
-            known.update(zip(new, found))
-            out.append(start)
-            out.extend(map(known.__getitem__, rest))
-        return b"".join(out)
+        new = list({p for pieces in split for p in pieces if p not in ranks})
+        ids = dict(zip(new, merge_pieces(new, self.merges)))
+        return [b"".join([ids[p] if p in ids else pack("<I", ranks[p]) for p in pieces]) for pieces in split]
+
+    def _parts(self, texts: list[str]) -> Iterator[tuple[int, str, list[str]]]:
+        """Each text in parts that no token crosses: its number, and the words with the space before them left out."""
+        for number, text in enumerate(texts):
+            at = 0
+            while at < len(text):
+                cut = _CUT.search(text, at + PART_CHARS)
+                end = cut.start() if cut else len(text)
+                part, at = text[at:end], end
+                if _SPACE_AFTER_SPACE.search(part):
+                    first, *rest = _CUT.split(part)
+                    yield number, first, [word[1:] for word in rest]
+                else:
+                    first, *rest = part.split(" ")
+                    yield number, first, rest
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        parts, held = [], 0
+        for part in chain(self._parts(texts), [None]):
+            if part:
+                parts.append(part)
+                held += len(part[2])
+            if held > WORDS_AT_ONCE or not part:
+                # New words of many texts are encoded together.
+                if len(self.after_space) > WORDS_REMEMBERED:
+                    self.after_space.clear()
+                known = self.after_space
+                new = list({word for _, _, rest in parts for word in rest if word not in known})
+                found = self._encode_all([first for _, first, _ in parts] + [" " + word for word in new])
+                known.update(zip(new, found[len(parts) :]))
+                for (number, _, rest), start in zip(parts, found):
+                    out[number].append(start + b"".join(map(known.__getitem__, rest)))
+                parts, held = [], 0
+        return [b"".join(x) for x in out]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
@@ -198,7 +241,7 @@ def encode_documents(spark: SparkSession, documents: DataFrame, rank_file: str,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load()
         for batch in batches:
-            ids = pa.array([codec.encode(t.decode()) for t in texts_of(batch["text"])], pa.binary())
+            ids = pa.array(codec.encode([t.decode() for t in texts_of(batch["text"])]), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
     rows = documents.select("doc_id", "text")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import byte_bpe, language, mixing, token_counts, toxicity
+from dealscope.llm import byte_bpe, fingerprints, language, mixing, token_counts, toxicity
 
 #: Tokens that a model's context holds.
 CONTEXT_TOKENS = 2048
@@ -46,6 +46,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edit of it, and how alike they and the next document are."""
+    found = fingerprints.fingerprint_edits(spark, _table(spark, tables_dir, "documents"))
+    as_text = {name: fingerprints.as_text(F.col(name)) for name in ("fingerprint", "edited_fingerprint")}
+    return found.withColumns(as_text)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     documents, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
