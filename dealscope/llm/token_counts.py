@@ -134,4 +134,5 @@ def count_tokens(spark: SparkSession, documents: DataFrame, tokenizer_file: str,
         .withColumn("tokenizer", F.lit(version))
         .write.mode("append").partitionBy("tokenizer").parquet(cache_dir)
     )
-    return keys.join(counts(), "content").select("doc_id", "n_bytes", "n_tokens")
+    # Plain stored rows on both sides let Spark split the join where many documents share a text.
+    return keys.join(stored(spark, counts(), "token-counts-used"), "content").select("doc_id", "n_bytes", "n_tokens")
