@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import byte_bpe, fingerprints, language, mixing, shingle_join, token_counts, toxicity
+from dealscope.llm import byte_bpe, fingerprints, language, mixing, shingle_join, token_counts, toxicity, vector_duplicates
 
 #: Tokens that a model's context holds.
 CONTEXT_TOKENS = 2048
@@ -32,6 +32,11 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings within each label, by a cosine of 0.93 or more."""
+    return vector_duplicates.link_vectors(spark, _table(spark, tables_dir, "embeddings"))
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are similar to 75 percent or more."""
     return shingle_join.join_similar(spark, _table(spark, tables_dir, "documents"))
