@@ -82,6 +82,8 @@ def fingerprint_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
     # Rows without an id get keys of their own, spread by their text.
     no_id = -(1 << 62) - F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("key"), text.alias("text"))
+    # Every key is set. Said here, it makes the plans of both joins with the texts equal, so that they share a shuffle.
+    rows = rows.where("key is not null")
     quarter = F.floor(F.char_length("text") / 4).cast("int")
     needs = stored(spark, rows.where(F.col("key") > -(1 << 62)).groupBy("key").agg(F.max(quarter).alias("need")), "edit-lengths")
     follows = ranked(spark, needs, "key")
@@ -91,7 +93,6 @@ def fingerprint_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
         needs.join(follows, "key").select(F.col("key").alias("taker"), "need", F.coalesce("following", first).alias("giver")),
         "edit-order",
     )
-    # Both joins with the texts use one shuffle of them by key.
     given = (
         rows.join(order, F.col("key") == F.col("giver"))
         .select("taker", F.substring("text", F.lit(1), F.col("need")).alias("given"))
