@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import byte_bpe, fingerprints, language, mixing, secret_scan, shingle_join, token_counts, toxicity, vector_duplicates
+from dealscope.llm import byte_bpe, fingerprints, language, mixing, pseudo_likelihood, secret_scan, shingle_join, token_counts, toxicity, vector_duplicates
 
 #: Tokens that a model's context holds.
 CONTEXT_TOKENS = 2048
@@ -32,6 +32,12 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well every document fits a masked language model of all documents."""
+    documents = _table(spark, tables_dir, "documents")
+    return pseudo_likelihood.score_documents(spark, documents, pseudo_likelihood.train_masked_model(spark, documents))
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every string in the documents that could be a secret, where it stands, and the forest's judgement."""
     found = secret_scan.scan_secrets(spark, _table(spark, tables_dir, "documents"))

@@ -51,7 +51,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all texts, A-Z as a-z, and the number of words of each text.
+    """64-bit hashes of the words of all texts, A-Z as a-z, and the number of words of each text."""
+    hashes, _, counts = hashed_words(texts)
+    return hashes, counts
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes and last two bytes of the words of all texts, A-Z as a-z, and the number of words of each text.
 
     Words are runs of bytes other than ASCII white space. A word's hash is a polynomial in its bytes,
     read off running sums, so that no step loops over words, and a slice border may cut a word.
@@ -72,9 +78,11 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             inside, carry = bool(solid[-1]), sums[-1]
             scale, unscale = scale * _POWER[SLICE_BYTES], unscale * _INVERSE[SLICE_BYTES]
         if not places:
-            return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+            return np.empty(0, np.uint64), np.empty(0, np.uint16), np.zeros(len(texts), np.int64)
         sums, factors = np.concatenate(before), np.concatenate(factors)
         hashes = mixed((sums[1::2] - sums[::2]) * factors[::2])
-    starts = np.concatenate(places)[::2]
-    ends = np.searchsorted(starts, np.cumsum(sizes))
-    return hashes, np.diff(ends, prepend=0)
+    places = np.concatenate(places)
+    last = places[1::2] - 1
+    lower = lambda byte: (byte | ((byte - 65 < 26) << 5)).astype(np.uint16)  # bytes wrap below 65
+    endings = lower(data[last]) | lower(data[last - 1]) << np.uint16(8)
+    return hashes, endings, np.diff(np.searchsorted(places[::2], np.cumsum(sizes)), prepend=0)
