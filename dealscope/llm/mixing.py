@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.llm.tables import ranked, stored, word_count
@@ -107,6 +107,24 @@ def _thresholds(spark: SparkSession, sizes: DataFrame, sources: DataFrame) -> Da
     return state
 
 
+def _ticket() -> Column:
+    """A row's ticket, a number below 2^60 that hardly depends on anything but the row."""
+    text_hash = F.xxhash64("doc_id", "source", "text").bitwiseAND((1 << (TICKET_BITS - SALT_BITS)) - 1)
+    # Equal rows get different tickets by their low bits, so that a budget can end between them.
+    salt = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND((1 << SALT_BITS) - 1)
+    return F.shiftleft(text_hash, SALT_BITS).bitwiseOR(salt)
+
+
+def _plan(
+    spark: SparkSession, documents: DataFrame, weights: Sequence[float], share: float, max_repeats: int
+) -> tuple[DataFrame, DataFrame]:
+    """Sizes and tickets of all documents, and what decides per source how often each is taken."""
+    columns = ["doc_id", "source", word_count(F.col("text")).alias("size"), _ticket().alias("ticket")]
+    sizes = stored(spark, documents.select(*columns), "mix-sizes")
+    sources = source_targets(spark, sizes, weights, share, max_repeats)
+    return sizes, _thresholds(spark, sizes.where("size > 0"), sources)
+
+
 def mix_sources(
     spark: SparkSession,
     documents: DataFrame,
@@ -125,20 +143,26 @@ def mix_sources(
     empty table gives an empty result. The words taken from a source miss its target by less than one
     document. Runs over the same rows take the same documents.
     """
-    text_hash = F.xxhash64("doc_id", "source", "text")
-    # Equal rows get different tickets by their low bits, so that a budget can end between them.
-    salt = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND((1 << SALT_BITS) - 1)
-    ticket = F.shiftleft(text_hash.bitwiseAND((1 << (TICKET_BITS - SALT_BITS)) - 1), SALT_BITS).bitwiseOR(salt)
-    sizes = stored(
-        spark,
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), ticket.alias("ticket")),
-        "mix-sizes",
-    )
-    sources = source_targets(spark, sizes, weights, share, max_repeats)
-    limits = _thresholds(spark, sizes.where("size > 0"), sources)
+    sizes, limits = _plan(spark, documents, weights, share, max_repeats)
     repeats = F.col("copies") + (F.col("ticket") < F.col("below")).cast("long")
     return (
         sizes.join(limits, F.col("source").eqNullSafe(F.col("of")))
         .select("doc_id", "source", "size", "source_size", "target", repeats.alias("repeats"))
         .withColumn("taken", F.col("repeats") * F.col("size"))
     )
+
+
+def take_mix(
+    spark: SparkSession, documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2
+) -> DataFrame:
+    """The mix itself: each row of ``documents`` as often as ``mix_sources`` takes it, with all its columns.
+
+    Texts meet only the few rows of their sources' limits, so they are not shuffled.
+    """
+    _, limits = _plan(spark, documents, weights, share, max_repeats)
+    names = {name: f"its_{name}" for name in ("copies", "below", "of")}
+    limits = limits.select(*[F.col(old).alias(new) for old, new in names.items()])
+    repeats = F.col("its_copies") + (F.col("its_ticket") < F.col("its_below")).cast("long")
+    rows = documents.withColumn("its_ticket", _ticket()).join(limits, F.col("source").eqNullSafe(F.col("its_of")))
+    taken = rows.where(repeats > 0).withColumn("its_copy", F.explode(F.sequence(F.lit(1), repeats)))
+    return taken.select(*documents.columns)

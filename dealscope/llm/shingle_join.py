@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.llm.components import connected_components
@@ -313,3 +313,15 @@ def join_similar(spark: SparkSession, documents: DataFrame) -> DataFrame:
     return ids.join(named, F.col("set") == F.col("same"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def drop_similar(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """One document of each group of similar ones, that with the smallest id; all columns stay.
+
+    Of rows that repeat each other's id and text, one stays. Rows without an id, and texts without words, stay.
+    """
+    found = join_similar(spark, documents)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    copy = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1))
+    first = documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").withColumn("copy", F.row_number().over(copy))
+    return first.where("copy = 1").select(*documents.columns).unionByName(documents.where("doc_id is null"))
