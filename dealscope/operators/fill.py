@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__month"
+_SERIES, _BUCKET = "__series", "__month"
 
 
 def fill_forward(
@@ -24,49 +24,52 @@ def fill_forward(
     date_col: str,
     value_cols: Sequence[str],
     order_cols: Sequence[str] = (),
+    observations: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each value column by its last non-null value on or before the row.
 
     Rows are ordered by ``date_col`` and then ``order_cols`` within each series
-    given by ``keys``. Leading gaps stay NULL. Rows with a NULL date are returned
-    with NULL values. Other columns pass through unchanged.
+    given by ``keys``; NULL keys form a series of their own. Leading gaps stay
+    NULL. Rows with a NULL date are returned with NULL values. Other columns pass
+    through unchanged. ``observations`` may give the table that the values come
+    from, with a row on the first and last day of each series of ``df``; ``df``,
+    which has the gaps too, is then computed only once.
     """
     keys = list(keys)
     order = [F.col(date_col)] + [F.col(c) for c in order_cols]
-    dated = df.where(F.col(date_col).isNotNull()).withColumn(_BUCKET, F.trunc(F.col(date_col), "month"))
-    undated = df.where(F.col(date_col).isNull())
-    for v in value_cols:
-        undated = undated.withColumn(v, F.lit(None).cast(df.schema[v].dataType))
-
-    in_month = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = dated.select(
+    # The series and month are never NULL, so windows, groups and the join below
+    # are all clustered by them, and the rows are shuffled once.
+    bucket = {
+        _SERIES: F.struct(*keys),
+        _BUCKET: F.coalesce(F.trunc(F.col(date_col), "month"), F.lit("0001-01-01").cast("date")),
+    }
+    in_month = Window.partitionBy(_SERIES, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = df.withColumns(bucket).select(
         *[F.col(c) for c in df.columns if c not in value_cols],
-        _BUCKET,
+        _SERIES, _BUCKET,
         *[F.last(F.col(v), ignorenulls=True).over(in_month).alias(v) for v in value_cols],
     )
 
-    # Last value of each month, then the value carried into each month from before it.
-    rank = F.struct(*order)
-    month_last = dated.groupBy(*keys, _BUCKET).agg(
+    # Last value of each month, then the value carried out of it into the months after it.
+    dated = (df if observations is None else observations).where(F.col(date_col).isNotNull()).withColumns(bucket)
+    rank = F.struct(*order) if order_cols else order[0]
+    month_last = dated.groupBy(_SERIES, _BUCKET).agg(
         *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), rank)).alias(v) for v in value_cols]
     )
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    by_month = Window.partitionBy(_SERIES).orderBy(_BUCKET)
+    upto = by_month.rowsBetween(Window.unboundedPreceding, 0)
     carry = month_last.select(
-        *keys, _BUCKET,
-        *[F.last(F.col(v), ignorenulls=True).over(before).alias(f"__carry_{v}") for v in value_cols],
-    )
-    # NULL keys form a series of their own, as they do in the windows above.
-    cond = None
-    for k in [*keys, _BUCKET]:
-        c = filled[k].eqNullSafe(carry[k])
-        cond = c if cond is None else cond & c
-    out = filled.join(carry, cond, how="left").select(
-        *[
-            F.coalesce(filled[c], carry[f"__carry_{c}"]).alias(c) if c in value_cols else filled[c]
-            for c in df.columns
-        ]
+        _SERIES,
+        F.col(_BUCKET).alias("__from"),
+        F.lead(_BUCKET).over(by_month).alias("__to"),
+        *[F.last(F.col(v), ignorenulls=True).over(upto).alias(f"__carry_{v}") for v in value_cols],
+    ).where(F.col("__to").isNotNull())
+    months = F.expr("sequence(add_months(__from, 1), __to, interval 1 month)")
+    carry = carry.select(_SERIES, F.explode(months).alias(_BUCKET), *[f"__carry_{v}" for v in value_cols])
+    is_dated = F.col(date_col).isNotNull()
+    return filled.join(carry, [_SERIES, _BUCKET], "left").select(
+        *[F.when(is_dated, F.coalesce(c, f"__carry_{c}")).alias(c) if c in value_cols else F.col(c) for c in df.columns]
     )
-    return out.unionByName(undated.select(*df.columns))
 
 
 def asof_lookup(

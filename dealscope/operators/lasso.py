@@ -227,7 +227,9 @@ def lasso_solve(
     Otherwise coordinate descent takes over. It finds the support and signs
     quickly but crawls along the flat directions that collinear indicator
     columns create, so short descent runs alternate with an exact solve on the
-    current support, kept as soon as its duality gap is small enough.
+    current support, kept as soon as its duality gap is small enough. Descent
+    goes on, in longer and longer runs, until the gap is at most ``tol`` times
+    the scale; an ArithmeticError reports the gap if it stops shrinking.
     """
     w = np.zeros(len(c)) if w0 is None else w0.copy()
     if len(c) == 0:
@@ -236,14 +238,18 @@ def lasso_solve(
     exact = active_set_solve(g, c, alpha, w)
     if exact is not None and duality_gap(g, c, a, alpha, exact, g @ exact) <= exact_tol * scale:
         return exact
-    for sweeps in (2, 10, 50, 200, 1000, 5000):
+    sweeps, before = 2, np.inf
+    while True:
         w = coordinate_descent(g, c, alpha, w, tol=tol, a=a, max_sweeps=sweeps)
         cand = polish(g, c, alpha, w)
         if cand is not None and duality_gap(g, c, a, alpha, cand, g @ cand) <= exact_tol * scale:
             return cand
-        if duality_gap(g, c, a, alpha, w, g @ w) <= tol * scale:
+        gap = duality_gap(g, c, a, alpha, w, g @ w)
+        if gap <= tol * scale:
             return w
-    return w
+        if sweeps >= 1000 and gap > 0.99 * before:
+            raise ArithmeticError(f"LASSO solver made no more progress: duality gap {gap:.3g}, asked for {tol * scale:.3g}")
+        sweeps, before = 5 * sweeps, gap
 
 
 def objective(m: Moments, w: np.ndarray, alpha: float, intercept: bool) -> float:

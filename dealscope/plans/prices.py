@@ -33,19 +33,12 @@ def consolidate_daily(fetches: DataFrame) -> DataFrame:
     backward-adjusted close that day. The aggregation combines map-side, so
     overlapping requests collapse before the shuffle.
     """
-    f = clean_fetches(fetches)
-    key = ["code", "trade_date"]
-    # The rank (fetched_at, fetch_id) is applied in two steps, each keyed by a
-    # single long, so both are hash aggregates (a struct key would force a
-    # sort-based one): first the largest fetch id per fetch time, then the latest
-    # fetch time. Rows are shuffled once by (code, day); that partitioning already
-    # clusters both groupings, so neither step shuffles again.
-    per_time = f.repartition(*key).groupBy(*key, "fetched_at").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("fetch_id"))).alias(c) for c in PRICE_COLUMNS],
-    )
-    latest = F.unix_micros("fetched_at")
-    return per_time.groupBy(*key).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), latest)).alias(c) for c in PRICE_COLUMNS],
+    # One number ranks requests: microseconds of the fetch time, then the fetch id
+    # in 19 digits. With it the aggregate is a hash aggregate; a struct would force a sort.
+    micros = F.unix_micros("fetched_at").cast("decimal(19,0)") * F.lit("10000000000000000000").cast("decimal(20,0)")
+    rank = (micros + F.col("fetch_id")).cast("decimal(38,0)")
+    return clean_fetches(fetches).withColumn("rank", rank).groupBy("code", "trade_date").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("rank"))).alias(c) for c in PRICE_COLUMNS],
         F.max(F.col("close_bwd").isNotNull()).alias("observed"),
     )
 
@@ -70,7 +63,7 @@ def history_from_daily(daily: DataFrame) -> DataFrame:
     spans = daily.groupBy("code").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
     spine = spans.select("code", date_spine(F.col("lo"), F.col("hi"), "trade_date"))
     rows = spine.join(daily, ["code", "trade_date"], "left")
-    filled = fill_forward(rows, ["code"], "trade_date", PRICE_COLUMNS)
+    filled = fill_forward(rows, ["code"], "trade_date", PRICE_COLUMNS, observations=daily)
     return filled.select(
         "code", "trade_date", *PRICE_COLUMNS, F.coalesce(F.col("observed"), F.lit(False)).alias("observed")
     )

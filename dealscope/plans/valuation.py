@@ -256,8 +256,7 @@ def unvalued_deals(spark: SparkSession, base_dir: str, as_of: dt.date = config.A
     """Valued deals without nav and the first reason that applies; written for review."""
     tables = Tables(spark, base_dir)
     v = valuation(tables, as_of=as_of).where(F.col("nav").isNull())
-    obs = P.clean_fetches(tables.price_fetches).where(F.col("close_bwd").isNotNull())
-    first_obs = obs.groupBy("code").agg(F.min("trade_date").alias("__first"))
+    first_obs = P.daily_prices(tables).where("observed").groupBy("code").agg(F.min("trade_date").alias("__first"))
     j = v.join(first_obs, "code", "left")
     reason = (
         F.when(F.col("price_ratio").isNull(), F.lit("no_ratio"))
@@ -292,19 +291,25 @@ def price_coverage_check(spark: SparkSession, base_dir: str, as_of: dt.date = co
 # ---------------------------------------------------------------- daily paths
 
 
+def with_deal_ids(deals: DataFrame) -> DataFrame:
+    """Number deals straight from their stored table, before any join, so that a retried task gives them the same ids."""
+    return deals if "__deal" in deals.columns else deals.withColumn("__deal", F.monotonically_increasing_id())
+
+
 def expand_paths(deals: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per deal and calendar day from issue_date to end_date inclusive."""
-    d = with_status(deals, as_of).withColumn("__deal", F.monotonically_increasing_id())
+    d = with_status(with_deal_ids(deals), as_of)
     return d.select("*", date_spine(F.col("issue_date"), F.col("end_date"), "date"))
 
 
 def holding_window(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS_OF) -> DataFrame:
     """Each valued deal matched with its ticker's last known backward-adjusted close on every day held."""
     tables = Tables(spark, base_dir)
-    days = expand_paths(D.valued_deals(tables), as_of)
-    px = P.prices_from_history(P.price_history(tables), P.last_trade_days(tables), days, "code", "date")
-    px = px.select("code", F.col("probe_date").alias("date"), "close_bwd")
-    return days.join(px, ["code", "date"], "left").select("code", "amount", "issue_date", "date", "close_bwd")
+    days = expand_paths(D.valued_deals(tables).join(P.last_trade_days(tables), "code", "left"), as_of)
+    # After a ticker's last trade day, its last prices hold.
+    days = days.withColumn("trade_date", F.least("date", "last_day"))
+    px = P.price_history(tables).select("code", "trade_date", "close_bwd")
+    return days.join(px, ["code", "trade_date"], "left").select("code", "amount", "issue_date", "date", "close_bwd")
 
 
 def paths_of(
@@ -320,7 +325,7 @@ def paths_of(
     """
     hist = P.price_history(tables).select("code", F.col("trade_date").alias("date"), *P.PRICE_COLUMNS)
     base = hist.select("code", F.col("date").alias("issue_date"), F.col("close_bwd").alias("__b0"), F.col("close_fwd").alias("__f0"))
-    days = expand_paths(deals.join(base, ["code", "issue_date"], "left"), as_of)
+    days = expand_paths(with_deal_ids(deals).join(base, ["code", "issue_date"], "left"), as_of)
     j = days.join(hist, ["code", "date"], "left")
     j = j.join(panel_side(M.panel_of(tables, start, as_of), start, as_of), "date", "left")
     return j.select(
@@ -354,7 +359,7 @@ def excess_paths_of(tables: Tables, deals: DataFrame, as_of: dt.date = config.AS
     """
     side = panel_side(M.panel_of(tables, start, as_of), start, as_of)
     issue_levels = side.select(F.col("date").alias("issue_date"), *[F.col(b).alias(f"__{b}0") for b in BENCH])
-    d = deals.withColumn("board", C.board("code")).join(issue_levels, "issue_date", "left")
+    d = with_deal_ids(deals).withColumn("board", C.board("code")).join(issue_levels, "issue_date", "left")
     paths = paths_of(tables, d, as_of, start, keep=("board", *[f"__{b}0" for b in BENCH]))
     level = None
     base = None

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,7 +12,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session: the checkpoint directory set on the SparkContext,
-    else the ``spark.checkpoint.dir`` setting. Jobs keep stored tables under it
+    else the ``spark.checkpoint.dir`` setting, else a folder in the warehouse. Jobs keep stored tables under it
     so that every executor can reach them.
     """
     root = spark.sparkContext.getCheckpointDir()
@@ -23,14 +22,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         spark.sparkContext.setCheckpointDir(root)
         return root
-    if spark.sparkContext.master.startswith("local"):
-        # One machine runs every task, so a fresh local folder is shared by all of them.
-        root = tempfile.mkdtemp(prefix="dealscope-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir() or root
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-    )
+    # The warehouse is shared by all executors as well.
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def new_store_dir(spark: SparkSession, label: str) -> str:
