@@ -7,7 +7,9 @@ texts agree in a slot with the probability of their generalised Jaccard similari
 weights by the sum of the higher ones.
 
 A term bids in one slot only, chosen by its hash. One pass over the words thus fills all slots, and the share
-of equal slots, among those that either text fills, estimates the similarity.
+of equal slots, among those that either text fills, estimates the similarity. So that no slot weighs much
+more than others, a frequent word is several terms: one for its first four occurrences, one for the next
+four, and so on. This changes neither the sum of the lower weights nor that of the higher ones.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.tables import ranked, stored
 
+#: Occurrences of a word up to which it is one term.
+LAYER = 4
 SLOT_BITS = 6
 VALUE_BITS = 26
 
@@ -48,6 +52,10 @@ def weighted_samples(parts: DataFrame, keys: list[str], weights: list[str]) -> D
     """
     words = parts.select(*keys, *weights, F.explode(F.split("words", r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
     terms = words.groupBy(*keys, F.xxhash64("word").alias("term")).agg(*[F.sum(w).alias(w) for w in weights])
+    layers = F.sequence(F.lit(0), F.floor((F.greatest(*weights, F.lit(1)) - 1) / LAYER).cast("int"))
+    layer = lambda w: F.greatest(F.least(F.col(w) - LAYER * F.col("layer"), F.lit(LAYER)), F.lit(0))
+    terms = terms.select("*", F.explode(layers).alias("layer"))
+    terms = terms.select(*keys, F.xxhash64("term", "layer").alias("term"), *[layer(w).alias(w) for w in weights])
     slot = F.shiftrightunsigned(F.xxhash64("term", F.lit(6)), 64 - SLOT_BITS)
     bids = terms.select(*keys, slot.alias("slot"), *[_bid(F.col("term"), F.col(w)).alias(w) for w in weights])
     slots = bids.groupBy(*keys, "slot").agg(*[F.min(w).alias(w) for w in weights])
