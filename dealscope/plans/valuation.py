@@ -339,14 +339,25 @@ def paths_of(
 PATH_COLUMNS = ["code", "amount", "issue_date", "date", "status", *P.PRICE_COLUMNS, "issue_price", "nav", "nav_fwd", *BENCH]
 
 
+def numbered_deals(deals: DataFrame, as_of: dt.date) -> DataFrame:
+    """Deals issued by ``as_of`` with a number of their own within their status, in column ``file`` with the code."""
+    issued = with_status(deals, as_of).where(F.col("issue_date") <= F.lit(as_of))
+    order = ["issue_date", "code", "amount", "unlock_date", "price_ratio"]
+    numbered = number_rows(issued.select(*deals.columns, "status"), order, partition=["status"], name="seq")
+    code = F.regexp_replace("code", "[^A-Za-z0-9._-]", "_")
+    return numbered.select(*deals.columns, F.concat_ws("-", "seq", code).alias("file"))
+
+
 def deal_paths(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS_OF, out_dir: str | None = None) -> DataFrame:
     """Daily value path of every valued deal, also written as one CSV file per deal by status."""
     tables = Tables(spark, base_dir)
-    # Materialized once: the per-deal files and the returned rows come from the same stored paths.
-    paths = paths_of(tables, D.valued_deals(tables), as_of).select(*PATH_COLUMNS).checkpoint(eager=True)
-    out_dir = out_dir or store.join_path(new_store_dir(spark, "paths"), "deal_paths")
-    store.write_per_deal_csv(paths, out_dir, "status", ["code", "issue_date", "amount"])
-    return paths
+    root = new_store_dir(spark, "paths")
+    deals = store.overwrite_table(numbered_deals(D.valued_deals(tables), as_of), store.join_path(root, "deals"))
+    # Stored once: the per-deal files and the returned rows come from the same paths.
+    paths = paths_of(tables, deals, as_of, keep=("file",)).select(*PATH_COLUMNS, "file")
+    paths = store.overwrite_table(paths, store.join_path(root, "days"))
+    store.write_per_deal_csv(paths, out_dir or store.join_path(root, "deal_paths"), "status", "file")
+    return paths.drop("file")
 
 
 def excess_paths_of(tables: Tables, deals: DataFrame, as_of: dt.date = config.AS_OF, start: dt.date = config.CALENDAR_START) -> DataFrame:

@@ -79,19 +79,18 @@ def seed_table(spark: SparkSession, source: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_per_deal_csv(paths: DataFrame, out_dir: str, status_col: str, deal_cols: Sequence[str]) -> str:
+def write_per_deal_csv(paths: DataFrame, out_dir: str, status_col: str, deal_col: str) -> str:
     """Write each deal's rows to its own CSV file, in one folder per status.
 
-    Rows are shuffled so that each (status, deal) lands in one task, which then
-    writes exactly one file for it under ``status=<s>/deal=<key>/``.
+    ``deal_col`` names a deal and must differ between deals of one status. Rows are
+    shuffled so that each deal lands in one task, which then writes exactly one file
+    for it under ``<status_col>=<s>/<deal_col>=<name>/``, its days in order.
     """
-    deal = F.concat_ws("_", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in deal_cols])
-    out = paths.withColumn("deal", deal)
     (
-        out.repartition(status_col, "deal")
-        .sortWithinPartitions(status_col, "deal", "date")
+        paths.repartition(status_col, deal_col)
+        .sortWithinPartitions(status_col, deal_col, "date")
         .write.mode("overwrite")
-        .partitionBy(status_col, "deal")
+        .partitionBy(status_col, deal_col)
         .option("header", True)
         .csv(out_dir)
     )

@@ -8,7 +8,7 @@ import pytest
 
 from dealscope.plans import deals, market, valuation
 from dealscope.plans.shared import forget
-from dealscope.sources.tables import read_table
+from dealscope.sources.tables import SCHEMAS, read_table
 
 
 def _rows(df):
@@ -56,3 +56,40 @@ def test_deal_master_overwrites(spark, data_root, tmp_path):
     store_dir = str(tmp_path / "deals")
     first = _rows(deals.deal_master(spark, base, store_dir=store_dir))
     assert _rows(deals.deal_master(spark, base, store_dir=store_dir)) == first
+
+
+def test_every_deal_has_a_path_file_of_its_own(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "odd")
+    out = tmp_path / "paths"
+    returned = valuation.deal_paths(spark, base, out_dir=str(out)).count()
+    files = sorted(out.glob("status=*/file=*/*.csv"))
+    issued = valuation.numbered_deals(valuation.D.valued_deals(valuation.Tables(spark, base)), valuation.config.AS_OF)
+    assert len(files) == len({f.parent for f in files}) == issued.count()
+    days = [f.read_text().splitlines()[1:] for f in files]
+    assert sum(map(len, days)) == returned
+    for lines in days:
+        dates = [line.split(",")[3] for line in lines]
+        assert dates == sorted(set(dates))
+
+
+def test_refresh_values_deals_whose_prices_arrive_later(spark, data_root, tmp_path):
+    source, base = os.path.join(data_root, "sf0.01"), str(tmp_path / "tables")
+    for name in SCHEMAS:
+        table = read_table(spark, source, name)
+        if name == "price_fetches":
+            table = table.where("fetch_id % 2 = 0")
+        table.write.parquet(os.path.join(base, f"{name}.parquet"))
+    store_dir = str(tmp_path / "results")
+    valuation.refresh_returns(spark, base, store_dir=store_dir)
+    rest = read_table(spark, source, "price_fetches").where("fetch_id % 2 = 1")
+    rest.write.mode("append").parquet(os.path.join(base, "price_fetches.parquet"))
+    added = valuation.refresh_returns(spark, base, store_dir=store_dir).count()
+    assert added > 0
+    assert valuation.refresh_returns(spark, base, store_dir=store_dir).count() == 0
+
+
+def test_reports_read_only_their_columns_of_stored_tables(spark, data_root):
+    from dealscope.plans import reports
+
+    plan = reports.return_summary(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().toString()
+    assert "ExistingRDD" not in plan and "FileScan parquet" in plan
