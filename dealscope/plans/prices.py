@@ -8,7 +8,7 @@ fetch id). NaN, which the vendor returns for non-trading days, counts as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import nan_to_null
@@ -25,6 +25,15 @@ def clean_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
+def request_rank() -> Column:
+    """One number that orders requests: microseconds of the fetch time, then the fetch id in 19 digits.
+
+    With it, taking the latest value is a hash aggregate; a struct would force a sort.
+    """
+    micros = F.unix_micros("fetched_at").cast("decimal(19,0)") * F.lit("10000000000000000000").cast("decimal(20,0)")
+    return (micros + F.col("fetch_id")).cast("decimal(38,0)")
+
+
 def consolidate_daily(fetches: DataFrame) -> DataFrame:
     """One row per (code, trade_date) present in any request.
 
@@ -33,11 +42,7 @@ def consolidate_daily(fetches: DataFrame) -> DataFrame:
     backward-adjusted close that day. The aggregation combines map-side, so
     overlapping requests collapse before the shuffle.
     """
-    # One number ranks requests: microseconds of the fetch time, then the fetch id
-    # in 19 digits. With it the aggregate is a hash aggregate; a struct would force a sort.
-    micros = F.unix_micros("fetched_at").cast("decimal(19,0)") * F.lit("10000000000000000000").cast("decimal(20,0)")
-    rank = (micros + F.col("fetch_id")).cast("decimal(38,0)")
-    return clean_fetches(fetches).withColumn("rank", rank).groupBy("code", "trade_date").agg(
+    return clean_fetches(fetches).withColumn("rank", request_rank()).groupBy("code", "trade_date").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("rank"))).alias(c) for c in PRICE_COLUMNS],
         F.max(F.col("close_bwd").isNotNull()).alias("observed"),
     )

@@ -2,15 +2,11 @@
 
 Consolidating a (code, day) keeps, for each close, the value of the latest
 fetched request that has one (ties: larger fetch id). That is a max-by
-aggregate, which can be merged in any order: the state kept per (code, day) is
-each close with the (fetched_at, fetch_id) rank it came from. A late request
-for an earlier window simply wins the days it covers when its rank is higher.
-
-Both stored tables are partitioned by a hash bucket of the code. Each batch
-rewrites only the buckets it touches: the daily table gets the merged state of
-those buckets, and the filled series table gets those tickers' series rebuilt
-from it. Merging is idempotent (the max of the same ranks again), so replaying
-a batch after a failure changes nothing.
+aggregate, which can be merged in any order. So each batch only appends its own
+aggregate to a record, in a folder named by its batch id, and never touches
+what earlier batches stored. The series is built from the whole record when it
+is read. A batch that is replayed after a failure replaces its own folder, so
+nothing is lost or counted twice, wherever the run stopped.
 """
 
 from __future__ import annotations
@@ -19,87 +15,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealscope.plans.prices import PRICE_COLUMNS, clean_fetches, history_from_daily
+from dealscope.plans.prices import PRICE_COLUMNS, clean_fetches, history_from_daily, request_rank
+from dealscope.session import new_store_dir
 from dealscope.sources import store
 
-BUCKETS = 64
 HISTORY_COLUMNS = ["code", "trade_date", *PRICE_COLUMNS, "observed"]
 
 
-def bucket_of(code: F.Column, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(code), F.lit(buckets)).cast("int")
-
-
-def _ranked(fetches: DataFrame) -> DataFrame:
-    """Per (code, day) of a batch: each close with its winning rank, and whether it was observed."""
-    f = clean_fetches(fetches)
-    rank = F.struct("fetched_at", "fetch_id")
-    aggs = []
-    for c in PRICE_COLUMNS:
-        ranked = F.when(F.col(c).isNotNull(), F.struct(rank.alias("r"), F.col(c).alias("v")))
-        aggs.append(F.max(ranked).alias(f"{c}__s"))
-    aggs.append(F.max(F.col("close_bwd").isNotNull()).alias("observed"))
-    return f.groupBy("code", "trade_date").agg(*aggs)
-
-
-def _merge_states(states: DataFrame) -> DataFrame:
-    """Combine state rows of the same (code, day): the highest rank per close wins."""
-    return states.groupBy("bucket", "code", "trade_date").agg(
-        *[F.max(f"{c}__s").alias(f"{c}__s") for c in PRICE_COLUMNS],
+def _latest(rows: DataFrame, rank_of: dict[str, str]) -> DataFrame:
+    """One row per (code, day): each close with the highest rank, that rank, and whether it was observed."""
+    ranked = {c: F.when(F.col(c).isNotNull(), F.col(rank)) for c, rank in rank_of.items()}
+    return rows.groupBy("code", "trade_date").agg(
+        *[F.max_by(c, rank).alias(c) for c, rank in ranked.items()],
+        *[F.max(rank).alias(f"{c}_rank") for c, rank in ranked.items()],
         F.max("observed").alias("observed"),
     )
 
 
-def daily_from_state(state: DataFrame) -> DataFrame:
-    """Consolidated daily rows (code, trade_date, closes, observed) from the kept state."""
-    return state.select("code", "trade_date", *[F.col(f"{c}__s.v").alias(c) for c in PRICE_COLUMNS], "observed")
-
-
-def merge_price_batch(
-    spark: SparkSession, fetches: DataFrame, state_path: str, history_path: str, buckets: int = BUCKETS,
-) -> None:
-    """Fold one batch of fetched rows into the stored state and rebuild the touched series.
-
-    ``buckets`` is fixed for a state folder. A batch rewrites the buckets its
-    tickers hash to, so with many more tickers than a batch carries, more
-    buckets bound the rewrite to those tickers.
-    """
-    new = _ranked(fetches).withColumn("bucket", bucket_of(F.col("code"), buckets))
-    states = new
-    if store.table_exists(spark, state_path):
-        # Only the buckets this batch touches; the semi-join on the partition
-        # column lets dynamic partition pruning skip the other bucket folders.
-        old = spark.read.parquet(state_path).join(new.select("bucket").distinct(), "bucket", "left_semi")
-        states = old.unionByName(new)
-    # Materialized before the state folder it reads from is overwritten. The
-    # overwrite is dynamic, so only the buckets present in the batch are replaced.
-    merged = _merge_states(states).checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
-    series = history_from_daily(daily_from_state(merged)).withColumn("bucket", bucket_of(F.col("code"), buckets))
-    (series.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_path))
+def record_price_batch(fetches: DataFrame, batch_id: int, record_path: str) -> None:
+    """Store the aggregate of one batch of fetched rows in the record."""
+    rows = clean_fetches(fetches).withColumns({"rank": request_rank(), "observed": F.col("close_bwd").isNotNull()})
+    batch = _latest(rows, dict.fromkeys(PRICE_COLUMNS, "rank"))
+    batch.write.mode("overwrite").parquet(store.join_path(record_path, f"batch={batch_id}"))
 
 
 def start_price_consolidation(
-    spark: SparkSession,
-    fetches: DataFrame,
-    state_path: str,
-    history_path: str,
-    checkpoint_location: str,
-    available_now: bool = True,
-    buckets: int = BUCKETS,
+    fetches: DataFrame, record_path: str, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start consolidating a streaming DataFrame of fetched price rows into the stored series."""
+    """Start recording a streaming DataFrame of fetched price rows."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_price_batch(batch.sparkSession, batch, state_path, history_path, buckets)
+        record_price_batch(batch, batch_id, record_path)
 
     writer = fetches.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def stored_price_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The stored filled series: one row per code and calendar day from its first to last trade."""
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+def recorded_price_history(spark: SparkSession, record_path: str) -> DataFrame:
+    """The filled series of all recorded batches: one row per code and calendar day from its first to last trade."""
+    daily = _latest(spark.read.parquet(record_path), {c: f"{c}_rank" for c in PRICE_COLUMNS})
+    daily = store.overwrite_table(daily, store.join_path(new_store_dir(spark, "recorded-prices"), "daily"))
+    return history_from_daily(daily).select(*HISTORY_COLUMNS)

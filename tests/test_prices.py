@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from dealscope.plans import prices
 from dealscope.plans.prices import consolidate_daily, history_from_daily
+from dealscope.sources.tables import read_table
 
 D = dt.date(2016, 3, 1)
 T0 = dt.datetime(2016, 3, 5, 10, 0, 0)
@@ -38,3 +41,18 @@ def test_latest_fetch_wins_ties_by_larger_id_and_nan_is_missing(spark):
     assert hist[("a", D + dt.timedelta(days=1))] == (2.0, False)
     assert hist[("b", D + dt.timedelta(days=1))] == (None, False)
     assert len(hist) == 5
+
+
+def test_recorded_batches_survive_replays_and_half_written_ones(spark, data_root, tmp_path):
+    from dealscope.streaming.prices import record_price_batch, recorded_price_history
+
+    base, record = os.path.join(data_root, "odd"), str(tmp_path / "record")
+    fetches = read_table(spark, base, "price_fetches")
+    even, odd = fetches.where("fetch_id % 2 = 0"), fetches.where("fetch_id % 2 = 1")
+    record_price_batch(even, 0, record)
+    # The run stops while it writes the next batch, of which only a part is there; the stream then replays it.
+    record_price_batch(odd.where("fetch_id % 4 = 1"), 1, record)
+    record_price_batch(odd, 1, record)
+    record_price_batch(odd, 1, record)
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    assert rows(recorded_price_history(spark, record)) == rows(prices.stock_price_history(spark, base))
