@@ -117,6 +117,8 @@ def prices_asof(daily: DataFrame, probes: DataFrame, code_col: str, date_col: st
 def price_overlap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticker days returned with a backward-adjusted close by two or more requests, and whether they disagree."""
     f = clean_fetches(Tables(spark, base_dir).price_fetches).where(F.col("close_bwd").isNotNull())
+    # Dealt out by ticker day once, for both of the groupings below.
+    f = f.repartition("code", "trade_date")
     per_fetch = f.groupBy("code", "trade_date", "fetch_id").agg(
         F.min("close_bwd").alias("bwd_lo"), F.max("close_bwd").alias("bwd_hi"),
         F.min("close").alias("c_lo"), F.max("close").alias("c_hi"),

@@ -261,7 +261,6 @@ def with_rolling_ratio(deals: DataFrame, width: int = 10) -> DataFrame:
     return trailing_mean_complete(numbered, "__seq", "price_ratio", width, "rolling_ratio").drop("__seq")
 
 
-@ordered("issue_date", "code", "amount")
 def rolling_ratio(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, start_year=2014, as_of=config.AS_OF):
     """Trailing mean price ratio over the last ten deals of a cohort from a start year, across boards."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") >= start_year)
@@ -428,7 +427,6 @@ def excess_return_summary(spark, base_dir, term=config.DEFAULT_TERM, pay_method=
     )
 
 
-@ordered(lambda: F.col("total_amount").desc_nulls_last(), "code")
 def issuer_placements(spark, base_dir, as_of=config.AS_OF):
     """Per issuer: placement count, proceeds, first and last issue date, mean nav and valued count."""
     m = load_mart(spark, base_dir, as_of)
@@ -463,7 +461,6 @@ def returns_by_discount_bin(spark, base_dir, term=config.DEFAULT_TERM, pay_metho
     )
 
 
-@ordered("issue_date", "code", "amount")
 def return_distribution(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, start_year=2014, index=None, as_of=config.AS_OF):
     """Per deal of a cohort from a start year: nav, matched index level and growth, rolling ratio."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") >= start_year)
@@ -471,7 +468,6 @@ def return_distribution(spark, base_dir, term=config.DEFAULT_TERM, pay_method=co
     return d.select("code", "amount", "issue_date", "board", "purpose", "nav", "bench_level", "bench_nav", "rolling_ratio")
 
 
-@ordered("issue_date", "code", "amount")
 def discount_distribution(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, start_year=2014, index=None, as_of=config.AS_OF):
     """Per deal of a cohort from a start year: price ratio against the matched index level at issue."""
     d = with_benchmark(_cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") >= start_year), index)

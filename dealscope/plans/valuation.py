@@ -277,7 +277,7 @@ def price_coverage_check(spark: SparkSession, base_dir: str, as_of: dt.date = co
         "__deal", "code", "amount", "issue_date",
         date_spine(F.col("issue_date"), F.col("end_date"), "trade_date", outer=True),
     )
-    present = tables.price_fetches.select("code", "trade_date").distinct().withColumn("__hit", F.lit(1))
+    present = P.daily_prices(tables).select("code", "trade_date").withColumn("__hit", F.lit(1))
     g = days.join(present, ["code", "trade_date"], "left").groupBy("__deal", "code", "amount", "issue_date").agg(
         F.count("trade_date").cast("int").alias("window_days"),
         F.count("__hit").cast("int").alias("covered_days"),
