@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 from struct import pack
@@ -28,9 +29,9 @@ from dealscope.session import ship_package
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a Python worker remembers at a time, and characters encoded at a time.
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 400_000
 PART_CHARS = 1 << 18
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 18
 
 # No match of the split pattern goes on from another character to a space.
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -159,13 +160,18 @@ class Codec:
     """Encoder and decoder for one set of ranks; remembers the ids of words it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.ranks, self.merges = ranks, Merges(ranks)
+        self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.split = regex.compile(pattern).findall
         self.after_space: dict[str, bytes] = {}
 
+    @cached_property
+    def merges(self) -> Merges:
+        """Made when something is encoded first; decoding doesn't need it."""
+        return Merges(self.ranks)
+
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         """Packed ids of texts that no token crosses."""
         ranks = self.ranks
