@@ -167,6 +167,33 @@ def issuance_by_size_with_total(spark, base_dir, term=config.DEFAULT_TERM, pay_m
     return with_weighted_total(groups, "size_bucket")
 
 
+TOTAL_LABEL = "总计"
+
+
+def labelled_issuance_report(spark, base_dir, as_of=config.AS_OF):
+    """Placements by year, month and cohort, to hand out: readable labels, reading order, subtotals of all months and cohorts."""
+    m = load_mart(spark, base_dir, as_of).where(F.col("pay_method").isin(config.PAY_CASH, config.PAY_ASSETS) & F.col("year").isNotNull())
+    by = ["year", "month", "term", "pay_method"]
+    groups = [by, ["year", "month"], ["year", "term", "pay_method"], ["year"]]
+    g = m.groupingSets([[F.col(c) for c in group] for group in groups], *by).agg(
+        F.count(F.lit(1)).alias("n_deals"),
+        rhe(F.sum("amount"), 3).alias("total_amount"),
+        rhe(F.avg("price_ratio"), 3).alias("avg_price_ratio"),
+        rhe(F.avg("nav"), 3).alias("avg_nav"),
+    )
+    # One row per year, month and cohort, so that one task can number them.
+    assets_last = F.col("pay_method") == config.PAY_ASSETS
+    order = Window.orderBy("year", *[c.asc_nulls_last() for c in (F.col("month"), F.col("term"), assets_last)])
+    cohort_label = F.concat(F.col("term").cast("string"), F.lit("年期"), "pay_method", F.lit("定增"))
+    return g.select(
+        F.row_number().over(order).alias("position"),
+        C.year_label("year").alias("year_label"),
+        F.coalesce(C.month_label("month"), F.lit(TOTAL_LABEL)).alias("month_label"),
+        F.coalesce(cohort_label, F.lit(TOTAL_LABEL)).alias("cohort_label"),
+        "n_deals", "total_amount", "avg_price_ratio", "avg_nav",
+    )
+
+
 def _cohort_structs() -> Column:
     return F.array(*[F.struct(F.lit(t).alias("term"), F.lit(m).alias("pay_method")) for t, m in config.FOUR_COHORTS])
 
@@ -511,6 +538,22 @@ SELECT year, count(*) AS n_deals,
 FROM cohort GROUP BY year
 """
 
+LABELLED_ISSUANCE_SQL = f"""
+WITH {MART_CTE}, groups AS (
+    SELECT year, month, term, pay_method, count(*) AS n_deals,
+           round_even(sum(amount) * 1000, 0) / 1000 AS total_amount,
+           round_even(avg(price_ratio) * 1000, 0) / 1000 AS avg_price_ratio,
+           round_even(avg(nav) * 1000, 0) / 1000 AS avg_nav
+    FROM mart WHERE pay_method IN ('现金', '资产') AND year IS NOT NULL
+    GROUP BY GROUPING SETS ((year, month, term, pay_method), (year, month), (year, term, pay_method), (year))
+)
+SELECT CAST(row_number() OVER (ORDER BY year, month NULLS LAST, term NULLS LAST, pay_method = '资产' NULLS LAST) AS INTEGER) AS position,
+       year || '年' AS year_label, coalesce(month || '月', '总计') AS month_label,
+       coalesce(term || '年期' || pay_method || '定增', '总计') AS cohort_label,
+       n_deals, total_amount, avg_price_ratio, avg_nav
+FROM groups
+"""
+
 AMOUNT_BY_YEAR_BOARD_SQL = f"""
 WITH {COHORT_CTE}
 SELECT year, board, sum(amount) AS amount FROM cohort WHERE board IS NOT NULL GROUP BY year, board

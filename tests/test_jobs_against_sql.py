@@ -31,6 +31,7 @@ CASES = {
     "deal_mart": (mart.deal_mart, mart.DEAL_MART_SQL),
     "deal_status_summary": (mart.deal_status_summary, mart.DEAL_STATUS_SUMMARY_SQL),
     "return_summary": (reports.return_summary, reports.RETURN_SUMMARY_SQL),
+    "labelled_issuance_report": (reports.labelled_issuance_report, reports.LABELLED_ISSUANCE_SQL),
     "issuance_summary": (reports.issuance_summary, reports.ISSUANCE_SUMMARY_SQL),
     "amount_by_year_board": (reports.amount_by_year_board, reports.AMOUNT_BY_YEAR_BOARD_SQL),
     "nav_by_year_board": (reports.nav_by_year_board, reports.NAV_BY_YEAR_BOARD_SQL),
