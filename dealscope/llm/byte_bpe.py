@@ -23,13 +23,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.llm.words import texts_of
+from dealscope.llm.words import in_turns, texts_of
 from dealscope.session import ship_package
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a Python worker remembers at a time, and characters encoded at a time.
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 300_000
 PART_CHARS = 1 << 18
 WORDS_AT_ONCE = 1 << 18
 
@@ -246,7 +246,7 @@ def encode_documents(spark: SparkSession, documents: DataFrame, rank_file: str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load()
-        for batch in batches:
+        for batch in in_turns(batches):
             ids = pa.array(codec.encode([t.decode() for t in texts_of(batch["text"])]), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
@@ -263,7 +263,7 @@ def decode_documents(spark: SparkSession, encoded: DataFrame, rank_file: str) ->
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load()
-        for batch in batches:
+        for batch in in_turns(batches):
             found = pa.array([codec.decode(x.as_py() or b"") for x in batch["ids"]], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "bytes"])
 

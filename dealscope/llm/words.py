@@ -20,6 +20,13 @@ def texts_of(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def in_turns(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that less of a large batch is held in several forms at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def slices(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
     """The text in parts of about ``size`` bytes, cut in front of ASCII white space only."""
     at = 0
