@@ -94,7 +94,8 @@ def scan_secrets(
 
     ``documents`` has ``doc_id``, ``text`` and ``source`` (the path or origin); other columns are ignored. ``labelled`` has
     reviewed findings: ``found``, ``before``, ``after``, ``source`` and ``label`` (1 for a secret). Without it, the forest
-    learns from the findings whose form leaves no doubt. It is trained on about ``training_findings`` of them.
+    learns from the findings whose form leaves no doubt. It is trained on about
+    ``training_findings`` of them, up to half of them secrets.
 
     Returns a row per candidate: ``key`` (of the row it is in), ``doc_id``, ``place`` and ``start`` (its number and first
     character in the text, from 0), ``found``, ``score`` and ``is_secret`` (a score of 0.5 or more). Null and empty texts
@@ -103,17 +104,24 @@ def scan_secrets(
     documents = documents.select("doc_id", "source", "text")
     findings = stored(spark, describe_findings(documents, find_candidates(documents)), "secret-findings")
     examples = label_clear_cases(findings) if labelled is None else describe_findings(documents, labelled)
-    examples = examples.where("label is not null").select(*FEATURES, "label", F.xxhash64("found", "before", "after").alias("draw"))
-    counts = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        score = F.lit(next(iter(counts), 0.0))
-        judged = findings.withColumn("score", score)
+    # Copies of a finding are one example that counts as often as they occur.
+    examples = examples.where("label is not null").groupBy(*FEATURES, "label", F.xxhash64("found", "before", "after").alias("draw"))
+    examples = stored(spark, examples.agg(F.count(F.lit(1)).alias("copies")), "secret-examples")
+    sizes = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
+    # Each label has its own rate, as secrets can be far rarer than harmless findings, and gets its weight back by it.
+    chance = F.lit(1.0)
+    for label, size in sizes.items():
+        chance = F.when(F.col("label") == label, min(1.0, training_findings / 2 / size)).otherwise(chance)
+    sample = examples.withColumn("chance", chance).where(F.pmod("draw", F.lit(1_000_003)) / 1_000_003 < F.col("chance"))
+    sample = sample.withColumn("weight", F.col("copies") / F.col("chance"))
+    drawn = [row["label"] for row in sample.select("label").distinct().collect()]
+    if len(drawn) < 2:
+        judged = findings.withColumn("score", F.lit(drawn[0] if drawn else 0.0))
     else:
-        # A bounded sample in a fixed order, so that runs over the same findings grow the same trees.
-        chance = min(1.0, training_findings / sum(counts.values()))
-        sample = examples.where(F.pmod("draw", F.lit(1_000_003)) / 1_000_003 < chance).coalesce(1).sortWithinPartitions("draw")
+        # A fixed order, so that runs over the same findings grow the same trees.
+        sample = sample.coalesce(1).sortWithinPartitions("draw")
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=6, seed=11).fit(vectors.transform(sample))
+        forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=trees, maxDepth=6, seed=11).fit(vectors.transform(sample))
         judged = forest.transform(vectors.transform(findings)).withColumn("score", vector_to_array("probability")[1])
     return judged.select("key", "doc_id", "place", "start", "found", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
