@@ -16,8 +16,28 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.tables import stored
 
+#: Names that values are given to: "pass" and "auth" are words of their own there, not parts of "compass" or "author".
+_NAME = (
+    r"(?:(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?)"
+    r"|(?<![A-Za-z])(?i:pass|auth)|(?<=[a-z])(?:Pass|Auth))(?:[_-][A-Za-z0-9_-]{0,20})?"
+)
+#: What stands between the name and its value, but for a quote in front of the value.
+_GIVEN = _NAME + r"[\"']?\s{0,3}(?:[:=]?=|:|=>)\s{0,3}"
+#: A value without quotes ends at white space, at the next parameter of a URL, and before closing punctuation.
+_BARE = r"(?:[^\s&,;.)\]}>\"'`]++|[&,;.)\]}>\"'`]++(?<!&(?=[\w.-]{1,40}=))(?=[^\s&,;.)\]}>\"'`])){1,200}+"
+#: Values given to a credential's name, whatever their length and signs. The first look back is short, as it is made everywhere.
+ASSIGNED_VALUE = (
+    rf"(?<=[=:>\s\"'])(?<=[=:>]\s{{0,3}}[\"']?)(?:(?<={_GIVEN}\")[^\"\n]{{1,200}}(?=\")|(?<={_GIVEN}')[^'\n]{{1,200}}(?=')"
+    rf"|(?<={_GIVEN}[\"']?)(?![=:>\s\"']){_BARE})"
+)
+#: The password in a URL, up to the last @ before its path.
+URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]{1,200}(?=@)"
 #: Strings of 8 characters or more with a digit, or of 16 or more.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{8,}|[A-Za-z0-9+/_-]{16,})"
+KEY_LIKE = r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{8,}|[A-Za-z0-9+/_-]{16,})"
+CANDIDATE = f"(?:{ASSIGNED_VALUE}|{URL_PASSWORD}|{KEY_LIKE})"
+#: Marks to fill in and names of variables stand for a value, and so do calls and words of code outside quotes.
+PLACEHOLDER = r"^(?:\$[({].*|\$[A-Z_][A-Z0-9_]*|<[A-Za-z][A-Za-z _-]*>?|\{\{.*|%[A-Z_]+%|%s)$"
+CODE = r"^(?:[A-Za-z_][A-Za-z0-9_.]*[(\[].*|(?:self|this|os|process|config|settings)\..*|(?i:none|null|nil|true|false|str|string|undefined))$"
 CONTEXT_CHARS = 40
 CREDENTIAL_WORD = r"(?i)(?:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential)"
 #: Paths whose files hold made-up values more often than real ones.
@@ -27,6 +47,7 @@ PROVIDER_KEY = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z
 DICTIONARY_COUNT = 20
 FEATURES = [
     "length", "runs", "runs_by_length", "digits", "upper", "word_coverage", "sample_path", "assigned", "credential_before", "quoted",
+    "reference",
 ]
 REDACTED = "[secret]"
 
@@ -65,25 +86,30 @@ def describe_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     length, runs = F.length("found").cast("double"), count("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")
     coverage = _word_coverage(documents, findings).withColumnRenamed("found", "covered")
     described = findings.join(coverage, F.col("found") == F.col("covered"), "left").drop("covered")
+    quoted = flag(F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']"))
     return described.withColumns({
         "length": length, "runs": runs, "runs_by_length": runs / length, "digits": count("[0-9]") / length, "upper": count("[A-Z]") / length,
         "word_coverage": F.coalesce("word_coverage", F.lit(0.0)),
         "sample_path": flag(F.col("source").rlike(SAMPLE_PATH)),
-        "assigned": flag(F.col("before").rlike(r"[=:]\s*[\"']?$")),
-        "credential_before": flag(F.col("before").rlike(CREDENTIAL_WORD + r"\S*\s*[=:]?\s*[\"']?$")),
-        "quoted": flag(F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")),
+        "assigned": flag(F.col("before").rlike(r"(?:[=:]|=>)\s*[\"']?$")),
+        "credential_before": flag(F.col("before").rlike(CREDENTIAL_WORD + r"\S*\s*(?:=>|[=:]{0,2})\s*[\"']?$|://[^\s/:@]*:$")),
+        "quoted": quoted,
+        "reference": flag(F.col("found").rlike(PLACEHOLDER) | ((quoted == 0) & F.col("found").rlike(CODE))),
     })
 
 
 def label_clear_cases(findings: DataFrame) -> DataFrame:
     """Add ``label`` where the form of a finding leaves no doubt, else null.
 
-    1 for keys in a provider's format, and for mixed strings that are assigned to a credential word. 0 for mere
-    numbers, like those of phones and cards, and for mere words.
+    1 for keys in a provider's format, and for values given to a credential's name. 0 for mere numbers, like those of
+    phones and cards, for mere words, and for references to a value. A number given to a credential's name can be
+    either, and so can a quoted common word; an unquoted one is prose.
     """
-    mixed = F.col("found").rlike("[0-9]") & F.col("found").rlike("[A-Za-z]")
-    secret = F.col("found").rlike(PROVIDER_KEY) | (mixed & (F.col("assigned") == 1) & (F.col("credential_before") == 1))
-    harmless = F.col("found").rlike(r"^[0-9+/_-]+$") | F.col("found").rlike(r"^[A-Za-z]?[a-z]+$")
+    given, number, word = (F.col("assigned") == 1) & (F.col("credential_before") == 1), r"^[0-9+/_-]+$", r"^[A-Za-z]?[a-z]+$"
+    common = F.col("found").rlike(word) & (F.col("word_coverage") == 1)
+    doubtful = F.col("found").rlike(number) | common | (F.col("reference") == 1)
+    secret = F.col("found").rlike(PROVIDER_KEY) | (given & ~doubtful)
+    harmless = (F.col("reference") == 1) | (~given & F.col("found").rlike(f"{number}|{word}")) | (given & common & (F.col("quoted") == 0))
     return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0))
 
 
