@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import byte_bpe, fingerprints, language, mixing, pseudo_likelihood, secret_scan, shingle_join, token_counts, toxicity, vector_duplicates
+from dealscope.llm import byte_bpe, fingerprints, language, mixing, pseudo_likelihood, secret_scan, shingle_join, token_alignment, token_counts, toxicity, vector_duplicates
 
 #: Tokens that a model's context holds.
 CONTEXT_TOKENS = 2048
@@ -100,3 +100,11 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    files = map(_tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_documents(spark, _table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select(F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
