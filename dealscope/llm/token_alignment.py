@@ -18,7 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,9 +32,10 @@ from dealscope.llm.words import in_turns
 from dealscope.session import ship_package
 
 #: Words whose alignment a Python worker remembers at a time, and characters of a text read at a time.
-WORDS_REMEMBERED = 300_000
+WORDS_REMEMBERED = 200_000
 PART_CHARS = 1 << 18
 WORDS_AT_ONCE = 2000
+COUNTED_BYTES = 1 << 23
 #: A link as one number: the first tokenizer's id above these bits, the second's below.
 ID_BITS = 24
 
@@ -182,14 +183,29 @@ def _aligner(spark: SparkSession, byte_level_file: str, piece_file: str):
     return load
 
 
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of a task's texts with their counts; they are summed up whenever enough have gathered."""
+    codes, n = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    waiting, size = [], 0
+    for batch in chain(in_turns(batches, 200), [None]):
+        if batch:
+            waiting += [links.as_py() for links in batch["links"]]
+            size += batch["links"].nbytes
+        if size > COUNTED_BYTES or not batch:
+            new, times = np.unique(unpacked(b"".join(waiting)), return_counts=True)
+            codes, place = np.unique(np.append(codes, new), return_inverse=True)
+            n = np.bincount(place, weights=np.append(n, times), minlength=len(codes)).astype(np.int64)
+            waiting, size = [], 0
+    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["link", "n"])
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in all texts: ``link`` and ``n``, a row per pair.
 
     A link is a number: the first tokenizer's id times 2^24, plus the second's.
     """
-    each = F.explode(F.transform(F.sequence(F.lit(1), F.octet_length("links"), F.lit(6)), lambda at: F.substring("links", at, 6)))
-    pairs = aligned.where(F.octet_length("links") > 0).select(each.alias("pair"))
-    return pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).select(F.conv(F.hex("pair"), 16, 10).cast("long").alias("link"), "n")
+    counted = aligned.select("links").mapInArrow(_count_links, "link long, n long")
+    return counted.groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def align_documents(spark: SparkSession, documents: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
