@@ -1,4 +1,4 @@
-"""Row numbers and trailing windows over a global order, without a one-partition window.
+"""Row numbers, trailing windows and running products over a global order, without a one-partition window.
 
 ``row_number()`` over a window with no partition key (or a few hot keys) runs
 in a single task. Here rows are first counted per (group, first order column),
@@ -77,3 +77,18 @@ def trailing_mean_complete(
     n_vals = F.count(F.col(value_col)).over(w)
     mean = F.when((n_rows == width) & (n_vals == width), F.avg(F.col(value_col)).over(w))
     return rows.withColumn(name, mean).where(F.col("__own")).drop("__blk", "__own")
+
+
+def running_product(df: DataFrame, order_col: str, value_col: str, name: str, block: Column) -> DataFrame:
+    """Add ``name``: the product of ``value_col`` from the first row to this one, in ``order_col`` order.
+
+    ``block`` cuts the rows into blocks that follow each other in the same order. Products run inside each block, times
+    the product of all earlier blocks, which comes from a small table with one row per block. Null values count as 1.
+    """
+    rows = df.withColumn("__block", block)
+    totals = rows.groupBy("__block").agg(F.product(F.coalesce(value_col, F.lit(1.0))).alias("__total"))
+    before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("__block", F.coalesce(F.product("__total").over(before), F.lit(1.0)).alias("__carried"))
+    inside = Window.partitionBy("__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    product = F.product(F.coalesce(value_col, F.lit(1.0))).over(inside) * F.col("__carried")
+    return rows.join(carried, "__block").select(*df.columns, product.alias(name))

@@ -128,6 +128,47 @@ def offering_reconciliation(spark: SparkSession, base_dir: str, store_dir: str |
     return store.overwrite_table(out, store.join_path(store_dir, "offering_quarantine"))
 
 
+def recover_pairs(terms: DataFrame, executions: DataFrame) -> DataFrame:
+    """Deals whose sheet rows don't join because exactly one of them lacks a readable issue date.
+
+    Rows that join in full are left out first. The rest pair up on code and amount. A pair is ``sure`` if neither
+    row is in another one, which follows from how many rows of either sheet, with and without a date, share a key.
+    """
+    t, e = _terms(terms), _executions(executions)
+    t_keys, e_keys = (rows.select(*DEAL_KEY).distinct() for rows in (t, e))
+    t = t.join(e_keys, store.null_safe_key(t, e_keys, DEAL_KEY), "left_anti")
+    e = e.join(t_keys, store.null_safe_key(e, t_keys, DEAL_KEY), "left_anti")
+
+    def in_key(rows: DataFrame, sheet: str) -> DataFrame:
+        """Rows of each key with and without a date."""
+        return rows.where("amount is not null").groupBy("code", "amount").agg(
+            F.count("issue_date").alias(f"{sheet}_dated"), F.count_if(F.col("issue_date").isNull()).alias(f"{sheet}_undated")
+        )
+
+    rivals = in_key(t, "terms").join(in_key(e, "executions"), ["code", "amount"])
+    e = e.withColumnRenamed("issue_date", "e_issue_date")
+    pairs = t.join(e, ["code", "amount"]).where(F.col("issue_date").isNull() != F.col("e_issue_date").isNull()).join(rivals, ["code", "amount"])
+    no_terms_date = F.col("issue_date").isNull()
+    sure = F.when(no_terms_date, (F.col("terms_undated") == 1) & (F.col("executions_dated") == 1)).otherwise(
+        (F.col("terms_dated") == 1) & (F.col("executions_undated") == 1)
+    )
+    issued = F.coalesce("issue_date", "e_issue_date")
+    return pairs.select(
+        "code", "amount", issued.alias("issue_date"), "unlock_date",
+        C.lockup_term(issued, "unlock_date").alias("term"),
+        C.price_ratio("issue_price", "issue_close").alias("price_ratio"),
+        F.coalesce("pay_method", F.lit(config.PAY_UNKNOWN)).alias("pay_method"),
+        F.when(no_terms_date, "terms").otherwise("executions").alias("missing_in"),
+        sure.alias("sure"),
+    )
+
+
+def recover_unmatched_deals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Placements that the join of the two sheets loses because one sheet lacks the issue date."""
+    tables = Tables(spark, base_dir)
+    return recover_pairs(tables.offering_terms, tables.offering_executions)
+
+
 def term_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deals and proceeds by rounded lock-up term over all terms, NULL term as its own row."""
     d = deals_of(Tables(spark, base_dir))
@@ -232,3 +273,26 @@ WHERE (sheet = 'terms' AND NOT EXISTS (
           SELECT 1 FROM terms_keys k WHERE k.code IS NOT DISTINCT FROM r.code
              AND k.amount IS NOT DISTINCT FROM r.k_amount AND k.issue_date IS NOT DISTINCT FROM r.k_date)))
 """
+
+RECOVER_UNMATCHED_DEALS_SQL = f"""
+WITH {DEALS_CTE},
+lone_terms AS (
+    SELECT row_number() OVER () AS t_id, * FROM t WHERE NOT EXISTS (
+        SELECT 1 FROM e WHERE e.code = t.code AND e.amount IS NOT DISTINCT FROM t.amount AND e.issue_date IS NOT DISTINCT FROM t.issue_date)
+),
+lone_executions AS (
+    SELECT row_number() OVER () AS e_id, * FROM e WHERE NOT EXISTS (
+        SELECT 1 FROM t WHERE e.code = t.code AND e.amount IS NOT DISTINCT FROM t.amount AND e.issue_date IS NOT DISTINCT FROM t.issue_date)
+),
+pairs AS (
+    SELECT t.code, t.amount, coalesce(t.issue_date, e.issue_date) AS issue_date, t.unlock_date, t.issue_price, e.issue_close,
+           e.pay_method, t.issue_date IS NULL AS no_terms_date,
+           count(*) OVER (PARTITION BY t_id) = 1 AND count(*) OVER (PARTITION BY e_id) = 1 AS sure
+    FROM lone_terms t JOIN lone_executions e
+      ON t.code = e.code AND t.amount = e.amount AND (t.issue_date IS NULL) <> (e.issue_date IS NULL)
+)
+SELECT code, amount, issue_date, unlock_date, CAST(round((unlock_date - issue_date) / 365.0) AS INTEGER) AS term,
+       CASE WHEN issue_close = 0 THEN NULL ELSE issue_price / issue_close END AS price_ratio, coalesce(pay_method, '未知') AS pay_method,
+       CASE WHEN no_terms_date THEN 'terms' ELSE 'executions' END AS missing_in, sure
+FROM pairs
+"""

@@ -40,7 +40,7 @@ def build_mart(tables: Tables, valued: DataFrame, released: DataFrame) -> DataFr
 def mart_of(tables: Tables, as_of: dt.date = config.AS_OF, start: dt.date = config.CALENDAR_START) -> DataFrame:
     """The mart of a folder's tables, materialized once per session."""
     return reuse(
-        tables.spark, ("mart", tables.base_dir, start, as_of),
+        tables.spark, ("mart", tables.base_dir, tables.known_by, start, as_of),
         lambda: build_mart(tables, V.valuation(tables, start, as_of), tables.released_returns),
     )
 

@@ -50,12 +50,12 @@ def consolidate_daily(fetches: DataFrame) -> DataFrame:
 
 def daily_prices(tables: Tables) -> DataFrame:
     """Consolidated (code, trade_date) prices of a folder's tables, materialized once per session."""
-    return reuse(tables.spark, ("daily_prices", tables.base_dir), lambda: consolidate_daily(tables.price_fetches))
+    return reuse(tables.spark, ("daily_prices", tables.base_dir, tables.known_by), lambda: consolidate_daily(tables.price_fetches))
 
 
 def price_history(tables: Tables) -> DataFrame:
     """The filled daily series of a folder's tables, materialized once per session."""
-    return reuse(tables.spark, ("price_history", tables.base_dir), lambda: history_from_daily(daily_prices(tables)))
+    return reuse(tables.spark, ("price_history", tables.base_dir, tables.known_by), lambda: history_from_daily(daily_prices(tables)))
 
 
 def history_from_fetches(fetches: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def stock_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def last_trade_days(tables: Tables) -> DataFrame:
     """Each ticker's last trade date in the vendor rows (one small row per ticker), once per session."""
     return reuse(
-        tables.spark, ("last_trade_days", tables.base_dir),
+        tables.spark, ("last_trade_days", tables.base_dir, tables.known_by),
         lambda: daily_prices(tables).groupBy("code").agg(F.max("trade_date").alias("last_day")),
     )
 

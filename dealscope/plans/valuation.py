@@ -14,6 +14,7 @@ recomputed one. Locked results are rebuilt on every run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def value_deals(
 def valuation(tables: Tables, start: dt.date = config.CALENDAR_START, as_of: dt.date = config.AS_OF) -> DataFrame:
     """Every valued deal with status, issue-day levels and returns, materialized once per session."""
     return reuse(
-        tables.spark, ("valuation", tables.base_dir, start, as_of),
+        tables.spark, ("valuation", tables.base_dir, tables.known_by, start, as_of),
         lambda: value_deals(
             D.valued_deals(tables), P.price_history(tables), P.last_trade_days(tables),
             M.panel_of(tables, start, as_of), start, as_of,
@@ -231,6 +232,35 @@ def refresh_returns(spark: SparkSession, base_dir: str, as_of: dt.date = config.
     return refresh_store(spark, Tables(spark, base_dir), store_dir, as_of)
 
 
+def refresh_in_turn(spark: SparkSession, base_dir: str, store_dir: str, runs: Sequence[tuple[dt.date, dt.datetime | None]]) -> DataFrame:
+    """Refresh the stored results once per run, and return the released table with the run that appended each row.
+
+    A run has a valuation date and the time by which its vendor prices had been fetched (None: all).
+    Rows that were there before the first run have ``run`` 0.
+    """
+    released_path = store.join_path(store_dir, "released_returns")
+    released = store.seed_table(spark, Tables(spark, base_dir).released_returns.select(*RESULT_COLUMNS), released_path)
+    last_seqs = [released.agg(F.max("seq")).first()[0]]
+    for as_of, known_by in runs:
+        refresh_store(spark, Tables(spark, base_dir, known_by), store_dir, as_of)
+        last_seqs.append(spark.read.parquet(released_path).agg(F.max("seq")).first()[0])
+    # Each run numbers its rows after all that were stored before it.
+    earlier = [F.when(F.col("seq") > last, 1).otherwise(0) if last is not None else F.lit(1) for last in last_seqs[:-1]]
+    return spark.read.parquet(released_path).select(sum(earlier, F.lit(0)).cast("int").alias("run"), *RESULT_COLUMNS)
+
+
+def refresh_returns_twice(
+    spark: SparkSession, base_dir: str, earlier: dt.date = dt.date(2016, 6, 30), as_of: dt.date = config.AS_OF, store_dir: str | None = None
+) -> DataFrame:
+    """Refresh the stored results as on an earlier date, then again with a later date and the prices that came since.
+
+    Shows that the second run keeps what the first one stored, and adds deals that unlocked in between
+    or that only the new prices can value.
+    """
+    known_by = dt.datetime.combine(earlier + dt.timedelta(days=1), dt.time())
+    return refresh_in_turn(spark, base_dir, store_dir or new_store_dir(spark, "refresh"), [(earlier, known_by), (as_of, None)])
+
+
 # ---------------------------------------------------------------- audits
 
 
@@ -336,6 +366,8 @@ def paths_of(
     )
 
 
+#: Columns of a deal's own path file.
+FILE_COLUMNS = ["date", *P.PRICE_COLUMNS, "issue_price", "nav", "nav_fwd", *BENCH]
 PATH_COLUMNS = ["code", "amount", "issue_date", "date", "status", *P.PRICE_COLUMNS, "issue_price", "nav", "nav_fwd", *BENCH]
 
 
@@ -356,10 +388,31 @@ def deal_paths(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS_OF
     # Stored once: the per-deal files and the returned rows come from the same paths.
     paths = paths_of(tables, deals, as_of, keep=("file",)).select(*PATH_COLUMNS, "file")
     paths = store.overwrite_table(paths, store.join_path(root, "days"))
-    store.write_per_deal_csv(paths, out_dir or store.join_path(root, "deal_paths"), "status", "file")
+    store.write_csv_files(paths.select("status", "file", *FILE_COLUMNS), out_dir or store.join_path(root, "deal_paths"), "status", "file", "date")
     return paths.drop("file")
 
 
+def deal_paths_csv_layout(spark: SparkSession, base_dir: str, as_of: dt.date = config.AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the daily path files of all valued deals, and list them as they are found in the output folder.
+
+    Files are named ``<status>/<number>-<code>.csv``. Each row has a file's path, header line, number of days,
+    first and last day and last nav, read from the file.
+    """
+    out_dir = out_dir or store.join_path(new_store_dir(spark, "paths"), "deal_paths")
+    deal_paths(spark, base_dir, as_of, out_dir)
+    files = spark.read.schema("value string").text(store.join_path(out_dir, "*", "*.csv"), wholetext=True)
+    lines = F.split(F.rtrim("value", F.lit("\n")), "\n")
+    first, last = (F.split(F.element_at("lines", i), ",") for i in (2, -1))
+    return files.select(F.substring_index("_metadata.file_path", "/", -2).alias("path"), lines.alias("lines")).select(
+        "path",
+        F.col("lines")[0].alias("header"),
+        (F.size("lines") - 1).cast("long").alias("n_days"),
+        first[0].cast("date").alias("first_date"),
+        last[0].cast("date").alias("last_date"),
+        F.nullif(last[FILE_COLUMNS.index("nav")], F.lit("")).cast("double").alias("last_nav"),
+    )
+
+
 def excess_paths_of(tables: Tables, deals: DataFrame, as_of: dt.date = config.AS_OF, start: dt.date = config.CALENDAR_START) -> DataFrame:
     """Per deal and day held: nav, the growth of the deal's own board index since issue, and their difference.
 
@@ -656,3 +709,37 @@ growth AS (
 )
 SELECT code, amount, issue_date, date, status, board, nav, bench_growth, nav - bench_growth AS excess FROM growth
 """
+
+_REFRESH_BODY = REFRESH_RETURNS_SQL.strip().removeprefix("WITH")
+_RESULTS = ", ".join(RESULT_COLUMNS)
+
+REFRESH_RETURNS_TWICE_SQL = f"""
+WITH first_run AS MATERIALIZED (
+    WITH price_fetches AS (SELECT * FROM main.price_fetches WHERE fetched_at < TIMESTAMP '2016-07-01'),
+    {_REFRESH_BODY.replace("2016-10-31", "2016-06-30")}
+),
+second_run AS MATERIALIZED (
+    WITH released_returns AS (
+        SELECT {_RESULTS} FROM main.released_returns UNION ALL SELECT {_RESULTS} FROM first_run
+    ),
+    {_REFRESH_BODY}
+)
+SELECT 0 AS run, {_RESULTS} FROM main.released_returns
+UNION ALL SELECT 1, {_RESULTS} FROM first_run
+UNION ALL SELECT 2, {_RESULTS} FROM second_run
+"""
+
+DEAL_PATHS_CSV_LAYOUT_SQL = f"""
+WITH {PATHS_CTE},
+numbered AS (
+    SELECT deal_id, status || '/' || (row_number() OVER (
+               PARTITION BY status ORDER BY issue_date, code, amount NULLS LAST, unlock_date NULLS LAST, price_ratio NULLS LAST) - 1)
+           || '-' || regexp_replace(code, '[^A-Za-z0-9._-]', '_', 'g') || '.csv' AS path
+    FROM deal_rows WHERE issue_date <= DATE '2016-10-31'
+)
+SELECT n.path, '{",".join(FILE_COLUMNS)}' AS header, count(*) AS n_days, min(p.date) AS first_date, max(p.date) AS last_date,
+       max(CASE WHEN p.date = p.end_date THEN p.nav END) AS last_nav
+FROM numbered n JOIN (
+    SELECT *, max(date) OVER (PARTITION BY deal_id) AS end_date FROM paths
+) p USING (deal_id) GROUP BY n.path
+"""

@@ -10,11 +10,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+#: Files that are renamed at the same time; each waits for the file system, not for this process.
+RENAMES_AT_ONCE = 16
+
 
 def null_safe_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition on keys where NULL matches NULL."""
@@ -79,22 +84,41 @@ def seed_table(spark: SparkSession, source: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_per_deal_csv(paths: DataFrame, out_dir: str, status_col: str, deal_col: str) -> str:
-    """Write each deal's rows to its own CSV file, in one folder per status.
+def write_csv_files(rows: DataFrame, out_dir: str, folder_col: str, file_col: str, order_col: str) -> None:
+    """Write rows to ``<folder>/<file>.csv`` under ``out_dir``, as two columns name them; replaces what is there.
 
-    ``deal_col`` names a deal and must differ between deals of one status. Rows are
-    shuffled so that each deal lands in one task, which then writes exactly one file
-    for it under ``<status_col>=<s>/<deal_col>=<name>/``, its days in order.
+    Rows are dealt out by file, so that one task writes all of a file in order. Spark names the files itself and commits
+    them once all tasks are done, so a retried task leaves nothing behind. Only then are they given their names.
+    Names hold letters, digits, ``.``, ``_`` and ``-``.
     """
     (
-        paths.repartition(status_col, deal_col)
-        .sortWithinPartitions(status_col, deal_col, "date")
+        rows.repartition(folder_col, file_col)
+        .sortWithinPartitions(folder_col, file_col, order_col)
         .write.mode("overwrite")
-        .partitionBy(status_col, deal_col)
+        .partitionBy(folder_col, file_col)
+        .option("partitionOverwriteMode", "static")
         .option("header", True)
         .csv(out_dir)
     )
-    return out_dir
+    spark = rows.sparkSession
+    new_path, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    fs = new_path(out_dir).getFileSystem(conf)
+
+    def name_file(status: JavaObject) -> None:
+        path = status.getPath()
+        folder, name = (part.partition("=")[2] for part in str(path.getParent()).split("/")[-2:])
+        if not fs.rename(path, new_path(f"{out_dir}/{folder}/{name}.csv")):
+            raise OSError(f"could not give {path} its name")
+
+    written = [found.getPath() for found in fs.globStatus(new_path(f"{out_dir}/{folder_col}=*"))]
+    for folder in written:
+        fs.mkdirs(new_path(f"{out_dir}/{folder.getName().partition('=')[2]}"))
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        for folder in written:
+            list(pool.map(name_file, fs.globStatus(new_path(f"{folder}/*/part-*"))))
+    # Emptied folders of the write above.
+    for folder in written:
+        fs.delete(folder, True)
 
 
 def join_path(*parts: str) -> str:

@@ -6,9 +6,11 @@ Parquet readers can prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _D, _DT, _TS, _L, _I, _B = (
@@ -90,13 +92,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one folder, read lazily by name."""
+    """The input tables of one folder, read lazily by name.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``known_by``, vendor prices are those that had been fetched before that time, so a job can
+    be run on the tables as they were then.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, known_by: dt.datetime | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.known_by = known_by
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
+            table = read_table(self.spark, self.base_dir, name)
+            if name == "price_fetches" and self.known_by:
+                return table.where(F.col("fetched_at") < F.lit(str(self.known_by)).cast("timestamp"))
+            return table
         raise AttributeError(name)

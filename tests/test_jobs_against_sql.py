@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from dealscope.plans import attribution, deals, market, mart, prices, reports, valuation
+from dealscope.plans import attribution, deals, market, mart, portfolio, prices, reports, valuation
 from dealscope.plans.shared import forget
 
 INPUTS = [
@@ -83,6 +83,11 @@ CASES = {
     "offering_reconciliation": (deals.offering_reconciliation, deals.OFFERING_RECONCILIATION_SQL),
     "refresh_returns": (valuation.refresh_returns, valuation.REFRESH_RETURNS_SQL),
     "deal_excess_paths": (valuation.deal_excess_paths, valuation.DEAL_EXCESS_PATHS_SQL),
+    "recover_unmatched_deals": (deals.recover_unmatched_deals, deals.RECOVER_UNMATCHED_DEALS_SQL),
+    "refresh_returns_twice": (valuation.refresh_returns_twice, valuation.REFRESH_RETURNS_TWICE_SQL),
+    "deal_paths_csv_layout": (valuation.deal_paths_csv_layout, valuation.DEAL_PATHS_CSV_LAYOUT_SQL),
+    "placement_fund_index": (portfolio.placement_fund_index, portfolio.PLACEMENT_FUND_INDEX_SQL),
+    "lockup_overhang": (portfolio.lockup_overhang, portfolio.LOCKUP_OVERHANG_SQL),
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -61,17 +62,34 @@ def test_deal_master_overwrites(spark, data_root, tmp_path):
 def test_every_deal_has_a_path_file_of_its_own(spark, data_root, tmp_path):
     base = os.path.join(data_root, "odd")
     out = tmp_path / "paths"
-    returned = valuation.deal_paths(spark, base, out_dir=str(out)).count()
-    files = sorted(out.glob("status=*/file=*/*.csv"))
     issued = valuation.numbered_deals(valuation.D.valued_deals(valuation.Tables(spark, base)), valuation.config.AS_OF)
-    assert len(files) == len({f.parent for f in files}) == issued.count()
+    for _ in range(2):  # a second run replaces the files of the first
+        returned = valuation.deal_paths(spark, base, out_dir=str(out)).count()
+        files = sorted(out.glob("**/*.csv"))
+        assert {f.parent.name for f in files} == {"released", "locked"} == {d.name for d in out.iterdir() if d.is_dir()}
+        for status in ("released", "locked"):
+            numbers = sorted(int(f.name.split("-")[0]) for f in files if f.parent.name == status)
+            assert numbers == list(range(len(numbers)))
+        assert len(files) == issued.count()
+        (out / "locked" / "999-stale.csv").write_text("left by an earlier run")
     days = [f.read_text().splitlines()[1:] for f in files]
     assert sum(map(len, days)) == returned
     for lines in days:
-        dates = [line.split(",")[3] for line in lines]
+        dates = [line.split(",")[0] for line in lines]
         assert dates == sorted(set(dates))
 
 
+def test_later_refresh_keeps_what_an_earlier_one_stored(spark, data_root, tmp_path):
+    base, store_dir = os.path.join(data_root, "sf0.01"), str(tmp_path / "results")
+    runs = [(dt.date(2016, 6, 30), dt.datetime(2016, 7, 1)), (dt.date(2016, 10, 31), None)]
+    first = _rows(valuation.refresh_in_turn(spark, base, store_dir, runs[:1]).drop("run"))
+    both = valuation.refresh_in_turn(spark, base, str(tmp_path / "both"), runs)
+    assert {r.run for r in both.collect()} == {0, 1, 2}
+    assert _rows(both.where("run < 2").drop("run")) == first
+    again = valuation.refresh_in_turn(spark, base, str(tmp_path / "both"), runs[1:])
+    assert _rows(again.drop("run")) == _rows(both.drop("run"))
+
+
 def test_refresh_values_deals_whose_prices_arrive_later(spark, data_root, tmp_path):
     source, base = os.path.join(data_root, "sf0.01"), str(tmp_path / "tables")
     for name in SCHEMAS:
