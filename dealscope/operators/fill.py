@@ -24,16 +24,13 @@ def fill_forward(
     date_col: str,
     value_cols: Sequence[str],
     order_cols: Sequence[str] = (),
-    observations: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each value column by its last non-null value on or before the row.
 
     Rows are ordered by ``date_col`` and then ``order_cols`` within each series
     given by ``keys``; NULL keys form a series of their own. Leading gaps stay
     NULL. Rows with a NULL date are returned with NULL values. Other columns pass
-    through unchanged. ``observations`` may give the table that the values come
-    from, with a row on the first and last day of each series of ``df``; ``df``,
-    which has the gaps too, is then computed only once.
+    through unchanged.
     """
     keys = list(keys)
     order = [F.col(date_col)] + [F.col(c) for c in order_cols]
@@ -51,7 +48,7 @@ def fill_forward(
     )
 
     # Last value of each month, then the value carried out of it into the months after it.
-    dated = (df if observations is None else observations).where(F.col(date_col).isNotNull()).withColumns(bucket)
+    dated = df.where(F.col(date_col).isNotNull()).withColumns(bucket)
     rank = F.struct(*order) if order_cols else order[0]
     month_last = dated.groupBy(_SERIES, _BUCKET).agg(
         *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), rank)).alias(v) for v in value_cols]
@@ -72,6 +69,43 @@ def fill_forward(
     )
 
 
+def fill_days(df: DataFrame, keys: Sequence[str], date_col: str, value_cols: Sequence[str]) -> DataFrame:
+    """Fill series forward and add the calendar days they lack, from each series' first day to its last.
+
+    ``df`` has one row per series and day, and no NULL date. Each row stands for its day and for the missing
+    ones up to the next row, where columns other than the keys and values are NULL. So the rows are shuffled once, and
+    no calendar is made to be joined with them.
+    """
+    keys = list(keys)
+    bucket = {_SERIES: F.struct(*keys), _BUCKET: F.trunc(F.col(date_col), "month")}
+    rows = df.withColumns(bucket)
+    in_month = Window.partitionBy(_SERIES, _BUCKET).orderBy(date_col)
+    upto = in_month.rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.select(
+        *[F.last(c, ignorenulls=True).over(upto).alias(c) if c in value_cols else F.col(c) for c in df.columns],
+        _SERIES, _BUCKET, F.lead(date_col).over(in_month).alias("__next"),
+    )
+    # One row per series and month: what earlier months carry into it, and where the next one begins.
+    months = rows.groupBy(_SERIES, _BUCKET).agg(
+        F.min(date_col).alias("__first"), *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(date_col))).alias(v) for v in value_cols]
+    )
+    by_month = Window.partitionBy(_SERIES).orderBy(_BUCKET)
+    before = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(
+        _SERIES, _BUCKET, F.lead("__first").over(by_month).alias("__next_first"),
+        *[F.last(v, ignorenulls=True).over(before).alias(f"__carry_{v}") for v in value_cols],
+    )
+    next_day = F.coalesce("__next", "__next_first")
+    days = F.when(next_day.isNotNull(), F.sequence(F.col(date_col), F.date_sub(next_day, 1))).otherwise(F.array(date_col))
+    spread = filled.join(months, [_SERIES, _BUCKET]).select("*", F.explode(days).alias("__day"))
+    own = F.col("__day") == F.col(date_col)
+    column = lambda c: (
+        F.col("__day") if c == date_col else F.col(c) if c in keys
+        else F.coalesce(c, f"__carry_{c}") if c in value_cols else F.when(own, F.col(c))
+    )
+    return spread.select(*[column(c).alias(c) for c in df.columns])
+
+
 def asof_lookup(
     observations: DataFrame,
     probes: DataFrame,

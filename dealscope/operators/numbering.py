@@ -1,4 +1,4 @@
-"""Row numbers, trailing windows and running products over a global order, without a one-partition window.
+"""Row numbers, trailing windows, running products and percentiles over a global order, without a one-partition window.
 
 ``row_number()`` over a window with no partition key (or a few hot keys) runs
 in a single task. Here rows are first counted per (group, first order column),
@@ -92,3 +92,28 @@ def running_product(df: DataFrame, order_col: str, value_col: str, name: str, bl
     inside = Window.partitionBy("__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     product = F.product(F.coalesce(value_col, F.lit(1.0))).over(inside) * F.col("__carried")
     return rows.join(carried, "__block").select(*df.columns, product.alias(name))
+
+
+def exact_percentile(df: DataFrame, value_col: str, share: float, gathered: int = 10_000) -> DataFrame:
+    """One row with ``n``, ``least`` and ``percentile``: count, minimum and interpolated percentile of the non-null values.
+
+    The percentile lies at position share * (n - 1) of the sorted values, as in NumPy. Approximate percentiles on both
+    sides of it bracket that position. Values below the bracket are only counted, and those inside, about 1 in 500 of
+    a table with more than ``gathered`` values, are sorted.
+    """
+    values = df.select(F.col(value_col).alias("value")).where(F.col(value_col).isNotNull())
+    # The approximation is off by at most 1 in 10,000 positions; the bracket reaches 10 times as far.
+    around = [max(share - 0.001, 0.0), min(share + 0.001, 1.0)]
+    found = values.agg(
+        F.count("value").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"),
+        F.percentile_approx("value", around, 10_000).alias("around"),
+    ).first()
+    n, (low, high) = found["n"], found["around"] if found["n"] > gathered else (found["least"], found["most"])
+    inside = values.where(F.col("value").between(F.lit(low), F.lit(high))).groupBy("value").agg(F.count(F.lit(1)).alias("times"))
+    below = values.where(F.col("value") < F.lit(low)).agg(F.count(F.lit(1)).alias("below"))
+    upto = F.sum("times").over(Window.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    position = share * max(n - 1, 0)
+    at = lambda k: F.min(F.when(F.col("upto") + F.col("below") > k, F.col("value")))
+    first, second, part = at(int(position)), at(min(int(position) + 1, n - 1)), position - int(position)
+    ranked = inside.select("value", upto.alias("upto")).join(F.broadcast(below))
+    return ranked.agg(F.lit(n).cast("long").alias("n"), F.lit(found["least"]).cast("double").alias("least"), (first + (second - first) * part).alias("percentile"))

@@ -14,6 +14,7 @@ those small matrices reach the per-group solver in ``applyInPandas``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -213,8 +214,11 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def fit_groups(moments: DataFrame, names: list[str], k: int, intercept: bool) -> DataFrame:
-    """One cross-validated fit per group from its fold moments: one row per feature."""
+def solver(names: list[str], k: int, intercept: bool, skip_failed: bool = False) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that fits one group from its fold moments: one row per feature, none with an empty fold.
+
+    A fit that makes no more progress raises an error or, with ``skip_failed``, gives no rows.
+    """
     p = len(names)
     size = L.layout_size(p)
 
@@ -228,7 +232,12 @@ def fit_groups(moments: DataFrame, names: list[str], k: int, intercept: bool) ->
             v = np.zeros(size)
             v[part["pos"].to_numpy(dtype=int)] = part["value"].to_numpy(dtype=float)
             folds.append(L.unflatten(v, p))
-        fit = L.cross_validated_lasso(folds, intercept)
+        try:
+            fit = L.cross_validated_lasso(folds, intercept)
+        except ArithmeticError:
+            if not skip_failed:
+                raise
+            fit = None
         if fit is None:
             return pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
         feats = list(names) + (["intercept"] if intercept else [])
@@ -238,8 +247,13 @@ def fit_groups(moments: DataFrame, names: list[str], k: int, intercept: bool) ->
             "n_rows": fit.n_rows, "cv_mse": fit.cv_mse,
         })
 
+    return solve
+
+
+def fit_groups(moments: DataFrame, names: list[str], k: int, intercept: bool, skip_failed: bool = False) -> DataFrame:
+    """One cross-validated fit per group from its fold moments: one row per feature."""
     ship_package(moments.sparkSession)
-    return moments.groupBy("grp").applyInPandas(solve, FIT_SCHEMA)
+    return moments.groupBy("grp").applyInPandas(solver(names, k, intercept, skip_failed), FIT_SCHEMA)
 
 
 def fit_cohort(
@@ -250,12 +264,13 @@ def fit_cohort(
 
     Scaled fits z-score features and target within each group and have no
     intercept; raw fits keep the values and fit an unpenalized intercept.
-    Groups with fewer rows than folds are not fitted.
+    Groups with fewer rows than folds are not fitted. A fit of the whole cohort that
+    fails gives no coefficients; a group's stops the job.
     """
     d, names = design(deals, group_col, benchmarks)
     rows = standardized(d, len(names)) if scaled else d
     rows = with_folds(rows, k).checkpoint(eager=True)
-    coefs = fit_groups(fold_moments(rows, len(names)), names, k, intercept=not scaled)
+    coefs = fit_groups(fold_moments(rows, len(names)), names, k, intercept=not scaled, skip_failed=group_col is None)
     return coefs, rows, names
 
 

@@ -79,9 +79,9 @@ def overhang(deals: DataFrame, history: DataFrame, start: dt.date, as_of: dt.dat
 
     Only prices of issue days and month ends are read, and a deal has a row for each month of its lock-up.
     """
-    prices = history.select("code", "trade_date", "close_bwd")
-    at_issue = prices.select("code", F.col("trade_date").alias("issue_date"), F.col("close_bwd").alias("issue_close_bwd"))
-    at_month_end = prices.where(F.col("trade_date") == F.last_day("trade_date")).withColumnRenamed("trade_date", "date")
+    at_issue = P.prices_on(history, deals.select("code", F.col("issue_date").alias("trade_date")))
+    at_issue = at_issue.select("code", F.col("trade_date").alias("issue_date"), F.col("close_bwd").alias("issue_close_bwd"))
+    at_month_end = history.where(F.col("trade_date") == F.last_day("trade_date")).select("code", F.col("trade_date").alias("date"), "close_bwd")
     held = locked_at_month_ends(deals.join(at_issue, ["code", "issue_date"], "left"), start, as_of).join(at_month_end, ["code", "date"], "left")
     nav = C.safe_ratio(C.safe_ratio("close_bwd", "issue_close_bwd"), "price_ratio")
     held = held.withColumn("value", F.col("amount") * nav)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import nan_to_null
-from dealscope.operators.fill import asof_lookup, date_spine, fill_forward
+from dealscope.operators.fill import asof_lookup, fill_days
 from dealscope.plans.shared import reuse
 from dealscope.sources.tables import Tables
 
@@ -65,10 +65,7 @@ def history_from_fetches(fetches: DataFrame) -> DataFrame:
 
 def history_from_daily(daily: DataFrame) -> DataFrame:
     """Filled daily series per code from consolidated daily rows."""
-    spans = daily.groupBy("code").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
-    spine = spans.select("code", date_spine(F.col("lo"), F.col("hi"), "trade_date"))
-    rows = spine.join(daily, ["code", "trade_date"], "left")
-    filled = fill_forward(rows, ["code"], "trade_date", PRICE_COLUMNS, observations=daily)
+    filled = fill_days(daily, ["code"], "trade_date", PRICE_COLUMNS)
     return filled.select(
         "code", "trade_date", *PRICE_COLUMNS, F.coalesce(F.col("observed"), F.lit(False)).alias("observed")
     )
@@ -87,6 +84,15 @@ def last_trade_days(tables: Tables) -> DataFrame:
     )
 
 
+def prices_on(history: DataFrame, days: DataFrame) -> DataFrame:
+    """History rows of the given (code, trade_date), without those that it lacks.
+
+    An inner join, unlike a left one, lets Spark send a small table of days to where the prices lie.
+    """
+    wanted = days.select("code", "trade_date").distinct()
+    return history.join(wanted, ["code", "trade_date"])
+
+
 def prices_from_history(history: DataFrame, last_days: DataFrame, probes: DataFrame, code_col: str, date_col: str) -> DataFrame:
     """Each distinct probe (code, date) with every close as last known on or before that date.
 
@@ -99,8 +105,7 @@ def prices_from_history(history: DataFrame, last_days: DataFrame, probes: DataFr
     p = probes.select(F.col(code_col).alias("code"), F.col(date_col).alias("probe_date"))
     p = p.where(F.col("probe_date").isNotNull()).distinct().join(last_days, "code", "left")
     p = p.withColumn("trade_date", F.least(F.col("probe_date"), F.col("last_day")))
-    h = history.select("code", "trade_date", *PRICE_COLUMNS)
-    return p.join(h, ["code", "trade_date"], "left").select("code", "probe_date", *PRICE_COLUMNS)
+    return p.join(prices_on(history, p), ["code", "trade_date"], "left").select("code", "probe_date", *PRICE_COLUMNS)
 
 
 def prices_asof(daily: DataFrame, probes: DataFrame, code_col: str, date_col: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealscope import config
 from dealscope.functions import columns as C
-from dealscope.operators.numbering import number_rows, trailing_mean_complete
+from dealscope.operators.numbering import exact_percentile, number_rows, trailing_mean_complete
 from dealscope.plans.mart import MART_CTE, cohort, load_mart
 
 rhe = C.round_half_even
@@ -256,12 +256,9 @@ def category_domain(spark, base_dir, as_of=config.AS_OF):
 def nav_bounds(spark, base_dir, term=config.DEFAULT_TERM, pay_method=config.DEFAULT_PAY_METHOD, start_year=2014, as_of=config.AS_OF):
     """Plot range of nav for a cohort from a start year: least(min, 0.3) and the exact 95th percentile."""
     d = _cohort_mart(spark, base_dir, term, pay_method, as_of).where(F.col("year") >= start_year)
-    n = F.count("nav")
-    return d.agg(
-        n.alias("n"),
-        F.when(n > 0, F.least(F.min("nav"), F.lit(0.3))).alias("lower"),
-        F.when(n > 0, F.percentile(F.col("nav"), F.lit(0.95))).alias("upper"),
-    )
+    found = exact_percentile(d, "nav", 0.95)
+    lower = F.when(F.col("n") > 0, F.least("least", F.lit(0.3)))
+    return found.select("n", lower.alias("lower"), F.col("percentile").alias("upper"))
 
 
 @ordered("status", "year", "month")

@@ -354,8 +354,10 @@ def paths_of(
     onto every day.
     """
     hist = P.price_history(tables).select("code", F.col("trade_date").alias("date"), *P.PRICE_COLUMNS)
-    base = hist.select("code", F.col("date").alias("issue_date"), F.col("close_bwd").alias("__b0"), F.col("close_fwd").alias("__f0"))
-    days = expand_paths(with_deal_ids(deals).join(base, ["code", "issue_date"], "left"), as_of)
+    deals = with_deal_ids(deals)
+    base = P.prices_on(P.price_history(tables), deals.select("code", F.col("issue_date").alias("trade_date")))
+    base = base.select("code", F.col("trade_date").alias("issue_date"), F.col("close_bwd").alias("__b0"), F.col("close_fwd").alias("__f0"))
+    days = expand_paths(deals.join(base, ["code", "issue_date"], "left"), as_of)
     j = days.join(hist, ["code", "date"], "left")
     j = j.join(panel_side(M.panel_of(tables, start, as_of), start, as_of), "date", "left")
     return j.select(

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from dealscope.operators.fill import asof_lookup, date_spine, fill_forward
+from dealscope.operators.fill import asof_lookup, date_spine, fill_days, fill_forward
 
 D0 = dt.date(2015, 11, 20)
 
@@ -115,3 +115,12 @@ def test_history_lookup_matches_asof_lookup(spark):
     want = sorted(map(tuple, prices_asof(daily, probes, "k", "d").collect()), key=str)
     got = sorted(map(tuple, prices_from_history(history_from_daily(daily), last_days, probes, "k", "d").collect()), key=str)
     assert got == want
+
+
+def test_missing_days_are_filled_in_order(spark):
+    day = lambda i: dt.date(2015, 1, 30) + dt.timedelta(days=i)
+    rows = [("a", day(0), None, 1), ("a", day(1), 5.0, 2), ("a", day(4), None, 3), ("a", day(70), 7.0, 4), ("a", day(71), None, 5), ("b", day(3), 1.0, 6)]
+    got = sorted(map(tuple, fill_days(spark.createDataFrame(rows, "k string, d date, v double, n int"), ["k"], "d", ["v"]).collect()))
+    numbers = {(k, d): n for k, d, _, n in rows}
+    value = lambda i: None if i == 0 else 5.0 if i < 70 else 7.0
+    assert got == [("a", day(i), value(i), numbers.get(("a", day(i)))) for i in range(72)] + [("b", day(3), 1.0, 6)]

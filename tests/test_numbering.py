@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from dealscope.operators.numbering import number_rows, trailing_mean_complete
+import numpy as np
+import pytest
+
+from dealscope.operators.numbering import exact_percentile, number_rows, trailing_mean_complete
 
 
 def test_number_rows_is_a_dense_global_order(spark):
@@ -40,3 +43,14 @@ def test_trailing_mean_complete_matches_brute_force_across_blocks(spark):
             assert got[i] is None
         else:
             assert abs(got[i] - sum(window) / 10) < 1e-12
+
+
+@pytest.mark.parametrize("gathered", [10_000, 10])
+@pytest.mark.parametrize("share", [0.0, 0.5, 0.95, 1.0])
+def test_percentile_equals_numpy(spark, gathered, share):
+    draw = np.random.default_rng(3)
+    for values in ([], [2.0], draw.normal(size=30_000).round(2).tolist()):
+        df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+        got = exact_percentile(df, "v", share, gathered if len(values) > 1 else 10_000).first()
+        assert (got.n, got.least) == (len(values), min(values, default=None))
+        assert got.percentile is None if not values else np.isclose(got.percentile, np.percentile(values, 100 * share), atol=1e-12)
