@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.llm.tables import stored
@@ -21,17 +21,18 @@ _NAME = (
     r"(?:(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?)"
     r"|(?<![A-Za-z])(?i:pass|auth)|(?<=[a-z])(?:Pass|Auth))(?:[_-][A-Za-z0-9_-]{0,20})?"
 )
-#: What stands between the name and its value, but for a quote in front of the value.
-_GIVEN = _NAME + r"[\"']?\s{0,3}(?:[:=]?=|:|=>)\s{0,3}"
+#: What stands between the name and its value, but for a quote in front of the value; columns of settings have many blanks.
+_BLANKS = r"(?:\s{0,3}|[ \t]{4,24})"
+_GIVEN = _NAME + rf"[\"']?{_BLANKS}(?:[:=]?=|:|=>){_BLANKS}"
 #: A value without quotes ends at white space, at the next parameter of a URL, and before closing punctuation.
-_BARE = r"(?:[^\s&,;.)\]}>\"'`]++|[&,;.)\]}>\"'`]++(?<!&(?=[\w.-]{1,40}=))(?=[^\s&,;.)\]}>\"'`])){1,200}+"
+_BARE = r"(?:[^\s&,;.)\]}>\"'`]++|[&,;.)\]}>\"'`]++(?<!&(?=[\w.-]{1,40}=))(?=[^\s&,;.)\]}>\"'`]))++"
 #: Values given to a credential's name, whatever their length and signs. The first look back is short, as it is made everywhere.
 ASSIGNED_VALUE = (
-    rf"(?<=[=:>\s\"'])(?<=[=:>]\s{{0,3}}[\"']?)(?:(?<={_GIVEN}\")[^\"\n]{{1,200}}(?=\")|(?<={_GIVEN}')[^'\n]{{1,200}}(?=')"
+    rf"(?<=[=:>\s\"'])(?<=[=:>]{_BLANKS}[\"']?)(?:(?<={_GIVEN}\")[^\"\n]+(?=\")|(?<={_GIVEN}')[^'\n]+(?=')"
     rf"|(?<={_GIVEN}[\"']?)(?![=:>\s\"']){_BARE})"
 )
 #: The password in a URL, up to the last @ before its path.
-URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]{1,200}(?=@)"
+URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,255}:)[^\s/]+(?=@)"
 #: Strings of 8 characters or more with a digit, or of 16 or more.
 KEY_LIKE = r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{8,}|[A-Za-z0-9+/_-]{16,})"
 CANDIDATE = f"(?:{ASSIGNED_VALUE}|{URL_PASSWORD}|{KEY_LIKE})"
@@ -59,15 +60,21 @@ def _row_key() -> Column:
 def find_candidates(documents: DataFrame) -> DataFrame:
     """Every candidate string: ``key`` of its row, ``doc_id``, ``source``, ``place`` (from 0), ``start``, ``found``, ``before``, ``after``."""
     found, between = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE, -1)
-    length = lambda strings: F.aggregate(strings, F.lit(0), lambda total, x: total + F.char_length(x))
-    rows = documents.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "source", _row_key().alias("key"), found.alias("all"), between.alias("between"))
-    place = F.col("place")
-    return rows.select("key", "doc_id", "source", "all", "between", F.posexplode("all").alias("place", "found")).select(
-        "key", "doc_id", "source", "place", "found",
-        (length(F.slice("between", F.lit(1), place + 1)) + length(F.slice("all", F.lit(1), place))).alias("start"),
-        F.right(F.get("between", place), F.lit(CONTEXT_CHARS)).alias("before"),
-        F.left(F.get("between", place + 1), F.lit(CONTEXT_CHARS)).alias("after"),
+    rows = documents.where(F.col("text").rlike(CANDIDATE)).select(
+        "doc_id", "source", _row_key().alias("key"), F.monotonically_increasing_id().alias("row"), found.alias("all"), between.alias("between")
     )
+    # Each string is taken out with what is near it, so that no row of a finding holds the rest of the text.
+    near = F.transform("all", lambda x, i: F.struct(
+        x.alias("found"),
+        F.right(F.get("between", i), F.lit(CONTEXT_CHARS)).alias("before"),
+        F.left(F.get("between", i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
+        F.char_length(F.get("between", i)).alias("gap"),
+    ))
+    each = rows.select("key", "doc_id", "source", "row", F.posexplode(near).alias("place", "near")).select("*", "near.*")
+    upto = Window.partitionBy("row").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    length = F.char_length("found")
+    start = F.sum(F.col("gap") + length).over(upto) - length
+    return each.select("key", "doc_id", "source", "place", "found", start.cast("int").alias("start"), "before", "after")
 
 
 def _word_coverage(documents: DataFrame, findings: DataFrame) -> DataFrame:
@@ -157,16 +164,21 @@ def redact_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
     Only texts with candidates are joined with findings. ``n_chars`` follows the new text where the column exists.
     """
-    secrets = findings.where("is_secret").groupBy("key").agg(F.collect_set("place").alias("places")).withColumnRenamed("key", "in_row")
+    # For each row with a secret, whether each of its candidates is one, in order.
+    judged = F.sort_array(F.collect_set(F.struct("place", "is_secret")))
+    secrets = findings.groupBy("key").agg(judged.alias("judged"), F.max("is_secret").alias("any")).where("any")
+    secrets = secrets.select("key", F.transform("judged", lambda x: x["is_secret"]).alias("judged"))
     has_candidates = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    found = F.transform(
-        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)),
-        lambda x, i: F.when(F.array_contains("places", i), F.lit(REDACTED)).otherwise(x),
-    )
-    pieces = F.zip_with(F.split("text", CANDIDATE, -1), found, lambda between, x: F.concat(between, F.coalesce(x, F.lit(""))))
-    touched = documents.where(has_candidates).join(secrets, _row_key() == F.col("in_row"), "left")
-    changed = {"text": F.when(F.col("places").isNotNull(), F.array_join(pieces, "")).otherwise(F.col("text"))}
-    touched = touched.withColumns(changed)
+    # The columns of the documents are kept apart, as they may have any name.
+    rows = documents.where(has_candidates).select(F.struct("*").alias("row"), _row_key().alias("in_row"))
+    text = F.col("row.text")
+    found = F.zip_with(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), "judged", lambda x, secret: F.when(secret, F.lit(REDACTED)).otherwise(x))
+    pieces = F.zip_with(F.split(text, CANDIDATE, -1), found, lambda between, x: F.concat(between, F.coalesce(x, F.lit(""))))
+    cleaned = F.when(F.col("judged").isNotNull(), F.array_join(pieces, "")).otherwise(text)
+    touched = rows.join(secrets, F.col("in_row") == F.col("key"), "left").select("row", "judged", cleaned.alias("cleaned"))
+    changed = {"text": F.col("cleaned")}
     if "n_chars" in documents.columns:
-        touched = touched.withColumn("n_chars", F.when(F.col("places").isNotNull(), F.char_length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    return documents.where(~has_candidates).unionByName(touched.select(*documents.columns))
+        length = F.when(F.col("judged").isNotNull(), F.char_length("cleaned")).otherwise(F.col("row.n_chars"))
+        changed["n_chars"] = length.cast(documents.schema["n_chars"].dataType)
+    columns = [changed.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns]
+    return documents.where(~has_candidates).unionByName(touched.select(*columns))

@@ -322,6 +322,8 @@ def drop_similar(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     found = join_similar(spark, documents)
     kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    copy = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1))
-    first = documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").withColumn("copy", F.row_number().over(copy))
-    return first.where("copy = 1").select(*documents.columns).unionByName(documents.where("doc_id is null"))
+    # The columns of the documents are kept apart, as they may have any name.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    copy = F.row_number().over(Window.partitionBy("id", "content").orderBy(F.lit(1)))
+    first = rows.join(kept, F.col("id") == F.col("kept_id"), "left_semi").withColumn("copy", copy).where("copy = 1")
+    return first.select("row.*").unionByName(documents.where("doc_id is null"))
