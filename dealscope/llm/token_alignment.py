@@ -32,10 +32,11 @@ from dealscope.llm.words import in_turns
 from dealscope.session import ship_package
 
 #: Words whose alignment a Python worker remembers at a time, and characters of a text read at a time.
-WORDS_REMEMBERED = 200_000
+WORDS_REMEMBERED = 150_000
 PART_CHARS = 1 << 18
 WORDS_AT_ONCE = 2000
-COUNTED_BYTES = 1 << 23
+#: Bytes of links that are looked up, and counted, at a time; a link has six.
+LINK_BYTES_AT_ONCE = 6 << 17
 #: A link as one number: the first tokenizer's id above these bits, the second's below.
 ID_BITS = 24
 
@@ -191,7 +192,7 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch:
             waiting += [links.as_py() for links in batch["links"]]
             size += batch["links"].nbytes
-        if size > COUNTED_BYTES or not batch:
+        if size > LINK_BYTES_AT_ONCE or not batch:
             new, times = np.unique(unpacked(b"".join(waiting)), return_counts=True)
             codes, place = np.unique(np.append(codes, new), return_inverse=True)
             n = np.bincount(place, weights=np.append(n, times), minlength=len(codes)).astype(np.int64)
@@ -257,11 +258,12 @@ def align_documents(spark: SparkSession, documents: DataFrame, byte_level_file:
     @F.pandas_udf("n_best long, count_sum long")
     def totals(links: pd.Series) -> pd.DataFrame:
         codes, n, best = shared.value
-        owner = np.repeat(np.arange(len(links)), links.map(len) // 6)
-        at = np.searchsorted(codes, unpacked(b"".join(links)))
-        # Sums stay far below 2^53, so they are exact.
-        sums = [np.bincount(owner, weights=of[at], minlength=len(links)).astype(np.int64) for of in (best, n)]
-        return pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
+        sums = np.zeros((len(links), 2), dtype=np.int64)
+        for row, packed_links in enumerate(links):
+            for start in range(0, len(packed_links), LINK_BYTES_AT_ONCE):
+                at = np.searchsorted(codes, unpacked(packed_links[start : start + LINK_BYTES_AT_ONCE]))
+                sums[row] += best[at].sum(), n[at].sum()
+        return pd.DataFrame(sums, columns=["n_best", "count_sum"])
 
     found = aligned.withColumn("found", totals("links"))
     n_links = (F.octet_length("links") / 6).cast("long").alias("n_links")
