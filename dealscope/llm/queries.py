@@ -106,5 +106,4 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     files = map(_tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     aligned = token_alignment.align_documents(spark, _table(spark, tables_dir, "documents"), *files)
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return aligned.select(F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -18,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain, count, pairwise
 from pathlib import Path
 
@@ -217,6 +218,7 @@ def align_documents(spark: SparkSession, documents: DataFrame, byte_level_file:
 
     - ``doc_id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``
     - ``groups``: ids of both sides, group by group, like ``a1,a2|b1;a3|b2,b3``
+    - ``groups_sha256``: its digest, which can be read without it; empty if it is
     - ``n_links``: pairs of tokens that end at the same byte
     - ``n_best``: links that, of all links of their b id in the corpus, are of the most frequent pair, ties included
     - ``count_sum``: how often each link's pair of ids is linked in the corpus, summed over the links
@@ -229,22 +231,23 @@ def align_documents(spark: SparkSession, documents: DataFrame, byte_level_file:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load()
         for batch in in_turns(batches, 200):
-            sizes, groups, links = np.zeros((batch.num_rows, 3), dtype=np.int64), [], []
+            sizes, groups, digests, links = np.zeros((batch.num_rows, 3), dtype=np.int64), [], [], []
             for row, text in enumerate(batch["text"]):
                 words = [w for part in aligner.words(text.as_py() or "") for w in part]
                 if not aligner.changed.isdisjoint(words):
                     words = []
                 sizes[row] = [*map(sum, zip(*map(aligner.sizes.__getitem__, words)))] or 0
                 groups.append(";".join(map(aligner.groups.__getitem__, words)))
+                digests.append(sha256(groups[-1].encode()).hexdigest() if words else "")
                 links.append(b"".join(map(aligner.links.__getitem__, words)))
                 if len(aligner.known) > WORDS_REMEMBERED:
                     aligner.forget()
-            columns = [batch["doc_id"], *map(pa.array, sizes.T.copy()), pa.array(groups, pa.string()), pa.array(links, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
+            columns = [batch["doc_id"], *map(pa.array, sizes.T.copy()), *(pa.array(c, pa.string()) for c in (groups, digests)), pa.array(links, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "groups_sha256", "links"])
 
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    aligned = rows.mapInArrow(align, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links binary")
+    aligned = rows.mapInArrow(align, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, groups_sha256 string, links binary")
     aligned = stored(spark, aligned, "aligned-texts")
 
     # A row for each pair of tokens of which one ends the other, at most.
@@ -267,4 +270,4 @@ def align_documents(spark: SparkSession, documents: DataFrame, byte_level_file:
 
     found = aligned.withColumn("found", totals("links"))
     n_links = (F.octet_length("links") / 6).cast("long").alias("n_links")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", n_links, "found.n_best", "found.count_sum", "groups")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", n_links, "found.n_best", "found.count_sum", "groups", "groups_sha256")

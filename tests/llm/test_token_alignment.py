@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import accumulate
 
 from sentencepiece import SentencePieceProcessor
@@ -53,7 +54,9 @@ def test_alignment_equals_whole_encodings(spark, documents, tokenizer_file, monk
     texts = ODD + ["".join(draw.choice("ab  \n\t'sé1中.,the ") for _ in range(draw.randrange(120))) for _ in range(150)]
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     got = token_alignment.align_documents(spark, documents([(i, t, "en", "s") for i, t in enumerate(texts)]), *files)
-    got = {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.groups, r.n_links, r.n_best, r.count_sum) for r in got.collect()}
+    rows = got.collect()
+    assert all(r.groups_sha256 == (sha256(r.groups.encode()).hexdigest() if r.groups else "") for r in rows)
+    got = {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.groups, r.n_links, r.n_best, r.count_sum) for r in rows}
     assert got == dict(enumerate(_expected(texts, *files)))
 
 
