@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from dealscope.plans import prices
 from dealscope.plans.prices import consolidate_daily, history_from_daily
 from dealscope.sources.tables import read_table
+from dealscope.streaming.prices import consolidated_prices, streamed_price_history, update_price_table
 
 D = dt.date(2016, 3, 1)
 T0 = dt.datetime(2016, 3, 5, 10, 0, 0)
@@ -43,16 +43,47 @@ def test_latest_fetch_wins_ties_by_larger_id_and_nan_is_missing(spark):
     assert len(hist) == 5
 
 
-def test_recorded_batches_survive_replays_and_half_written_ones(spark, data_root, tmp_path):
-    from dealscope.streaming.prices import record_price_batch, recorded_price_history
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
-    base, record = os.path.join(data_root, "odd"), str(tmp_path / "record")
-    fetches = read_table(spark, base, "price_fetches")
+
+def test_price_table_is_right_after_each_batch_and_survives_replays(spark, data_root, tmp_path):
+    table = str(tmp_path / "prices")
+    fetches = read_table(spark, os.path.join(data_root, "odd"), "price_fetches")
     even, odd = fetches.where("fetch_id % 2 = 0"), fetches.where("fetch_id % 2 = 1")
-    record_price_batch(even, 0, record)
+    update_price_table(even, 0, table, ticker_groups=2)
+    assert _sorted_rows(consolidated_prices(spark, table)) == _sorted_rows(consolidate_daily(even))
     # The run stops while it writes the next batch, of which only a part is there; the stream then replays it.
-    record_price_batch(odd.where("fetch_id % 4 = 1"), 1, record)
-    record_price_batch(odd, 1, record)
-    record_price_batch(odd, 1, record)
-    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
-    assert rows(recorded_price_history(spark, record)) == rows(prices.stock_price_history(spark, base))
+    update_price_table(odd.where("fetch_id % 4 = 1"), 1, table, ticker_groups=2)
+    for _ in range(2):
+        update_price_table(odd, 1, table, ticker_groups=2)
+        assert _sorted_rows(consolidated_prices(spark, table)) == _sorted_rows(consolidate_daily(fetches))
+    # A batch without rows changes nothing.
+    update_price_table(odd.limit(0), 2, table, ticker_groups=2)
+    assert _sorted_rows(streamed_price_history(spark, table)) == _sorted_rows(history_from_daily(consolidate_daily(fetches)))
+
+
+def test_price_batch_that_stops_before_its_end_is_not_seen(spark, data_root, tmp_path):
+    table = tmp_path / "prices"
+    fetches = read_table(spark, os.path.join(data_root, "odd"), "price_fetches")
+    update_price_table(fetches.where("fetch_id % 2 = 0"), 0, str(table))
+    before = _sorted_rows(consolidated_prices(spark, str(table)))
+    update_price_table(fetches, 1, str(table))
+    # The days are written, but not yet the list that names them.
+    (table / "parts" / "batch=1").rename(tmp_path / "unwritten")
+    assert _sorted_rows(consolidated_prices(spark, str(table))) == before
+
+
+def test_price_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
+    table = tmp_path / "prices"
+    schema = "fetch_id long, code string, trade_date date, fetched_at timestamp, close double, close_fwd double, close_bwd double"
+    fetch = lambda i, *days: spark.createDataFrame(
+        [(i, "a", day, dt.datetime(2020, 1, i), float(i), float(i), float(i)) for day in days], schema
+    )
+    january, march = dt.date(2015, 1, 5), dt.date(2015, 3, 2)
+    update_price_table(fetch(2, january, march), 0, str(table))
+    # The second request is older than the first where both have the day.
+    update_price_table(fetch(1, march, march + dt.timedelta(days=1)), 1, str(table))
+    assert [p.name for p in table.glob("days-1-*/month=*")] == ["month=2015-03"]
+    found = {r.trade_date: r.close_fwd for r in consolidated_prices(spark, str(table)).collect()}
+    assert found == {january: 2.0, march: 2.0, march + dt.timedelta(days=1): 1.0}
