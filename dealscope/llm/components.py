@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from dealscope.llm.tables import stored
 
 
-def _towards_least(links: DataFrame) -> DataFrame:
+# The least neighbours are stored before the links are joined with them. An aggregate on the same shuffle as the join
+# would keep Spark from splitting the links of a node that has very many.
+
+
+def _towards_least(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the least node among it and its neighbours."""
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
+    least = stored(spark, least, "least-neighbours")
     return both.join(least, F.col("a") == F.col("node")).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _smaller_together(links: DataFrame) -> DataFrame:
+def _smaller_together(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of these."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    least = stored(spark, links.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
     among = links.join(least.withColumnRenamed("a", "node"), F.col("a") == F.col("node")).where("b > least")
     return among.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
 
@@ -35,7 +40,8 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     summary = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     before = summary(links)
     while before[0]:
-        links = stored(spark, _smaller_together(_towards_least(links)).distinct(), "links")
+        links = stored(spark, _towards_least(spark, links).distinct(), "links")
+        links = stored(spark, _smaller_together(spark, links).distinct(), "links")
         now = summary(links)
         if now == before:
             break

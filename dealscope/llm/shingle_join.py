@@ -318,12 +318,18 @@ def join_similar(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def drop_similar(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """One document of each group of similar ones, that with the smallest id; all columns stay.
 
-    Of rows that repeat each other's id and text, one stays. Rows without an id, and texts without words, stay.
+    Ids may be missing, or repeat with different texts: rows are told apart by id and text together. A row without an
+    id stays only if its group has none with an id. Of rows that repeat each other's id and text, one stays. Texts
+    without words are similar to none.
     """
-    found = join_similar(spark, documents)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    # The columns of the documents are kept apart, as they may have any name.
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
-    copy = F.row_number().over(Window.partitionBy("id", "content").orderBy(F.lit(1)))
-    first = rows.join(kept, F.col("id") == F.col("kept_id"), "left_semi").withColumn("copy", copy).where("copy = 1")
-    return first.select("row.*").unionByName(documents.where("doc_id is null"))
+    key = F.xxhash64("doc_id", "text")
+    found = join_similar(spark, documents.select(key.alias("doc_id"), "text")).select("doc_id", "component_id").distinct()
+    ids = documents.select(key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    order = F.struct(F.col("id").isNull(), F.col("id"), F.col("key"))
+    kept = found.join(ids, F.col("doc_id") == F.col("key")).groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = kept.select(F.col("first.key").alias("kept"))
+    # The columns of the documents are kept apart, as they may have any name. A second hash tells texts with one key apart.
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"), F.xxhash64(F.lit(1), "doc_id", "text").alias("content"))
+    copy = F.row_number().over(Window.partitionBy("key", "content").orderBy(F.lit(1)))
+    first = rows.join(kept, F.col("key") == F.col("kept"), "left_semi").withColumn("copy", copy).where("copy = 1")
+    return first.select("row.*")

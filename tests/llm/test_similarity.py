@@ -67,6 +67,31 @@ def test_similar_documents_of_no_rows(spark, documents):
     assert shingle_join.join_similar(spark, documents([])).collect() == []
 
 
+def test_one_document_of_each_group_stays_whatever_its_ids(spark):
+    words = [f"w{i}" for i in range(300)]
+    text = lambda at, last="": " ".join([*words[at : at + 60], last]).strip()
+    rows = [
+        (3, text(0)), (1, text(0, "near")), (None, text(0, "other")), (None, text(0)),  # one group, of which 1 stays
+        (5, text(100)), (5, text(200)), (6, text(200, "near")), (5, text(100)),  # an id with two texts, both the first of their group
+        (None, text(150)), (None, text(150)), (7, None), (8, ""), (9, " "),
+    ]
+    # User columns with names that are used inside.
+    table = spark.createDataFrame([(*row, "a", "b", "c", "d") for row in rows], "doc_id int, text string, copy string, kept string, key string, row string")
+    left = shingle_join.drop_similar(spark, table)
+    assert left.columns == table.columns
+    found = sorted(map(tuple, left.collect()), key=str)
+    expected = [(1, text(0, "near")), (5, text(100)), (5, text(200)), (None, text(150)), (7, None), (8, ""), (9, " ")]
+    assert found == sorted(((*row, "a", "b", "c", "d") for row in expected), key=str)
+    assert shingle_join.drop_similar(spark, table.limit(0)).collect() == []
+
+
+def test_components_of_a_node_with_many_links(spark):
+    links = [(0, i) for i in range(1, 500)] + [(i, i + 1) for i in range(1000, 1040)] + [(1040, 700), (7, 7), (None, 3)]
+    found = connected_components(spark, spark.createDataFrame(links, "x long, y long")).collect()
+    assert {r.id: r.component for r in found} == {i: 0 for i in range(500)} | {i: 700 for i in [700, *range(1000, 1041)]}
+    assert len(found) == 542
+
+
 @pytest.mark.parametrize("block", [4096, 20])
 def test_similar_vectors_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_duplicates, "BLOCK_VECTORS", block)
