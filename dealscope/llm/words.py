@@ -27,11 +27,11 @@ def in_turns(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa
             yield batch.slice(at, rows)
 
 
-def slices(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
-    """The text in parts of about ``size`` bytes, cut in front of ASCII white space only."""
+def slices(text: bytes, size: int = SLICE_BYTES, border: re.Pattern[bytes] = _WHITE) -> Iterator[bytes]:
+    """The text in parts of about ``size`` bytes, cut in front of ASCII white space only, or where ``border`` matches."""
     at = 0
     while at < len(text):
-        cut = _WHITE.search(text, at + size)
+        cut = border.search(text, at + size)
         end = cut.start() if cut else len(text)
         yield text[at:end]
         at = end
