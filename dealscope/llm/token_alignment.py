@@ -244,6 +244,8 @@ def align_documents(spark: SparkSession, documents: DataFrame, byte_level_file:
                     aligner.forget()
             columns = [batch["doc_id"], *map(pa.array, sizes.T.copy()), *(pa.array(c, pa.string()) for c in (groups, digests)), pa.array(links, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "groups_sha256", "links"])
+        # The worker stays, and later steps need its memory.
+        aligner.forget()
 
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
