@@ -9,6 +9,7 @@ import pytest
 
 from dealscope.plans import deals, market, valuation
 from dealscope.plans.shared import forget
+from dealscope.sources import store
 from dealscope.sources.tables import SCHEMAS, read_table
 
 
@@ -79,6 +80,15 @@ def test_every_deal_has_a_path_file_of_its_own(spark, data_root, tmp_path):
         assert dates == sorted(set(dates))
 
 
+def test_csv_folders_hold_the_named_files_and_nothing_else(spark, tmp_path):
+    rows = spark.range(300).selectExpr("if(id % 2 = 0, 'even', 'odd') kind", "concat('n-', id % 100) name", "id day", "if(id < 100, null, id / 2) half")
+    for _ in range(2):
+        store.write_csv_files(rows, str(tmp_path / "out"), "kind", "name", "day")
+        assert sorted(os.listdir(tmp_path / "out" / "even")) == sorted(f"n-{i}.csv" for i in range(0, 100, 2))
+        assert (tmp_path / "out" / "odd" / "n-7.csv").read_text() == "day,half\n7,\n107,53.5\n207,103.5\n"
+        assert {p.name for p in (tmp_path / "out").iterdir() if p.is_dir()} == {"even", "odd"}
+
+
 def test_later_refresh_keeps_what_an_earlier_one_stored(spark, data_root, tmp_path):
     base, store_dir = os.path.join(data_root, "sf0.01"), str(tmp_path / "results")
     runs = [(dt.date(2016, 6, 30), dt.datetime(2016, 7, 1)), (dt.date(2016, 10, 31), None)]
