@@ -46,6 +46,8 @@ PREFIXES = (4, 5, 6)
 LEAST_ODDS, LEAST_TEXTS = 3.0, 4
 #: Words whose evidence a Python worker remembers at a time.
 WORDS_REMEMBERED = 600_000
+#: Distinct words whose counts a task holds in training before it hands them on.
+WORDS_COUNTED = 200_000
 
 _OUTER = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»“”„‘’…–—¿¡"
 _NO_LETTER = "".join(c for c in _OUTER if c not in STANDS_FOR)
@@ -257,84 +259,91 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(self.offset + self.slope * min(self.total(text), 50.0), 30.0)))
 
 
-def fit_score(totals: np.ndarray, labels: np.ndarray, weights: np.ndarray, shrinkage: float = 1e-4) -> tuple[float, float]:
-    """Offset and slope of the logistic function, by Newton's method."""
-    x = np.stack((np.ones(len(totals)), np.minimum(totals, 50.0)), axis=1)
-    weights, found = weights / weights.sum(), np.zeros(2)
+def fit_score(totals: DataFrame, shrinkage: float = 1e-4) -> tuple[float, float]:
+    """Offset and slope of the logistic function, by Newton's method over all rows of ``total``, ``toxic`` and their count ``n``."""
+    x, found = F.least("total", F.lit(50.0)), np.zeros(2)
+    mean = lambda value: F.sum(value * F.col("n")) / F.sum("n")
     for _ in range(30):
-        share = 1 / (1 + np.exp(-np.clip(x @ found, -30, 30)))
-        slope = x.T @ (weights * (share - labels)) + shrinkage * found
-        bend = (x * (weights * share * (1 - share))[:, None]).T @ x + shrinkage * np.eye(2)
-        found = found - np.clip(np.linalg.solve(bend, slope), -2, 2)
+        share = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), float(found[0]) + float(found[1]) * x))))
+        error, bend = share - F.col("toxic"), share * (1 - share)
+        sums = np.array(totals.agg(*map(mean, (error, error * x, bend, bend * x, bend * x * x))).first())
+        step = np.linalg.solve(sums[[2, 3, 3, 4]].reshape(2, 2) + shrinkage * np.eye(2), sums[:2] + shrinkage * found)
+        found = found - np.clip(step, -2, 2)
+        if np.abs(step).max() < 1e-9:
+            break
     return float(found[0]), float(found[1])
 
 
-def _chosen(labels: DataFrame, texts_per_class: dict[int, int]) -> tuple[DataFrame, dict[int, int]]:
-    """About so many labelled ids of each class, chosen by a hash of the id; and all labelled ids by class."""
-    labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    chance = F.when(F.col("toxic") == 1, min(1.0, texts_per_class[1] / sizes.get(1, 1))).otherwise(
-        min(1.0, texts_per_class[0] / sizes.get(0, 1))
-    )
-    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < chance), sizes
-
-
-def train_toxicity_model(
-    spark: SparkSession, documents: DataFrame, labels: DataFrame, toxic_texts: int = 2000, clean_texts: int = 5000
-) -> ToxicityModel:
-    """Learn from about ``toxic_texts`` and ``clean_texts`` labelled documents.
+def train_toxicity_model(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from every labelled document.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; other values don't count, and 1 wins where an id has both).
-    Executors reduce the texts to counts of letters and words; the driver holds those of the chosen texts. Without toxic examples, nothing scores as toxic.
+    Executors reduce the texts to counts; the driver gets those of three letters in a row, the words that are evidence,
+    and a few sums for each step of the fit. Without toxic examples, nothing scores as toxic.
     """
     ship_package(spark)
-    chosen, sizes = _chosen(labels, {0: clean_texts, 1: toxic_texts})
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = documents.select("doc_id", "text").where("text is not null")
-    # The chosen ids are bounded by the two parameters, so every executor can hold them.
-    sample = stored(spark, texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").repartition(16), "toxicity-sample")
-    drawn = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
-    if not drawn.get(1):
+    # Labels grow with the texts, so that they can be too many to send to every executor.
+    labelled = stored(spark, texts.join(labels.hint("merge"), "doc_id").select("text", "toxic"), "toxicity-labelled")
+    sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    if not sizes.get(1):
         return ToxicityModel(CharacterModel({}))
 
     def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter = Counter()
+        words, found = Counter(), Counter()
+
+        def add_letters() -> None:
+            plain: Counter = Counter()
+            for word, n in words.items():
+                if (inner := word.strip(_OUTER)).isalpha():
+                    plain[inner] += n
+            found.update(trigrams(plain))
+            words.clear()
+
         for batch in batches:
             for text in texts_of(batch["text"]):
                 words.update(text.decode().lower().split())
-        plain: Counter = Counter()
-        for word, n in words.items():
-            if (inner := word.strip(_OUTER)).isalpha():
-                plain[inner] += n
-        found = trigrams(plain)
-        yield pa.RecordBatch.from_pydict({"gram": list(found), "n": pa.array(found.values(), pa.int64())})
-
-    grams = sample.mapInArrow(count_letters, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+                if len(words) > WORDS_COUNTED:
+                    add_letters()
+        add_letters()
+        yield pa.RecordBatch.from_pydict({"gram": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+
+    grams = labelled.mapInArrow(count_letters, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     letters = CharacterModel({row["gram"]: row["n"] for row in grams.collect()})
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, known = (Counter(), Counter()), {}
+
+        def counted() -> pa.RecordBatch:
+            names = list(counts[0].keys() | counts[1].keys())
+            columns = {name: pa.array([c[x] for x in names], pa.int64()) for name, c in zip(("clean", "toxic"), counts)}
+            return pa.RecordBatch.from_pydict({"feature": pa.array(names, pa.string()), **columns})
+
         for batch in batches:
             for text, toxic in zip(texts_of(batch["text"]), batch["toxic"].to_pylist()):
                 found = set()
                 for word in set(text.decode().split()):
                     if word not in known:
                         parts = {word}.union(*words_between_signs(word))
-                        known[word] = {f for part in parts for s in spellings(part, letters) for f in features(s)}
+                        known[word] = tuple({f for part in parts for s in spellings(part, letters) for f in features(s)})
                     found.update(known[word])
                 counts[toxic].update(found)
-        # Features that toxic texts lack are no evidence.
-        names = list(counts[0].keys() | counts[1].keys())
-        columns = {"feature": names, **{name: pa.array([c[x] for x in names], pa.int64()) for name, c in zip(("clean", "toxic"), counts)}}
-        yield pa.RecordBatch.from_pydict(columns)
+                if len(known) > WORDS_COUNTED:
+                    yield counted()
+                    for held in (*counts, known):
+                        held.clear()
+        yield counted()
 
-    n_toxic, n_clean = drawn[1], drawn.get(0, 0)
+    n_toxic, n_clean = sizes[1], sizes.get(0, 0)
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     # How unlikely it is that a feature without meaning stands in toxic texts that often (a bound on the tail).
     base, share = n_toxic / (n_toxic + n_clean), F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = (F.col("toxic") + F.col("clean")) * (
         share * F.log(share / base) + F.when(share < 1, (1 - share) * F.log((1 - share) / max(1 - base, 1e-9))).otherwise(0.0)
     )
-    counted = sample.mapInArrow(count_features, "feature string, clean long, toxic long").groupBy("feature")
+    counted = labelled.mapInArrow(count_features, "feature string, clean long, toxic long").groupBy("feature")
+    # Features that toxic texts lack are no evidence.
     common = stored(
         spark,
         counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(F.col("toxic") >= LEAST_TEXTS),
@@ -350,11 +359,8 @@ def train_toxicity_model(
             found = pa.array([shared.value.total(t) for t in texts_of(batch["text"])], pa.float64())
             yield pa.RecordBatch.from_arrays([found, batch["toxic"]], ["total", "toxic"])
 
-    rows = sample.mapInArrow(totals, "total double, toxic int").collect()
-    x, y = (np.array([row[i] for row in rows], dtype=float) for i in (0, 1))
-    # Each class weighs as much as among all labelled documents.
-    weights = np.where(y == 1, sizes[1] / n_toxic, sizes.get(0, 0) / max(n_clean, 1))
-    model.offset, model.slope = fit_score(x, y, weights)
+    found = labelled.mapInArrow(totals, "total double, toxic int").groupBy("total", "toxic").agg(F.count(F.lit(1)).alias("n"))
+    model.offset, model.slope = fit_score(stored(spark, found, "toxicity-totals"))
     return model
 
 

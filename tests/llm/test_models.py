@@ -69,6 +69,15 @@ def test_toxicity_of_held_out_and_disguised_texts(spark, documents, insulted):
     assert {r.doc_id for r in kept.collect()} == {i for i, toxic in labels[350:] if not toxic}
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark, documents):
+    # Made-up texts.
+    rows = [(i, "grumblehead" if i < 2600 else "paper", "en", "s") for i in range(8000)]
+    table = spark.createDataFrame([(i, int(i < 2600)) for i in range(8000)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity_model(spark, documents(rows), table)
+    assert (model.letters.three["^^g"], model.letters.three["^^p"]) == (2600, 5400)
+    assert math.isclose(model.evidence["grumblehead$"], math.log(2600.5 / 2601 / (0.5 / 5401)))
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, documents):
     model = toxicity.train_toxicity_model(spark, documents([(1, "a b", "en", "s")]), spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(spark, documents([(1, "a b", "en", "s")]), model).first().score < 0.5
