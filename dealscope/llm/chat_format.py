@@ -26,7 +26,7 @@ from dealscope.session import ship_package
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-#: Earlier turns and characters that are rendered again with each new turn.
+#: Earlier turns and characters after which those that a template doesn't look back at are no longer rendered with each new turn.
 WINDOW_TURNS = 16
 WINDOW_CHARS = 1 << 20
 #: Characters of output that a task holds before it hands them on.
@@ -75,18 +75,23 @@ def content_span(template: Template, before: list[Turn], role: str, output: str)
     return start, max(start, len(output) - after)
 
 
-def locate_turns(template: Template, turns: Iterable[Turn], trained_roles: frozenset[str]) -> Iterator[tuple[int, str, int, int, bool]]:
+def locate_turns(
+    template: Template, turns: Iterable[Turn], trained_roles: frozenset[str], looks_back: int | None = None
+) -> Iterator[tuple[int, str, int, int, bool]]:
     """For each turn: where its output starts, the output, start and length of the text to train on, and whether
     the template changed earlier output.
 
-    Where it did, the output replaces everything from its start on. Only the last turns are rendered again, so
-    the work grows with the length of a conversation, not with its square. That gives the same text for all
-    templates that look back at most ``WINDOW_TURNS`` turns in a conversation of that length, or one in a longer one.
+    Where it did, the output replaces everything from its start on. All earlier turns are rendered with each new one, as any
+    of them can matter to an unknown template. If it reads or changes at most the last ``looks_back`` of them, say so:
+    the rest is then left out, and the work grows with the length of a conversation, not with its square.
     """
     before, output, total = [], "", 0
     for role, text in turns:
-        if len(before) >= WINDOW_TURNS or len(output) > WINDOW_CHARS:
-            before = before[-1:]
+        # One turn stays, so that the next is never taken for the first.
+        if looks_back is not None and len(before) > (needed := max(looks_back, 1)) and (
+            len(before) >= needed + WINDOW_TURNS or len(output) > WINDOW_CHARS
+        ):
+            before = before[-needed:]
             output = template(before)
         now = template([*before, (role, text)])
         kept = _common_start(output, now)
@@ -105,12 +110,14 @@ def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object,
 
 
 def format_conversations(
-    spark: SparkSession, turns: DataFrame, template: Template = marked_template, trained_roles: Iterable[str] = ("assistant",)
+    spark: SparkSession, turns: DataFrame, template: Template = marked_template, trained_roles: Iterable[str] = ("assistant",),
+    looks_back: int | None = None,
 ) -> DataFrame:
     """Render conversations with a chat template, and find each turn and the text to train on.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. ``template`` takes a list
-    of (role, text) and returns text. Returns, a row per input row:
+    of (role, text) and returns text. ``looks_back`` is the number of earlier turns that it reads or changes at most when
+    it renders a new one (None: any number); long conversations take much less time with it. Returns, a row per input row:
 
     - ``conv_id``, ``turn``
     - ``start``: characters of the formatted conversation before this turn
@@ -122,9 +129,11 @@ def format_conversations(
 
     A null role or text is empty. Turns of equal number follow each other by role, then text; repeated rows each
     count. Rows without ``conv_id`` are one conversation, those without ``turn`` come first. A conversation's rows
-    come one after the other, in order. They pass through one task, which holds the last turns only.
+    come one after the other, in order. They pass through one task, which holds the turns that the template may look back at.
     """
     ship_package(spark)
+    if template is marked_template:
+        looks_back = 0
     trained = frozenset(trained_roles)
     rows = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     types = [*(to_arrow_type(rows.schema[c].dataType) for c in ("conv_id", "turn")), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
@@ -136,7 +145,7 @@ def format_conversations(
         for conversation, rows in _conversations(batches):
             numbers = []
             contents = ((numbers.append(number), (role or "", text or ""))[1] for _, number, role, text in rows)
-            for found in locate_turns(template, contents, trained):
+            for found in locate_turns(template, contents, trained, looks_back):
                 made.append((conversation, numbers.pop(), *found))
                 held += len(found[1])
                 if held > BATCH_CHARS or len(made) >= 2000:

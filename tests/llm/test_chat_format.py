@@ -33,7 +33,7 @@ def test_spans_are_those_of_the_whole_conversation(monkeypatch, window):
     turns = [("assistant" if i % 2 else "user", text) for i, text in enumerate(ODD_TEXTS * 3)]
     whole = chat_format.marked_template(turns)
     at = 0
-    for (role, text), (start, piece, loss_start, loss_length, rewrites) in zip(turns, chat_format.locate_turns(chat_format.marked_template, turns, frozenset({"assistant"}))):
+    for (role, text), (start, piece, loss_start, loss_length, rewrites) in zip(turns, chat_format.locate_turns(chat_format.marked_template, turns, frozenset({"assistant"}), looks_back=0)):
         assert start == at and whole[at : at + len(piece)] == piece and not rewrites
         trained = chat_format.unescape(piece[loss_start : loss_start + loss_length])
         assert trained == (text if role == "assistant" else "")
@@ -75,3 +75,16 @@ def test_digests_of_conversations(spark):
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(trained), digest(trained))
         assert got[conv].formatted_chars == len(chat_format.marked_template(turns))
     assert chat_format.digest_conversations(chat_format.format_conversations(spark, _turns(spark, []))).collect() == []
+
+
+def test_templates_may_look_back_at_any_turn():
+    # Made-up turns and templates.
+    turns = [("user" if i % 2 == 0 else "assistant", f"turn {i}") for i in range(60)]
+    numbered = lambda turns: "".join(f"[{i} of {turns[0][1]}] {text}\n" for i, (_, text) in enumerate(turns))
+    found = list(chat_format.locate_turns(numbered, turns, frozenset({"assistant"})))
+    assert "".join(text for _, text, *_ in found) == numbered(turns)
+    assert [text[at : at + n] for _, text, at, n, _ in found] == [text if role == "assistant" else "" for role, text in turns]
+    quoting = lambda turns: "".join(f"{text} after {turns[max(i - 20, 0)][1]}\n" for i, (_, text) in enumerate(turns))
+    for looks_back in (None, 40):
+        found = chat_format.locate_turns(quoting, turns, frozenset(), looks_back)
+        assert "".join(text for _, text, *_ in found) == quoting(turns)
