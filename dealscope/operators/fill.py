@@ -122,14 +122,20 @@ def asof_lookup(
     Observations on the probe's own date count.
     """
     keys = list(keys)
-    probe_rows = probes.select(*keys, F.col(probe_date).alias(obs_date)).where(F.col(obs_date).isNotNull()).distinct()
-    types = {v: observations.schema[v].dataType for v in value_cols}
-    obs = observations.select(*keys, obs_date, *value_cols).withColumn("__probe", F.lit(1))
-    probe_rows = probe_rows.select(
-        *keys, obs_date, *[F.lit(None).cast(types[v]).alias(v) for v in value_cols]
-    ).withColumn("__probe", F.lit(2))
-    filled = fill_forward(obs.unionByName(probe_rows), keys, obs_date, value_cols, order_cols=["__probe"])
-    return filled.where(F.col("__probe") == 2).select(*keys, F.col(obs_date).alias(probe_date), *value_cols)
+    wanted = probes.select(*keys, F.col(probe_date).alias("__day")).where("__day is not null").distinct()
+    wanted = wanted.withColumn(_SERIES, F.struct(*keys))
+    # An observation counts for the first probe on or after it. So each task keeps one row per probe, and only these are shuffled.
+    days = wanted.groupBy(_SERIES).agg(F.sort_array(F.collect_set("__day")).alias("__days"))
+    first_probe = F.get(F.filter("__days", lambda day: day >= F.col(obs_date)), F.lit(0))
+    near = observations.select(F.struct(*keys).alias(_SERIES), obs_date, *value_cols).join(days, _SERIES).withColumn("__day", first_probe)
+    latest = near.where("__day is not null").groupBy(_SERIES, "__day").agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(obs_date))).alias(v) for v in value_cols]
+    )
+    # What a probe lacks, it takes from the one before it.
+    upto = Window.partitionBy(_SERIES).orderBy("__day").rowsBetween(Window.unboundedPreceding, 0)
+    return wanted.join(latest, [_SERIES, "__day"], "left").select(
+        *keys, F.col("__day").alias(probe_date), *[F.last(v, ignorenulls=True).over(upto).alias(v) for v in value_cols]
+    )
 
 
 def date_spine(start: Column, end: Column, name: str = "date", outer: bool = False) -> Column:

@@ -1,11 +1,10 @@
 """Deal valuation over the lock-up against six benchmarks, and the stored results.
 
 A deal's result needs only two prices: on its issue date and on its end date
-(the unlock date, or ``as_of`` while still locked). So each deal sends two
-probes into the filled daily price history, an equi-join on (ticker, day),
-instead of expanding every deal into a daily path. The history is built once
-per session and shared with the price and path jobs. Benchmark levels come
-from the daily panel, whose size is fixed by the calendar.
+(the unlock date, or ``as_of`` while still locked). So each deal looks up two
+days in the consolidated prices, which needs neither a daily path per deal nor
+the filled price history. Benchmark levels come from the daily panel, whose size
+is fixed by the calendar.
 
 Released results are stored append-only: a result, once stored, wins over a
 recomputed one. Locked results are rebuilt on every run.
@@ -56,8 +55,7 @@ def with_status(deals: DataFrame, as_of: dt.date) -> DataFrame:
 
 def value_deals(
     deals: DataFrame,
-    history: DataFrame,
-    last_days: DataFrame,
+    daily: DataFrame,
     panel: DataFrame,
     start: dt.date = config.CALENDAR_START,
     as_of: dt.date = config.AS_OF,
@@ -70,7 +68,7 @@ def value_deals(
     """
     d = with_status(deals, as_of)
     probes = d.select("code", F.col("issue_date").alias("d")).unionByName(d.select("code", F.col("end_date").alias("d")))
-    px = P.prices_from_history(history, last_days, probes, "code", "d").select("code", "probe_date", "close_fwd", "close_bwd")
+    px = P.prices_asof(daily, probes, "code", "d").select("code", "probe_date", "close_fwd", "close_bwd")
     p0 = px.select("code", F.col("probe_date").alias("issue_date"), F.col("close_bwd").alias("__b0"), F.col("close_fwd").alias("__f0"))
     p1 = px.select("code", F.col("probe_date").alias("end_date"), F.col("close_bwd").alias("__b1"), F.col("close_fwd").alias("__f1"))
     v = d.join(p0, ["code", "issue_date"], "left").join(p1, ["code", "end_date"], "left")
@@ -92,8 +90,7 @@ def valuation(tables: Tables, start: dt.date = config.CALENDAR_START, as_of: dt.
     return reuse(
         tables.spark, ("valuation", tables.base_dir, tables.known_by, start, as_of),
         lambda: value_deals(
-            D.valued_deals(tables), P.price_history(tables), P.last_trade_days(tables),
-            M.panel_of(tables, start, as_of), start, as_of,
+            D.valued_deals(tables), P.daily_prices(tables), M.panel_of(tables, start, as_of), start, as_of,
         ),
     )
 
