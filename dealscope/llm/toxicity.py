@@ -286,7 +286,8 @@ def train_toxicity_model(spark: SparkSession, documents: DataFrame, labels: Data
     texts = documents.select("doc_id", "text").where("text is not null")
     # Labels grow with the texts, so that they can be too many to send to every executor.
     labelled = stored(spark, texts.join(labels.hint("merge"), "doc_id").select("text", "toxic"), "toxicity-labelled")
-    sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    by_class = lambda rows: {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    sizes, n_labels = by_class(labelled), by_class(labels)
     if not sizes.get(1):
         return ToxicityModel(CharacterModel({}))
 
@@ -360,6 +361,9 @@ def train_toxicity_model(spark: SparkSession, documents: DataFrame, labels: Data
             yield pa.RecordBatch.from_arrays([found, batch["toxic"]], ["total", "toxic"])
 
     found = labelled.mapInArrow(totals, "total double, toxic int").groupBy("total", "toxic").agg(F.count(F.lit(1)).alias("n"))
+    # Each class weighs as much as among all labels, also those of ids without text or with several.
+    weight = F.when(F.col("toxic") == 1, n_labels[1] / n_toxic).otherwise(n_labels.get(0, 0) / max(n_clean, 1))
+    found = found.withColumn("n", F.col("n") * weight)
     model.offset, model.slope = fit_score(stored(spark, found, "toxicity-totals"))
     return model
 
