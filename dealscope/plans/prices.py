@@ -39,10 +39,12 @@ def consolidate_daily(fetches: DataFrame) -> DataFrame:
 
     Each close comes from the latest-fetched request with a value that day
     (ties: larger fetch id); ``observed`` is true when some request has a
-    backward-adjusted close that day. The aggregation combines map-side, so
-    overlapping requests collapse before the shuffle.
+    backward-adjusted close that day. Rows are dealt out by ticker day before
+    they are grouped: requests seldom overlap within one task, so groups made
+    there would hold nearly every row in memory and save little of the shuffle.
     """
-    return clean_fetches(fetches).withColumn("rank", request_rank()).groupBy("code", "trade_date").agg(
+    dealt = clean_fetches(fetches).repartition("code", "trade_date").withColumn("rank", request_rank())
+    return dealt.groupBy("code", "trade_date").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("rank"))).alias(c) for c in PRICE_COLUMNS],
         F.max(F.col("close_bwd").isNotNull()).alias("observed"),
     )

@@ -43,6 +43,14 @@ def test_latest_fetch_wins_ties_by_larger_id_and_nan_is_missing(spark):
     assert len(hist) == 5
 
 
+def test_fetched_rows_are_grouped_only_after_they_are_dealt_out(spark, data_root):
+    daily = consolidate_daily(read_table(spark, os.path.join(data_root, "odd"), "price_fetches"))
+    plan = daily._jdf.queryExecution().sparkPlan().toString()
+    # Plans are printed from the last step to the first, so nothing is grouped below the one exchange.
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def _sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
