@@ -125,14 +125,15 @@ def asof_lookup(
     wanted = probes.select(*keys, F.col(probe_date).alias("__day")).where("__day is not null").distinct()
     wanted = wanted.withColumn(_SERIES, F.struct(*keys))
     # An observation counts for the first probe on or after it. So each task keeps one row per probe, and only these are shuffled.
-    days = wanted.groupBy(_SERIES).agg(F.sort_array(F.collect_set("__day")).alias("__days"))
-    first_probe = F.get(F.filter("__days", lambda day: day >= F.col(obs_date)), F.lit(0))
-    near = observations.select(F.struct(*keys).alias(_SERIES), obs_date, *value_cols).join(days, _SERIES).withColumn("__day", first_probe)
-    latest = near.where("__day is not null").groupBy(_SERIES, "__day").agg(
+    upto = Window.partitionBy(_SERIES).orderBy("__day")
+    spans = wanted.select(_SERIES, "__day", F.lag("__day").over(upto).alias("__after"))
+    in_span = (F.col(obs_date) <= F.col("__day")) & (F.col("__after").isNull() | (F.col(obs_date) > F.col("__after")))
+    near = observations.select(F.struct(*keys).alias(_SERIES), obs_date, *value_cols).join(spans, _SERIES).where(in_span)
+    latest = near.groupBy(_SERIES, "__day").agg(
         *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(obs_date))).alias(v) for v in value_cols]
     )
     # What a probe lacks, it takes from the one before it.
-    upto = Window.partitionBy(_SERIES).orderBy("__day").rowsBetween(Window.unboundedPreceding, 0)
+    upto = upto.rowsBetween(Window.unboundedPreceding, 0)
     return wanted.join(latest, [_SERIES, "__day"], "left").select(
         *keys, F.col("__day").alias(probe_date), *[F.last(v, ignorenulls=True).over(upto).alias(v) for v in value_cols]
     )

@@ -124,3 +124,15 @@ def test_missing_days_are_filled_in_order(spark):
     numbers = {(k, d): n for k, d, _, n in rows}
     value = lambda i: None if i == 0 else 5.0 if i < 70 else 7.0
     assert got == [("a", day(i), value(i), numbers.get(("a", day(i)))) for i in range(72)] + [("b", day(3), 1.0, 6)]
+
+
+def test_lookup_compares_days_without_a_list_for_each_observation(spark):
+    day = lambda i: D0 + dt.timedelta(days=i)
+    seen = spark.createDataFrame([("a", day(i), float(i)) for i in (1, 5, 6, 9)] + [(None, day(2), 2.0)], "k string, d date, v double")
+    probes = spark.createDataFrame([("a", day(i)) for i in (0, 5, 5, 8, 20)] + [(None, day(3)), ("b", day(3))], "k string, p date")
+    found = asof_lookup(seen, probes, ["k"], "d", "p", ["v"])
+    assert {(r.k, r.p): r.v for r in found.collect()} == {
+        ("a", day(0)): None, ("a", day(5)): 5.0, ("a", day(8)): 6.0, ("a", day(20)): 9.0, (None, day(3)): 2.0, ("b", day(3)): None
+    }
+    # A list of all probes of a series would go with each of its observations.
+    assert "collect_set" not in found._jdf.queryExecution().optimizedPlan().toString()
