@@ -32,9 +32,12 @@ STORED = ", ".join(
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    """One row per (code, day): each close with the highest rank, that rank, and whether it was observed."""
+    """One row per part, code and day: each close with the highest rank, that rank, and whether it was observed.
+
+    Rows are dealt out by part before they are grouped, so they are shuffled once and lie as they will be written.
+    """
     ranks = {c: F.when(F.col(c).isNotNull(), F.col(f"{c}_rank")) for c in PRICE_COLUMNS}
-    return rows.groupBy("code", "trade_date").agg(
+    return rows.repartition(*PART).groupBy(*PART, "code", "trade_date").agg(
         *[F.max_by(c, rank).alias(c) for c, rank in ranks.items()],
         *[F.max(rank).alias(f"{c}_rank") for c, rank in ranks.items()],
         F.max("observed").alias("observed"),
@@ -80,9 +83,9 @@ def update_price_table(fetches: DataFrame, batch_id: int, table: str, ticker_gro
     touched = {tuple(row) for row in _with_part(rows, ticker_groups).select(PART).distinct().collect()}
     if touched:
         stored = _read_parts(spark, table, {part: folder for part, folder in parts.items() if part in touched})
-        merged = _latest(rows.select(stored.columns).unionByName(stored))
+        merged = _latest(_with_part(rows.select(stored.columns).unionByName(stored), ticker_groups))
         folder = f"days-{batch_id}-{uuid.uuid4().hex[:12]}"
-        _with_part(merged, ticker_groups).repartition(*PART).write.partitionBy(*PART).parquet(f"{table}/{folder}")
+        merged.write.partitionBy(*PART).parquet(f"{table}/{folder}")
         parts |= dict.fromkeys(touched, folder)
     listed = spark.createDataFrame([(*part, folder) for part, folder in parts.items()], PARTS)
     listed.coalesce(1).write.mode("overwrite").parquet(f"{table}/parts/batch={batch_id}")

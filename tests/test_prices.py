@@ -7,6 +7,7 @@ import os
 
 from dealscope.plans.prices import consolidate_daily, history_from_daily
 from dealscope.sources.tables import read_table
+from dealscope.streaming import prices as streaming_prices
 from dealscope.streaming.prices import consolidated_prices, streamed_price_history, update_price_table
 
 D = dt.date(2016, 3, 1)
@@ -45,7 +46,7 @@ def test_latest_fetch_wins_ties_by_larger_id_and_nan_is_missing(spark):
 
 def test_fetched_rows_are_grouped_only_after_they_are_dealt_out(spark, data_root):
     daily = consolidate_daily(read_table(spark, os.path.join(data_root, "odd"), "price_fetches"))
-    plan = daily._jdf.queryExecution().sparkPlan().toString()
+    plan = daily._jdf.queryExecution().executedPlan().toString()
     # Plans are printed from the last step to the first, so nothing is grouped below the one exchange.
     assert plan.count("Exchange") == 1
     assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
@@ -71,6 +72,15 @@ def test_price_table_is_right_after_each_batch_and_survives_replays(spark, data_
     assert _sorted_rows(streamed_price_history(spark, table)) == _sorted_rows(history_from_daily(consolidate_daily(fetches)))
 
 
+def test_price_parts_are_merged_with_one_shuffle(spark, data_root, tmp_path):
+    table = str(tmp_path / "prices")
+    update_price_table(read_table(spark, os.path.join(data_root, "odd"), "price_fetches"), 0, table)
+    stored = streaming_prices._read_parts(spark, table, streaming_prices._parts(spark, table))
+    plan = streaming_prices._latest(streaming_prices._with_part(stored, 1))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Exchange hashpartitioning(month" in plan and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_price_batch_that_stops_before_its_end_is_not_seen(spark, data_root, tmp_path):
     table = tmp_path / "prices"
     fetches = read_table(spark, os.path.join(data_root, "odd"), "price_fetches")
