@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from dealscope.plans.prices import consolidate_daily, history_from_daily
-from dealscope.sources.tables import read_table
+from dealscope.sources.tables import PRICE_FETCHES, read_table
 from dealscope.streaming import prices as streaming_prices
 from dealscope.streaming.prices import consolidated_prices, streamed_price_history, update_price_table
 
@@ -44,8 +44,13 @@ def test_latest_fetch_wins_ties_by_larger_id_and_nan_is_missing(spark):
     assert len(hist) == 5
 
 
-def test_fetched_rows_are_grouped_only_after_they_are_dealt_out(spark, data_root):
-    daily = consolidate_daily(read_table(spark, os.path.join(data_root, "odd"), "price_fetches"))
+def _fetches(spark):
+    rows = [(i, code, D + dt.timedelta(days=i), 1.0, 2.0, 3.0, T0) for i in range(5) for code in "ab"]
+    return spark.createDataFrame(rows, PRICE_FETCHES)
+
+
+def test_fetched_rows_are_grouped_only_after_they_are_dealt_out(spark):
+    daily = consolidate_daily(_fetches(spark))
     plan = daily._jdf.queryExecution().executedPlan().toString()
     # Plans are printed from the last step to the first, so nothing is grouped below the one exchange.
     assert plan.count("Exchange") == 1
@@ -72,9 +77,9 @@ def test_price_table_is_right_after_each_batch_and_survives_replays(spark, data_
     assert _sorted_rows(streamed_price_history(spark, table)) == _sorted_rows(history_from_daily(consolidate_daily(fetches)))
 
 
-def test_price_parts_are_merged_with_one_shuffle(spark, data_root, tmp_path):
+def test_price_parts_are_merged_with_one_shuffle(spark, tmp_path):
     table = str(tmp_path / "prices")
-    update_price_table(read_table(spark, os.path.join(data_root, "odd"), "price_fetches"), 0, table)
+    update_price_table(_fetches(spark), 0, table)
     stored = streaming_prices._read_parts(spark, table, streaming_prices._parts(spark, table))
     plan = streaming_prices._latest(streaming_prices._with_part(stored, 1))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
