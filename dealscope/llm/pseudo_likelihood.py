@@ -1,10 +1,14 @@
-"""Scores of documents under a masked language model: how well each token follows from both its neighbours.
+"""Scores of documents under a masked language model: how well each word follows from both its neighbours.
 
-Frequent words are tokens of their own. Other words fall into classes by their ending, and a word has its
-share of its class. A small network reads the tokens left and right of a masked one and predicts it. Its
-training data are the counts of all token triples of the corpus: executors count, and numpy then fits the
-network to the counts, so every document takes part in it at a cost that doesn't grow with the corpus. As
-a context is two tokens, the trained network is evaluated once for each, and scoring looks tokens up.
+Each word is masked in turn, and predicted from the words left and right of it. What the corpus holds elsewhere
+decides: how often a neighbour occurs, and how often this very word stands beside it. The masked place itself
+doesn't count. These counts are kept for every word and every pair of neighbours, so they grow with the corpus; Spark
+adds them up, and each part of the corpus gets those that it asks for.
+
+Where neighbours are rare, a small network fills in. It predicts a masked word from coarser tokens: frequent words
+are tokens of their own, and others fall into classes by their ending, in which a word has its share. Its training
+data are the counts of all token triples of the corpus: executors count, and numpy then fits the network to the
+counts. As a context is two tokens, the trained network is evaluated once for each, and scoring looks tokens up.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm.tables import stored
-from dealscope.llm.words import hashed_words, texts_of
+from dealscope.llm.words import hashed_words, mixed, texts_of
 from dealscope.session import ship_package
 
 TOKENS = 128
@@ -27,6 +31,12 @@ FREQUENT = 95
 BORDER = TOKENS - 1
 CLASSES = BORDER - FREQUENT
 BUCKET_BITS = 18
+#: Occurrences of a neighbour that weigh as much as the network.
+NETWORK_WEIGHT = 4.0
+#: Bytes of text whose words are counted and scored together.
+PART_BYTES = 1 << 22
+#: Stands for the border of a text among the hashes of words.
+BORDER_HASH = np.uint64(0)
 
 
 @dataclass
@@ -60,7 +70,7 @@ def contexts(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (left * TOKENS + right) * TOKENS + tokens
 
 
-def _lists(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[list[bytes]]:
+def _lists(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> Iterator[list[bytes]]:
     """Texts of all batches in lists of about ``size`` bytes."""
     held, total = [], 0
     for batch in batches:
@@ -150,31 +160,76 @@ def train_masked_model(spark: SparkSession, documents: DataFrame) -> MaskedModel
     return MaskedModel(frequent, context.ravel(), np.log(in_bucket).astype(np.float32))
 
 
-def log_likelihoods(texts: list[bytes], model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
-    """Sum of the tokens' conditional log-probabilities in each text, and the number of tokens."""
+def words_and_pairs(hashes: np.ndarray, counts: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all words, each text behind a border, and of each of them with the next one (at last, a border).
+
+    A number has 32 bits, above which it has one of so many ``groups``.
+    """
+    counts = counts[counts > 0]
+    words = np.insert(hashes, np.cumsum(counts) - counts, BORDER_HASH)
+    pairs = mixed(words * np.uint64(0x9E3779B97F4A7C15) + np.append(words[1:], BORDER_HASH)[: len(words)])
+    low, half = np.uint64(0xFFFFFFFF), np.uint64(32)
+    return tuple((x >> half) * np.uint64(groups) & ~low | x & low for x in (words, pairs))
+
+
+def log_likelihoods(texts: list[bytes], model: MaskedModel, groups: int = 1, totals: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the words' conditional log-probabilities in each text, and the number of words.
+
+    ``totals`` says how often the corpus holds each of the texts' distinct words and pairs, in the order of their numbers.
+    Without it, ``texts`` are the corpus.
+    """
     tokens, hashes, counts = tokens_of(texts, model.frequent)
-    found = model.context[contexts(tokens, counts)] + np.where(tokens < FREQUENT, np.float32(0), model.share[_bucket(hashes)])
-    sums = np.append(0.0, np.cumsum(found, dtype=np.float64))[np.append(0, np.cumsum(counts))]
+    network = model.context[contexts(tokens, counts)] + np.where(tokens < FREQUENT, np.float32(0), model.share[_bucket(hashes)])
+    words, pairs = words_and_pairs(hashes, counts, groups)
+    _, place, own = np.unique(np.concatenate((words, pairs)), return_inverse=True, return_counts=True)
+    # The masked place is left out of all counts.
+    others = ((own if totals is None else totals) - 1.0)[place]
+    of_word, of_pair = others[: len(words)], others[len(words) :]
+    at = np.delete(np.arange(len(words)), np.cumsum(counts[counts > 0] + 1) - counts[counts > 0] - 1)
+    prior = NETWORK_WEIGHT * np.exp(network.astype(np.float64))
+    left = (of_pair[at - 1] + prior) / (of_word[at - 1] + NETWORK_WEIGHT)
+    right = (of_pair[at] + prior) / (of_word[(at + 1) % max(len(words), 1)] + NETWORK_WEIGHT)
+    sums = np.append(0.0, np.cumsum(np.log((left + right) / 2)))[np.append(0, np.cumsum(counts))]
     return np.diff(sums), counts
 
 
 def score_documents(spark: SparkSession, documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Pseudo-log-likelihood of every whole text: ``doc_id``, ``n_tokens``, ``log_likelihood``, ``per_token``.
 
-    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. ``per_token`` is the mean over the tokens, in
-    natural logarithms; the higher, the more the text is like the corpus. A null text, or one without words, has
-    no tokens, likelihood 0 and a null mean. Each input row gives a row.
+    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. They are the corpus in which words and their
+    neighbours are counted. ``per_token`` is the mean over the words, in natural logarithms; the higher, the more the
+    text is like the corpus. A null text, or one without words, has no tokens, likelihood 0 and a null mean. Each input
+    row gives a row.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [log_likelihoods(part, shared.value) for part in _lists(iter([batch]))]
-            sums, counts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-            columns = [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(sums, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "log_likelihood"])
-
-    rows = documents.select("doc_id", "text")
-    scored = rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, log_likelihood double")
+    # Texts are dealt out in parts, and numbers of words and pairs in as many groups, so neither grows with the corpus.
+    n = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int")
+    parts = documents.select("doc_id", "text", part.alias("part")).groupBy("part")
+
+    def count(rows: pa.Table) -> pa.Table:
+        hashes, _, counts = hashed_words(list(texts_of(rows["text"])))
+        found, times = np.unique(np.concatenate(words_and_pairs(hashes, counts, n)), return_counts=True)
+        cuts = np.searchsorted(found, np.arange(n + 1, dtype=np.uint64) << np.uint64(32)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(cuts, x) for x in (found.astype(np.uint32).view(np.int32), times.astype(np.int32)))
+        return pa.table([pa.repeat(rows["part"][0], n), np.arange(n, dtype=np.int32), *lists], ["part", "group", "numbers", "times"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        numbers, times = (rows[name].combine_chunks() for name in ("numbers", "times"))
+        _, place = np.unique(numbers.flatten().to_numpy(), return_inverse=True)
+        totals = np.bincount(place, times.flatten().to_numpy())[place].astype(np.float32)
+        cuts = np.append(0, np.cumsum(numbers.value_lengths().to_numpy())).astype(np.int32)
+        return pa.table([rows["part"], rows["group"], pa.ListArray.from_arrays(cuts, totals)], ["part", "group", "totals"])
+
+    counted = parts.applyInArrow(count, "part int, group int, numbers array<int>, times array<int>")
+    totals = counted.groupBy("group").applyInArrow(add_up, "part int, group int, totals array<float>")
+
+    def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        known = totals.sort_by("group")["totals"].combine_chunks().flatten().to_numpy()
+        sums, counts = log_likelihoods(list(texts_of(rows["text"])), shared.value, n, known)
+        return pa.table({"doc_id": rows["doc_id"], "n_tokens": pa.array(counts, pa.int64()), "log_likelihood": pa.array(sums, pa.float64())})
+
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, log_likelihood double"
+    scored = parts.cogroup(totals.groupBy("part")).applyInArrow(score, schema)
     return scored.withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,44 @@ def test_text_in_order_is_likelier_than_shuffled(spark, documents):
     assert ordered / counts.sum() > sums.sum() / counts.sum() + 1
 
 
+def test_rare_words_with_one_ending_are_told_apart(spark, documents):
+    draw = random.Random(9)
+    common = [f"w{i}" for i in range(120)]
+    line = lambda: [draw.choice(common) for _ in range(30)]
+    # Both rare words end alike, and each has its own neighbours.
+    pairs = "the crimson walking stick", "a marble talking parrot"
+    texts = [" ".join([*line(), pairs[i % 2], *line()]) for i in range(60)]
+    texts += [f"so {pair} so" for pair in pairs] + ["so the crimson talking stick so", "so a marble walking parrot so"]
+    table = documents([(i, t, "en", "s") for i, t in enumerate(texts)])
+    model = pseudo_likelihood.train_masked_model(spark, table)
+    got = [r.per_token for r in pseudo_likelihood.score_documents(spark, table, model).orderBy("doc_id").collect()]
+    assert min(got[60:62]) > max(got[62:64]) + 0.5
+
+
+def test_likelihoods_are_sums_over_masked_words(spark, documents, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "PART_BYTES", 200)
+    draw = random.Random(10)
+    texts = [" ".join(draw.choice("one two three four five six seven eight".split()) for _ in range(draw.randrange(12))) for _ in range(40)]
+    table = documents([(i, t, "en", "s") for i, t in enumerate([*texts, *texts[:5]])])
+    model = pseudo_likelihood.train_masked_model(spark, table)
+    alone, beside = Counter(), Counter()
+    for words in map(str.split, [*texts, *texts[:5]]):
+        if words:
+            alone.update(["", *words])
+            beside.update(zip(["", *words], [*words, ""]))
+    for r in pseudo_likelihood.score_documents(spark, table, model).collect():
+        text, total = ([*texts, *texts[:5]])[r.doc_id], 0.0
+        words = ["", *text.split(), ""]
+        tokens, hashes, counts = pseudo_likelihood.tokens_of([text.encode()], model.frequent)
+        network = model.context[pseudo_likelihood.contexts(tokens, counts)]
+        assert r.n_tokens == len(tokens) == len(words) - 2 and (tokens < pseudo_likelihood.FREQUENT).all()
+        for left, word, right, prior in zip(words, words[1:], words[2:], network.tolist()):
+            weight = pseudo_likelihood.NETWORK_WEIGHT
+            sides = ((beside[left, word], alone[left]), (beside[word, right], alone[right]))
+            total += math.log(sum((pair - 1 + weight * math.exp(prior)) / (one - 1 + weight) for pair, one in sides) / 2)
+        assert r.log_likelihood == pytest.approx(total, abs=1e-6)
+
+
 def test_secrets_are_found_and_redacted(spark, documents):
     draw = random.Random(8)
     key = lambda n, signs: "".join(draw.choice(signs) for _ in range(n))
