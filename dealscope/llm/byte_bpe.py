@@ -28,10 +28,10 @@ from dealscope.session import ship_package
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a Python worker remembers at a time, and characters encoded at a time.
+#: Words whose ids a Python worker remembers at a time, characters split at a time, and distinct words encoded at a time.
 WORDS_REMEMBERED = 300_000
 PART_CHARS = 1 << 18
-WORDS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 80_000
 
 # No match of the split pattern goes on from another character to a space.
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -108,10 +108,12 @@ def merge_pieces(pieces: list[bytes], merges: Merges) -> list[bytes]:
     waiting = RankBitmap()
 
     def enqueue(positions: np.ndarray, ranks: np.ndarray) -> None:
-        positions, ranks = positions[ranks >= 0], ranks[ranks >= 0]
-        order = np.argsort(ranks, kind="stable")
+        due_ones = (ranks >= 0).nonzero()[0]
+        if not len(due_ones):
+            return
+        order = due_ones[ranks[due_ones].argsort(kind="stable")]
         positions, ranks = positions[order], ranks[order]
-        cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        cuts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
         for rank, lo, hi in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(ranks)]):
             if rank in buckets:
                 buckets[rank].append(positions[lo:hi])
@@ -127,12 +129,13 @@ def merge_pieces(pieces: list[bytes], merges: Merges) -> list[bytes]:
         at = at[due[at] == rank]  # the others are stale
         if len(at) > 1:
             # Of merges that overlap, like those in a run of one letter, every other one takes place.
-            overlaps = np.append(False, after[at[:-1]] == at[1:])
-            if overlaps.any():
+            touching = after[at[:-1]] == at[1:]
+            if touching.any():
+                overlaps = np.append(False, touching)
                 place = np.arange(len(at))
                 at = at[(place - np.maximum.accumulate(np.where(overlaps, 0, place))) % 2 == 0]
             made = np.full(len(at), rank)
-            lower = np.append(merges(made, token[after[after[at]]]), merges(token[before[at]], made))
+            lower = merges(np.concatenate((made, token[before[at]])), np.concatenate((token[after[after[at]]], made)))
             if ((lower >= 0) & (lower < rank)).any():
                 # A merge of lower rank comes up and goes first, so only the first one in each piece takes place now.
                 piece = np.searchsorted(stops, at, side="right")
@@ -165,6 +168,8 @@ class Codec:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.split = regex.compile(pattern).findall
+        # Letters after a space are one match of the usual pattern; other patterns may part them.
+        self.letters_stay_whole = pattern == SPLIT_PATTERN
         self.after_space: dict[str, bytes] = {}
 
     @cached_property
@@ -172,48 +177,66 @@ class Codec:
         """Made when something is encoded first; decoding doesn't need it."""
         return Merges(self.ranks)
 
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of texts that no token crosses."""
+    def _pieces(self, text: str) -> list[bytes]:
+        """Matches of the split pattern."""
+        return [p.encode() for p in self.split(text)]
+
+    def _encode_all(self, texts: list[str], words: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Packed ids of texts that no token crosses, and of words with a space before them."""
         ranks = self.ranks
-        split = [[p.encode() for p in self.split(t)] for t in texts]
+        split = [self._pieces(t) for t in texts]
+        whole = self.letters_stay_whole
+        split += [(f" {w}".encode(),) if whole and w.isascii() and w.isalpha() else self._pieces(" " + w) for w in words]
         new = list({p for pieces in split for p in pieces if p not in ranks})
         ids = dict(zip(new, merge_pieces(new, self.merges)))
-        return [b"".join([ids[p] if p in ids else pack("<I", ranks[p]) for p in pieces]) for pieces in split]
-
-    def _parts(self, texts: list[str]) -> Iterator[tuple[int, str, list[str]]]:
-        """Each text in parts that no token crosses: its number, and the words with the space before them left out."""
+        found = [
+            (ids[pieces[0]] if pieces[0] in ids else pack("<I", ranks[pieces[0]])) if len(pieces) == 1
+            else b"".join([ids[p] if p in ids else pack("<I", ranks[p]) for p in pieces])
+            for pieces in split
+        ]
+        return found[: len(texts)], found[len(texts) :]
+
+    @staticmethod
+    def _parts(texts: list[str]) -> Iterator[tuple[int, str]]:
+        """Each text in parts that no token crosses, with its number."""
         for number, text in enumerate(texts):
             at = 0
             while at < len(text):
                 cut = _CUT.search(text, at + PART_CHARS)
                 end = cut.start() if cut else len(text)
-                part, at = text[at:end], end
-                if _SPACE_AFTER_SPACE.search(part):
-                    first, *rest = _CUT.split(part)
-                    yield number, first, [word[1:] for word in rest]
-                else:
-                    first, *rest = part.split(" ")
-                    yield number, first, rest
+                yield number, text[at:end]
+                at = end
+
+    @staticmethod
+    def _words(part: str) -> list[str]:
+        """What comes before the first word of a part, and the words with the space before them left out."""
+        if _SPACE_AFTER_SPACE.search(part):
+            first, *rest = _CUT.split(part)
+            return [first, *(word[1:] for word in rest)]
+        return part.split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         out: list[list[bytes]] = [[] for _ in texts]
-        parts, held = [], 0
+        parts, firsts, distinct = [], [], set()
         for part in chain(self._parts(texts), [None]):
             if part:
+                first, *rest = self._words(part[1])
                 parts.append(part)
-                held += len(part[2])
-            if held > WORDS_AT_ONCE or not part:
-                # New words of many texts are encoded together.
+                firsts.append(first)
+                distinct.update(rest)
+            if len(distinct) > WORDS_AT_ONCE or not part:
+                # New words of many texts are encoded together. The texts are split again then, as all their words take more memory.
                 if len(self.after_space) > WORDS_REMEMBERED:
                     self.after_space.clear()
                 known = self.after_space
-                new = list({word for _, _, rest in parts for word in rest if word not in known})
-                found = self._encode_all([first for _, first, _ in parts] + [" " + word for word in new])
-                known.update(zip(new, found[len(parts) :]))
-                for (number, _, rest), start in zip(parts, found):
+                new = list(distinct.difference(known))
+                starts, found = self._encode_all(firsts, new)
+                known.update(zip(new, found))
+                for (number, text), start in zip(parts, starts):
+                    _, *rest = self._words(text)
                     out[number].append(start + b"".join(map(known.__getitem__, rest)))
-                parts, held = [], 0
+                parts, firsts, distinct = [], [], set()
         return [b"".join(x) for x in out]
 
     def decode(self, ids: bytes) -> bytes:
@@ -246,7 +269,7 @@ def encode_documents(spark: SparkSession, documents: DataFrame, rank_file: str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load()
-        for batch in in_turns(batches):
+        for batch in in_turns(batches, 2000):
             ids = pa.array(codec.encode([t.decode() for t in texts_of(batch["text"])]), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 

@@ -80,3 +80,13 @@ def test_word_hashes_name_words(monkeypatch, size):
     for word, h in zip((w for ws in expected for w in ws), hashes.tolist()):
         assert names.setdefault(word, h) == h
     assert len(set(names.values())) == len(names)
+
+
+def test_new_words_of_many_texts_are_merged_together(monkeypatch):
+    codec = byte_bpe.Codec({bytes((i,)): i for i in range(256)} | {b" a": 256, b"bc": 257, b" abc": 258})
+    calls, merge = [], byte_bpe.merge_pieces
+    monkeypatch.setattr(byte_bpe, "WORDS_AT_ONCE", 10)
+    monkeypatch.setattr(byte_bpe, "merge_pieces", lambda pieces, merges: calls.append(len(pieces)) or merge(pieces, merges))
+    texts = ["x abc ab bca 1bc  abc" * 5, "", "abc bca ab"] * 20
+    assert [codec.decode(ids).decode() for ids in codec.encode(texts)] == texts
+    assert len(calls) == 1
