@@ -180,6 +180,14 @@ def words_set_apart(run: str, model: CharacterModel) -> list[str]:
     return restore(_GAP.sub(lambda gap: " " * (len(gap[0]) > narrow), run.lower()), model, borders=True).split()
 
 
+def plain_word(word: str) -> str | None:
+    """The letters of a plain word in lower case, which are its only spelling; None for any other run of characters."""
+    inner = word.strip(_NO_LETTER)
+    if inner.isalpha() and (lower := inner.lower()).isalpha() and not _STRETCH.search(lower):
+        return lower
+    return None
+
+
 def spellings(word: str, model: CharacterModel) -> Iterator[str]:
     """Restored spellings of a run of characters without white space: as a plain word, and as a disguised one."""
     # Three of a letter are as good as any more.
@@ -217,12 +225,23 @@ class ToxicityModel:
     slope: float = 0.0
     known: dict[str, float] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # All features of a word begin with its first three letters, and few words begin like one that is evidence.
+        self.beginnings = {feature[:3] for feature in self.evidence}
+
+    def _spelling(self, spelling: str) -> float:
+        """Evidence of a restored word."""
+        if spelling[:3] not in self.beginnings:
+            return 0.0
+        return max((self.evidence.get(f, 0.0) for f in features(spelling)), default=0.0)
+
     def _word(self, word: str) -> float:
-        found = (self.evidence.get(f, 0.0) for s in spellings(word, self.letters) for f in features(s))
-        return max(found, default=0.0)
+        return max(map(self._spelling, spellings(word, self.letters)), default=0.0)
 
     def _run(self, run: str) -> float:
         """Evidence of a run without white space: as one word, or of all words between its signs."""
+        if plain := plain_word(run):
+            return max(self._spelling(plain), 0.0)
         return max(self._word(run), *(sum(map(self._word, words)) for words in words_between_signs(run)), 0.0)
 
     def _set_apart(self, run: str) -> float:
@@ -326,8 +345,11 @@ def train_toxicity_model(spark: SparkSession, documents: DataFrame, labels: Data
                 found = set()
                 for word in set(text.decode().split()):
                     if word not in known:
-                        parts = {word}.union(*words_between_signs(word))
-                        known[word] = tuple({f for part in parts for s in spellings(part, letters) for f in features(s)})
+                        if plain := plain_word(word):
+                            known[word] = features(plain)
+                        else:
+                            parts = {word}.union(*words_between_signs(word))
+                            known[word] = tuple({f for part in parts for s in spellings(part, letters) for f in features(s)})
                     found.update(known[word])
                 counts[toxic].update(found)
                 if len(known) > WORDS_COUNTED:

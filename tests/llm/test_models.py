@@ -141,6 +141,16 @@ def test_restored_word_is_the_likeliest_of_all_spellings():
         assert toxicity.restore(word, letters) == max(scores, key=scores.get)
 
 
+def test_plain_words_are_taken_as_they_are(monkeypatch):
+    letters = toxicity.CharacterModel(toxicity.trigrams({"idiot": 5, "stupid": 5, "étrange": 3}))
+    model = toxicity.ToxicityModel(letters, {"idiot$": 5.0, "stup": 4.0, "étra": 2.0})
+    for word in ("idiot", "IDIOT,", "«Stupidly»,", "Étrange.", "it", "fine"):
+        assert [toxicity.plain_word(word)] == list(toxicity.spellings(word, letters))
+    assert all(toxicity.plain_word(word) is None for word in ("idiot!", "1diot", "idiiiot", "a-b", "...", ""))
+    monkeypatch.setattr(toxicity, "spellings", None)
+    assert model.total("What an IDIOT, «stupidly» étrange it is.".encode()) == 11.0
+
+
 def test_text_in_order_is_likelier_than_shuffled(spark, documents):
     draw = random.Random(6)
     line = lambda: "the old man saw a big dog near the red house and went home".split()
