@@ -5,7 +5,8 @@ gives the ends that both share; sorted, these cut both id lists into groups that
 group, the tokens that end together are linked.
 
 Neither tokenizer has tokens that go on from a sign to a space, so no token crosses the start of a word, and a
-text's groups are those of its words. Each Python worker aligns a word once and remembers it.
+text's groups are those of its words. Each Python worker aligns the new words of many texts together, and
+remembers them; when there are too many, it forgets those that it met least.
 
 Of two tokens that end together, one's bytes are the end of the other's. So the vocabularies bound the number of
 different links, whatever the size of the corpus (about half a million for vocabularies of 50,000 tokens), and
@@ -25,6 +26,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,12 @@ from dealscope.llm.tables import stored
 from dealscope.llm.words import in_turns
 from dealscope.session import ship_package
 
-#: Words whose alignment a Python worker remembers at a time, and characters of a text read at a time.
-WORDS_REMEMBERED = 150_000
+#: Words whose alignment a Python worker remembers at most between texts, and how many of them it then keeps.
+WORDS_REMEMBERED = 250_000
+WORDS_KEPT = 150_000
+#: Characters of a text read at a time, bytes of short texts aligned together, and words encoded at a time.
 PART_CHARS = 1 << 18
+TEXT_BYTES_AT_ONCE = 1 << 20
 WORDS_AT_ONCE = 2000
 #: Bytes of links that are looked up, and counted, at a time; a link has six.
 LINK_BYTES_AT_ONCE = 6 << 17
@@ -43,7 +48,7 @@ ID_BITS = 24
 
 # A word starts at a space after another character; spaces at the end of a text belong to its last word.
 _WORD_START = re.compile(r"(?<=\S)(?= +\S)")
-_MORE_SPACE = re.compile(r"^ |\s | $")
+_MORE_SPACE = re.compile(r" (?<=\s )")
 
 _LOADED: dict[int, "Aligner"] = {}
 
@@ -76,6 +81,33 @@ def shared_ends(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.nd
     return tuple(np.array(x, dtype=np.int64) for x in (ends, [*map(a_index.__getitem__, ends)], [*map(b_index.__getitem__, ends)]))
 
 
+def joined(values: pa.Array, at: np.ndarray, sign: str | bytes) -> pa.Array:
+    """Values from each place in ``at`` up to the next as one, with the sign between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(at, pa.int32()), values), pa.scalar(sign, values.type))
+
+
+def split_words(text: str) -> Iterator[list[str]]:
+    """Words of a text without the space in front of each, a part of the text at a time; an empty text has none."""
+    text, at = text and " " + text, 0
+    while at < len(text):
+        cut = _WORD_START.search(text, at + PART_CHARS)
+        part, at = text[at + 1 : cut.start() if cut else len(text)], cut.start() if cut else len(text)
+        if part[:1] == " " or part[-1:] == " " or _MORE_SPACE.search(part):
+            yield [w[1:] for w in _WORD_START.split(" " + part)]
+        else:
+            yield part.split(" ")
+
+
+def texts_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold few bytes of text, or one long text at their end."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(size // TEXT_BYTES_AT_ONCE)) + 2
+        for start, end in pairwise([0, *cuts[cuts < len(size)].tolist(), len(size)]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 class Aligner:
     """Both tokenizers, and the words that they have aligned."""
 
@@ -99,76 +131,112 @@ class Aligner:
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
         self.a_size, self.b_size = (np.array([*map(len, x)], dtype=np.int64) for x in (self.a_bytes, self.b_bytes))
-        #: Each id as text with the sign after it: ids of the first tokenizer inside and at the end of a group, then the second's.
-        self.texts = [f"{i}{sign}" for sign, ids in ((",", self.a_bytes), ("|", self.a_bytes), (",", self.b_bytes), (";", self.b_bytes)) for i in range(len(ids))]
-        self.text_size = np.array([*map(len, self.texts)], dtype=np.int64)
+        #: Each id as text with the sign after it: ids of the first tokenizer inside and at the end of a group, then the
+        #: second's inside and at the end of a group, and at the end of a word.
+        blocks = ((",", self.a_bytes), ("|", self.a_bytes), (",", self.b_bytes), (";", self.b_bytes), ("", self.b_bytes))
+        self.texts = pa.array([f"{i}{sign}" for sign, ids in blocks for i in range(len(ids))])
         self.forget()
 
     def forget(self) -> None:
-        #: Number of each word, by its text without the space in front.
+        #: Number of each word, by its text without the space in front; numbers ascend.
         self.known: dict[str, int] = {}
-        #: By number of the word: its groups as text, its links, and how many tokens and groups it has.
-        self.groups: list[str] = []
-        self.links: list[bytes] = []
-        self.sizes: list[tuple[int, int, int]] = []
-        #: Words that a tokenizer doesn't keep byte for byte.
-        self.changed: set[int] = set()
-
-    def _learn(self, words: list[str]) -> None:
-        """Align words, each with a space in front of it; no token crosses from one into the next."""
+        #: By number of the word: its groups as text, its links, how many tokens and groups it has, and how often it came.
+        #: A word that a tokenizer doesn't keep byte for byte has no groups.
+        self.groups = pa.array([], pa.string())
+        self.links = pa.array([], pa.binary())
+        self.sizes = np.zeros((0, 3), dtype=np.int64)
+        self.times = np.zeros(0, dtype=np.int64)
+
+    def forget_rare(self) -> None:
+        """Keep the words that came most often; what came long ago counts less."""
+        kept = np.sort(np.argsort(-self.times, kind="stable")[:WORDS_KEPT])
+        words = list(self.known)
+        self.known = {words[i]: number for number, i in enumerate(kept.tolist())}
+        self.groups, self.links = self.groups.take(pa.array(kept)), self.links.take(pa.array(kept))
+        self.sizes, self.times = self.sizes[kept], self.times[kept] // 2
+
+    def _align_words(self, words: list[str]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+        """Groups, links and sizes of words, each with a space in front of it; no token crosses from one into the next."""
         text = " ".join(words)
         # The second tokenizer puts a space in front of what it is given.
         a, b = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text)
-        data, first = (" " + text).encode(), len(self.groups)
+        data = (" " + text).encode()
         if any(b"".join(map(of.__getitem__, ids)) != data for of, ids in ((self.a_bytes, a), (self.b_bytes, b))):
             if len(words) > 1:
-                for word in words:
-                    self._learn([word])
-                return
-            self.changed.add(first)
-            a, b = [], []
+                half = len(words) // 2
+                yield from self._align_words(words[:half])
+                yield from self._align_words(words[half:])
+            else:
+                yield pa.array([""]), pa.array([b""]), np.zeros((1, 3), dtype=np.int64)
+            return
         a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
         ends, a_to, b_to = shared_ends(np.cumsum(self.a_size[a]).tolist(), np.cumsum(self.b_size[b]).tolist())
         links = packed(a[a_to - 1] << ID_BITS | b[b_to - 1])
 
+        # Each word ends where a group ends.
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        last = np.append(0, np.searchsorted(ends, word_ends) + 1)
+        a_word, b_word = np.append(0, a_to)[last], np.append(0, b_to)[last]
+
         # The ids of all groups in one list: a group's of the first side, then its of the second.
         order = np.empty(len(a) + len(b), dtype=np.int64)
         a_group, b_group = np.searchsorted(a_to, np.arange(len(a)), side="right"), np.searchsorted(b_to, np.arange(len(b)), side="right")
         a_sign, b_sign = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
-        a_sign[a_to - 1], b_sign[b_to - 1] = len(self.a_bytes), len(self.b_bytes)
+        a_sign[a_to - 1], b_sign[b_to - 1], b_sign[b_word[1:] - 1] = len(self.a_bytes), len(self.b_bytes), 2 * len(self.b_bytes)
         order[np.arange(len(a)) + np.append(0, b_to)[a_group]] = a + a_sign
         order[np.arange(len(b)) + np.append(a_to, 0)[b_group]] = b + b_sign + 2 * len(self.a_bytes)
-        groups = "".join(map(self.texts.__getitem__, order.tolist()))
-
-        # Each word ends where a group ends.
-        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        last = np.append(0, np.searchsorted(ends, word_ends) + 1 if len(ends) else 0)
-        a_to, b_to = np.append(0, a_to)[last], np.append(0, b_to)[last]
-        self.sizes += zip(*np.diff(np.stack((a_to, b_to, last)), axis=1).tolist())
-        at = np.append(0, np.cumsum(self.text_size[order]))[a_to + b_to].tolist()
-        self.known.update(zip(words, range(first, first + len(words))))
-        self.groups += [groups[i : j - 1] for i, j in pairwise(at)]
-        self.links += [links[i:j] for i, j in pairwise((6 * last).tolist())]
+        groups = joined(self.texts.take(pa.array(order)), a_word + b_word, "")
+        link_ends = pa.py_buffer((6 * last).astype(np.int32))
+        links = pa.Array.from_buffers(pa.binary(), len(words), [None, link_ends, pa.py_buffer(links)])
+        yield groups, links, np.diff(np.stack((a_word, b_word, last), axis=1), axis=0)
+
+    def _learn(self, new: set[str]) -> None:
+        """Align words that are not known yet, and remember them."""
+        # The last word of a text may end in white space, which would join the space of the next.
+        ending = [w for w in new if w[-1:].isspace()]
+        words = [*new.difference(ending), *ending]
+        within = len(words) - len(ending)
+        at = [*range(0, within, WORDS_AT_ONCE), *range(within, len(words) + 1)]
+        groups, links, sizes = zip(*(found for i, j in pairwise(at) for found in self._align_words(words[i:j])))
+        self.known.update(zip(words, count(len(self.known))))
+        self.groups, self.links = pa.concat_arrays([self.groups, *groups]), pa.concat_arrays([self.links, *links])
+        self.sizes = np.concatenate([self.sizes, *sizes])
+        self.times = np.append(self.times, np.zeros(len(words), dtype=np.int64))
 
     def words(self, text: str) -> Iterator[list[int]]:
         """Numbers of the words of a text, a part of the text at a time; an empty text has none."""
-        text, at = text and " " + text, 0
-        while at < len(text):
-            cut = _WORD_START.search(text, at + PART_CHARS)
-            part, at = text[at + 1 : cut.start() if cut else len(text)], cut.start() if cut else len(text)
-            if _MORE_SPACE.search(part):
-                words = [w[1:] for w in _WORD_START.split(" " + part)]
-            else:
-                words = part.split(" ")
-            new = list({w for w in words if w not in self.known})
-            if new:
-                # The last word of a text may end in white space, which would join the space of the next.
-                ending = [new.pop(i) for i in reversed(range(len(new))) if new[i][-1:].isspace()]
-                for i in range(0, len(new), WORDS_AT_ONCE):
-                    self._learn(new[i : i + WORDS_AT_ONCE])
-                for word in ending:
-                    self._learn([word])
-            yield [*map(self.known.__getitem__, words)]
+        for words in split_words(text):
+            numbers = [*map(self.known.get, words)]
+            if None in numbers:
+                self._learn(set(words).difference(self.known))
+                numbers = [*map(self.known.get, words)]
+            yield numbers
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        """Sizes, groups and links of texts. One that a tokenizer doesn't keep byte for byte has none."""
+        new = set()
+        for text in texts:
+            for words in split_words(text):
+                new.update(set(words).difference(self.known))
+        if new:
+            self._learn(new)
+        numbers = [np.fromiter(chain.from_iterable(self.words(text)), dtype=np.int64) for text in texts]
+        n_words, numbers = np.array([*map(len, numbers)]), np.concatenate(numbers)
+        self.times += np.bincount(numbers, minlength=len(self.times))
+        sizes = self.sizes[numbers]
+        if not sizes.all():
+            row = np.repeat(np.arange(len(texts)), n_words)
+            changed = np.unique(row[sizes[:, 2] == 0])
+            n_words[changed] = 0
+            whole = ~np.isin(row, changed)
+            numbers, sizes = numbers[whole], sizes[whole]
+        at = np.append(0, np.cumsum(n_words))
+        sizes = np.diff(np.pad(np.cumsum(sizes, axis=0), ((1, 0), (0, 0)))[at], axis=0)
+        taken = pa.array(numbers)
+        groups, links = joined(self.groups.take(taken), at, ";"), joined(self.links.take(taken), at, b"")
+        if len(self.known) > WORDS_REMEMBERED:
+            self.forget_rare()
+        return sizes, groups, links
 
 
 def _aligner(spark: SparkSession, byte_level_file: str, piece_file: str):
@@ -230,19 +298,10 @@ def align_documents(spark: SparkSession, documents: DataFrame, byte_level_file:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load()
-        for batch in in_turns(batches, 200):
-            sizes, groups, digests, links = np.zeros((batch.num_rows, 3), dtype=np.int64), [], [], []
-            for row, text in enumerate(batch["text"]):
-                words = [w for part in aligner.words(text.as_py() or "") for w in part]
-                if not aligner.changed.isdisjoint(words):
-                    words = []
-                sizes[row] = [*map(sum, zip(*map(aligner.sizes.__getitem__, words)))] or 0
-                groups.append(";".join(map(aligner.groups.__getitem__, words)))
-                digests.append(sha256(groups[-1].encode()).hexdigest() if words else "")
-                links.append(b"".join(map(aligner.links.__getitem__, words)))
-                if len(aligner.known) > WORDS_REMEMBERED:
-                    aligner.forget()
-            columns = [batch["doc_id"], *map(pa.array, sizes.T.copy()), *(pa.array(c, pa.string()) for c in (groups, digests)), pa.array(links, pa.binary())]
+        for batch in texts_together(batches):
+            sizes, groups, links = aligner.align([text or "" for text in batch["text"].to_pylist()])
+            digests = pa.array([sha256(g.as_buffer()).hexdigest() if len(g.as_buffer()) else "" for g in groups], pa.string())
+            columns = [batch["doc_id"], *map(pa.array, sizes.T.copy()), groups, digests, links]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "groups_sha256", "links"])
         # The worker stays, and later steps need its memory.
         aligner.forget()

@@ -77,3 +77,35 @@ def test_long_texts_are_read_in_parts(monkeypatch, tokenizer_file):
     monkeypatch.setattr(token_alignment, "PART_CHARS", 10)
     parts = list(aligner.words(text))
     assert len(parts) > 10 and [w for part in parts for w in part] == whole
+
+
+def _aligner(tokenizer_file):
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, open(tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        return token_alignment.Aligner(a.read(), b.read())
+
+
+def _plain(aligned):
+    sizes, groups, links = aligned
+    return list(zip(sizes.tolist(), groups.to_pylist(), links.to_pylist()))
+
+
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch, tokenizer_file):
+    aligner, calls = _aligner(tokenizer_file), []
+    encode = aligner.b.encode
+    monkeypatch.setattr(aligner.b, "encode", lambda text: calls.append(text) or encode(text))
+    texts = [f"word{i} of{i} text" for i in range(300)]
+    found = _plain(aligner.align(texts))
+    assert len(calls) == 1
+    aligner.forget()
+    assert found == [x for text in texts for x in _plain(aligner.align([text]))]
+
+
+def test_frequent_words_are_remembered(monkeypatch, tokenizer_file):
+    aligner = _aligner(tokenizer_file)
+    texts = ["the of the of", "the of rare", "the\tof", "", "low▁line", "the of once"]
+    expected = _plain(aligner.align(texts))
+    aligner.forget()
+    monkeypatch.setattr(token_alignment, "WORDS_REMEMBERED", 3)
+    monkeypatch.setattr(token_alignment, "WORDS_KEPT", 2)
+    assert [x for text in texts for x in _plain(aligner.align([text]))] == expected
+    assert {"the", "of"} <= aligner.known.keys() and "rare" not in aligner.known
